@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.operators import alerts
+from sunfleet.operators import access, alerts, catalog
+from sunfleet.functions.times import on_day
 from sunfleet.sources.tables import Tables
 
 # Defaults for the report day and the poll and send times.
@@ -99,6 +100,116 @@ def bulk_subscribe(spark: SparkSession, data_dir: str, user_id: int = 1,
                    day: dt.date = DEFAULT_DAY) -> DataFrame:
     """Subscribe one user to every plant that warned on the day, repeats kept."""
     t = Tables(spark, data_dir)
-    from sunfleet.functions.times import on_day
     plants = t.warn.filter(on_day(F.col("created_at"), day) & F.col("plant_no").isNotNull())
     return alerts.bulk_subscribe(t.link_site, user_id, plants)
+
+
+# Site access ---------------------------------------------------------------
+
+# Default search arguments of the packaged site searches.
+DEFAULT_SEARCH = {"word": "光電", "distinguish": "南"}
+DEFAULT_FALLBACK_SEARCH = {"word": "光電"}
+DEFAULT_CITY_SEARCH = {"city": "市"}
+
+
+def _site_tables(spark: SparkSession, data_dir: str):
+    t = Tables(spark, data_dir)
+    return t.users, t.user_site_access, t.company_users, t.sites, t.location, t.company
+
+
+def site_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site with its location and investing company."""
+    t = Tables(spark, data_dir)
+    return access.site_cards(t.sites, t.location, t.company)
+
+
+def granted_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the cards granted directly or through the investing company."""
+    _, acc, members, sites, location, company = _site_tables(spark, data_dir)
+    return access.granted_sites(acc, members, sites, location, company)
+
+
+def visible_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site-role user, the cards their role lets them see."""
+    return access.visible_sites(*_site_tables(spark, data_dir))
+
+
+def user_site_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, every site card they may search."""
+    return access.user_site_scope(*_site_tables(spark, data_dir))
+
+
+def sites_and_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, direct cards or, failing those, their companies' investments."""
+    return access.sites_and_companies(*_site_tables(spark, data_dir))
+
+
+def granted_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies of each user who has no direct card."""
+    return access.granted_companies(*_site_tables(spark, data_dir))
+
+
+def search_sites(spark: SparkSession, data_dir: str, offset: int = 0, size: int = 10,
+                 **search) -> DataFrame:
+    """One page per user of the role-scoped site search."""
+    pred = access.site_search(**(search or DEFAULT_SEARCH))
+    return access.search_sites(*_site_tables(spark, data_dir), pred, offset, size)
+
+
+def count_sites(spark: SparkSession, data_dir: str, **search) -> DataFrame:
+    """Per user, the number of scoped sites matching the search."""
+    pred = access.site_search(**(search or DEFAULT_SEARCH))
+    return access.count_sites(*_site_tables(spark, data_dir), pred)
+
+
+def search_sites_page(spark: SparkSession, data_dir: str, offset: int = 0, size: int = 10,
+                      **search) -> DataFrame:
+    """One page per user with the total matches and page count."""
+    pred = access.site_search(**(search or DEFAULT_SEARCH))
+    return access.search_sites_page(*_site_tables(spark, data_dir), pred, offset, size)
+
+
+def search_sites_fallback(spark: SparkSession, data_dir: str, **search) -> DataFrame:
+    """Per user, matching direct cards, else matching company cards."""
+    pred = access.site_search(**(search or DEFAULT_FALLBACK_SEARCH))
+    return access.search_sites_fallback(*_site_tables(spark, data_dir), pred)
+
+
+def search_sites_fallback_city_substring(spark: SparkSession, data_dir: str, **search) -> DataFrame:
+    """The fallback search where the city argument matches by containment."""
+    pred = access.site_search(**(search or DEFAULT_CITY_SEARCH), city_substring=True)
+    return access.search_sites_fallback(*_site_tables(spark, data_dir), pred)
+
+
+def search_sites_fallback_paged(spark: SparkSession, data_dir: str, offset: int = 0,
+                                size: int = 10, **search) -> DataFrame:
+    """One page per user of the fallback search."""
+    return access.search_sites_fallback_paged(
+        search_sites_fallback(spark, data_dir, **search), offset, size)
+
+
+def search_sites_fallback_count(spark: SparkSession, data_dir: str, **search) -> DataFrame:
+    """Per user, how many cards the fallback search returns."""
+    users = Tables(spark, data_dir).users
+    return access.count_per_user(users, search_sites_fallback(spark, data_dir, **search))
+
+
+# Report catalog ------------------------------------------------------------
+
+
+def list_files(spark: SparkSession, data_dir: str, type_: str | None = None, year: int | None = 2024,
+               month: int | None = None, page: int = 2, size: int = 10) -> DataFrame:
+    """One page of the report catalog with totals."""
+    return catalog.list_files(Tables(spark, data_dir).files, type_, year, month, page, size)
+
+
+def file_months(spark: SparkSession, data_dir: str, type_: str | None = "月報",
+                year: int | None = None, month: int | None = None) -> DataFrame:
+    """Distinct report months for a drop-down list."""
+    return catalog.file_months(Tables(spark, data_dir).files, type_, year, month)
+
+
+def file_years(spark: SparkSession, data_dir: str, type_: str | None = "月報",
+               year: int | None = None, month: int | None = None) -> DataFrame:
+    """Distinct report years for a drop-down list."""
+    return catalog.file_years(Tables(spark, data_dir).files, type_, year, month)
