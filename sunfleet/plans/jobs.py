@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.operators import access, alerts, catalog
 from sunfleet.functions.times import on_day
-from sunfleet.sources.tables import Tables
+from sunfleet.operators import access, alerts, catalog, ingest, mutations, relational
+from sunfleet.sources.sql import run_statement
+from sunfleet.sources.tables import Tables, read_table
 
 # Defaults for the report day and the poll and send times.
 DEFAULT_DAY = dt.date(2025, 5, 28)
@@ -213,3 +214,69 @@ def file_years(spark: SparkSession, data_dir: str, type_: str | None = "月報",
                year: int | None = None, month: int | None = None) -> DataFrame:
     """Distinct report years for a drop-down list."""
     return catalog.file_years(Tables(spark, data_dir).files, type_, year, month)
+
+
+# Warning posts and table upkeep ---------------------------------------------
+
+PATCH_ORDER = ["received_at", "request_id", "pos"]
+
+
+def warning_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid elements of every stored warning post, as sparse patches."""
+    return ingest.patches(ingest.parse_posts(Tables(spark, data_dir).warn_requests))
+
+
+def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warnings table after applying every stored warning post."""
+    t = Tables(spark, data_dir)
+    return mutations.upsert(t.warn, warning_patches(spark, data_dir), PATCH_ORDER)
+
+
+def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that the new warnings of the stored posts receive."""
+    t = Tables(spark, data_dir)
+    ids = mutations.new_ids(t.warn, warning_patches(spark, data_dir), PATCH_ORDER)
+    return ids.select("request_id", "pos", "id")
+
+
+def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger without rows that name a warning newer than their send."""
+    remaining, _ = mutations.delete_where(
+        Tables(spark, data_dir).notification, F.col("created_at") > F.col("sent_at"))
+    return remaining
+
+
+def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest warning of each plant number, null plant numbers forming one group."""
+    return relational.latest_per_key(
+        Tables(spark, data_dir).warn, ["plant_no"],
+        [F.col("created_at").desc_nulls_last(), F.col("id").desc()])
+
+
+def paginate(spark: SparkSession, data_dir: str, offset: int = 1000, size: int = 50) -> DataFrame:
+    """One page of warnings in id order."""
+    return relational.paginate(Tables(spark, data_dir).warn, [F.col("id").asc()], offset, size)
+
+
+def paginate_with_total(spark: SparkSession, data_dir: str, offset: int = 1000,
+                        size: int = 50) -> DataFrame:
+    """One page of warnings in id order with the total and page count."""
+    return relational.paginate_with_total(Tables(spark, data_dir).warn, [F.col("id").asc()],
+                                          offset, size)
+
+
+def scan_table(spark: SparkSession, data_dir: str, name: str = "warn") -> DataFrame:
+    """A stored table read with its declared schema."""
+    return read_table(spark, data_dir, name)
+
+
+RUN_SQL_EXAMPLE = ("SELECT plant_no, count(*) AS n FROM warn WHERE created_at >= :day "
+                   "GROUP BY plant_no")
+
+
+def run_sql(spark: SparkSession, data_dir: str, sql: str = RUN_SQL_EXAMPLE,
+            params: dict | None = None) -> DataFrame:
+    """A caller's Spark SQL statement with bound parameters over the stored tables."""
+    if params is None:
+        params = {"day": dt.datetime.combine(DEFAULT_DAY, dt.time())}
+    return run_statement(spark, data_dir, sql, params)
