@@ -97,14 +97,6 @@ def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_backfill(Tables(spark, data_dir).warn)
 
 
-def bulk_subscribe(spark: SparkSession, data_dir: str, user_id: int = 1,
-                   day: dt.date = DEFAULT_DAY) -> DataFrame:
-    """Subscribe one user to every plant that warned on the day, repeats kept."""
-    t = Tables(spark, data_dir)
-    plants = t.warn.filter(on_day(F.col("created_at"), day) & F.col("plant_no").isNotNull())
-    return alerts.bulk_subscribe(t.link_site, user_id, plants)
-
-
 # Site access ---------------------------------------------------------------
 
 # Default search arguments of the packaged site searches.
