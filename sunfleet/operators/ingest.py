@@ -79,14 +79,15 @@ def parse_posts(requests: DataFrame) -> DataFrame:
     variants, for valid elements).
     """
     doc = requests.select("request_id", "received_at", "body",
-                          F.try_parse_json("body").alias("_doc"))
+                          F.try_parse_json("body").alias("_doc"),
+                          F.from_json("body", "array<string>").alias("_texts"))
     is_array = F.coalesce(_kind(F.col("_doc")).startswith("ARRAY"), F.lit(False))
     bad_bodies = doc.filter(~is_array).select(
         "request_id", "received_at", F.lit(None).cast("int").alias("pos"),
         F.lit("bad_body").alias("reason"), F.col("body").alias("element"),
         F.lit(None).cast("map<string,variant>").alias("_m"))
     elements = doc.filter(is_array).select(
-        "request_id", "received_at",
+        "request_id", "received_at", "_texts",
         F.posexplode(F.col("_doc").cast("array<variant>")).alias("pos", "_e"))
     is_object = _kind(F.col("_e")).startswith("OBJECT")
     as_map = F.when(is_object, F.col("_e").cast("map<string,variant>"))
@@ -98,7 +99,8 @@ def parse_posts(requests: DataFrame) -> DataFrame:
                .when(~_value_ok(F.col("_m")), "bad_value"))
     checked = judged.select(
         "request_id", "received_at", F.col("pos").cast("int"), reason.alias("reason"),
-        F.to_json(F.col("_e")).alias("element"), "_m")
+        F.coalesce(F.get(F.col("_texts"), F.col("pos")), F.to_json(F.col("_e"))).alias("element"),
+        "_m")
     return bad_bodies.unionByName(checked)
 
 
