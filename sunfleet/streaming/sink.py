@@ -1,0 +1,91 @@
+"""Exactly-once output for ``foreachBatch`` sinks.
+
+A micro-batch can run again after a failure or a restart from the
+checkpoint.  Each batch writes its output to a fresh attempt folder,
+``<path>/batch_id=<n>/attempt=<uuid>``, and Spark's ``_SUCCESS`` marker
+commits it.  A batch that already has a committed attempt is skipped, and
+readers take exactly one committed attempt per batch, so a replayed batch
+never doubles its rows, and a half-written attempt is never read.  Nothing
+is ever deleted.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_BATCH = re.compile(r"batch_id=(\d+)$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+class BatchLog:
+    """A folder of per-batch outputs with one committed attempt per batch."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def committed(self) -> dict[int, str]:
+        """Batch id to the folder of its committed attempt (the first by name)."""
+        out: dict[int, str] = {}
+        for batch_dir in _list_dirs(self.spark, self.path):
+            m = _BATCH.search(batch_dir.rstrip("/"))
+            if not m:
+                continue
+            done = sorted(a for a in _list_dirs(self.spark, batch_dir)
+                          if _exists(self.spark, f"{a}/_SUCCESS"))
+            if done:
+                out[int(m.group(1))] = done[0]
+        return out
+
+    def write(self, df: DataFrame, batch_id: int) -> bool:
+        """Store a batch's output unless that batch is already committed."""
+        if batch_id in self.committed():
+            return False
+        target = f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        df.select(*self.schema.fieldNames()).write.parquet(target)
+        return True
+
+    def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame:
+        """Committed rows, optionally only of batches before ``before``, in one scan."""
+        folders = [f for b, f in sorted(self.committed().items()) if before is None or b < before]
+        if not folders:
+            fields = list(self.schema.fields)
+            if with_batch:
+                fields.append(T.StructField("batch_id", T.LongType()))
+            return self.spark.createDataFrame([], T.StructType(fields))
+        frame = self.spark.read.schema(self.schema).parquet(*folders)
+        if with_batch:
+            frame = frame.withColumn("batch_id", F.regexp_extract(
+                F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("bigint"))
+        return frame
+
+    def latest(self, before: int | None = None) -> tuple[int | None, DataFrame | None]:
+        """The output of the highest committed batch (before ``before``), if any."""
+        candidates = [b for b in self.committed() if before is None or b < before]
+        if not candidates:
+            return None, None
+        b = max(candidates)
+        return b, self.spark.read.schema(self.schema).parquet(self.committed()[b])
