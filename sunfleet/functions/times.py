@@ -43,6 +43,20 @@ def next_day_start(day: dt.date | str) -> Column:
     return ntz(as_date(day) + dt.timedelta(days=1))
 
 
+def day_partitions_from(df, day: dt.date | str) -> Column:
+    """``day >= D`` when ``df`` is stored partitioned by day, so older folders are skipped."""
+    if "day" in df.columns:
+        return F.col("day") >= F.lit(as_date(day))
+    return F.lit(True)
+
+
+def day_partition_on(df, day: dt.date | str) -> Column:
+    """``day = D`` when ``df`` is stored partitioned by day."""
+    if "day" in df.columns:
+        return F.col("day") == F.lit(as_date(day))
+    return F.lit(True)
+
+
 def on_day(ts: Column, day: dt.date | str) -> Column:
     """``ts`` falls on the calendar day, written as a range so that it can be
     pushed to the scan and to partition pruning."""

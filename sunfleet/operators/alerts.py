@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunfleet.functions.text import or_null_text, usable_token
-from sunfleet.functions.times import as_datetime, ntz, on_day, since_midnight, text_or_invalid
+from sunfleet.functions.times import (as_datetime, day_partition_on, day_partitions_from, ntz, on_day,
+                                      since_midnight, text_or_invalid)
 from sunfleet.operators.relational import assign_ids_after
 
 WARNING_COLS = ["plant_no", "site_name", "msg", "created_at", "source_updated_at"]
@@ -55,7 +56,8 @@ def newest_warning_per_plant(warn: DataFrame, with_count: bool = False,
 
 def plants_alerted_on(ledger: DataFrame, day: dt.date | str) -> DataFrame:
     """Plant numbers that have a ledger row dated on the day."""
-    return ledger.filter(on_day(F.col("created_at"), day)).select("plant_no").distinct()
+    rows = ledger.filter(day_partition_on(ledger, day) & on_day(F.col("created_at"), day))
+    return rows.select("plant_no").distinct()
 
 
 def plant_recipients(links: DataFrame, users: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def pending_alerts(warn: DataFrame, ledger: DataFrame, links: DataFrame, users:
     row dated on the day, whoever received it.  Null plants are never
     suppressed and form one group.
     """
-    fresh = warn.filter(since_midnight(F.col("created_at"), day))
+    fresh = warn.filter(day_partitions_from(warn, day) & since_midnight(F.col("created_at"), day))
     unsent = fresh.join(plants_alerted_on(ledger, day), "plant_no", "left_anti")
     newest = newest_warning_per_plant(unsent)
     joined = newest.join(plant_recipients(links, users), "plant_no", "left")
@@ -96,7 +98,7 @@ def pending_alerts(warn: DataFrame, ledger: DataFrame, links: DataFrame, users:
 def unsent_warnings(warn: DataFrame, ledger: DataFrame, links: DataFrame, users: DataFrame,
                     day: dt.date | str) -> DataFrame:
     """Every pending warning paired with every subscription row, without de-duplication."""
-    fresh = warn.filter(since_midnight(F.col("created_at"), day))
+    fresh = warn.filter(day_partitions_from(warn, day) & since_midnight(F.col("created_at"), day))
     unsent = fresh.join(plants_alerted_on(ledger, day), "plant_no", "left_anti")
     people = users.select(F.col("id").alias("user_id"), "user_name", "line_token")
     subs = links.select("plant_no", F.col("user_id").alias("_link_user"))
@@ -107,7 +109,8 @@ def unsent_warnings(warn: DataFrame, ledger: DataFrame, links: DataFrame, users:
 
 def daily_plant_summary(warn: DataFrame, day: dt.date | str) -> DataFrame:
     """Per plant, the day's warning count and newest warning.  Null plants are left out."""
-    today = warn.filter(on_day(F.col("created_at"), day) & F.col("plant_no").isNotNull())
+    today = warn.filter(day_partition_on(warn, day) & on_day(F.col("created_at"), day)
+                        & F.col("plant_no").isNotNull())
     out = newest_warning_per_plant(today, with_count=True)
     return out.select("plant_no", "warn_id", *WARNING_COLS[1:], "warn_count")
 

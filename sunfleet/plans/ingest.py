@@ -28,7 +28,8 @@ def write_warnings(warn: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_warnings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.WARN).parquet(path).select(*schemas.WARN.fieldNames())
+    """Stored warnings with their ``day`` partition column, for pruning by day."""
+    return spark.read.schema(schemas.with_day(schemas.WARN)).parquet(path)
 
 
 def apply_posts(requests: DataFrame, warn: DataFrame) -> tuple[DataFrame, DataFrame]:

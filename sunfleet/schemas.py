@@ -160,3 +160,16 @@ STORED = {
     "company_users": COMPANY_USERS,
     "files": FILES,
 }
+
+# Partition columns a stored table may carry: the local calendar day of
+# ``created_at``.  Day-bounded queries filter on it, so only the partitions
+# of the days they need are read.
+PARTITION_COLUMNS = {
+    "warn": T.StructType([T.StructField("day", T.DateType())]),
+    "notification": T.StructType([T.StructField("day", T.DateType())]),
+}
+
+
+def with_day(schema: T.StructType) -> T.StructType:
+    """A copy of ``schema`` with the ``day`` partition column appended."""
+    return T.StructType(list(schema.fields) + [T.StructField("day", T.DateType())])

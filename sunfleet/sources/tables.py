@@ -38,16 +38,19 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str = "tabl
 
 
 def scan_table(spark: SparkSession, path: str, schema: T.StructType,
-               name: str | None = None) -> DataFrame:
+               name: str | None = None, partitions: T.StructType | None = None) -> DataFrame:
     """Read the Parquet table at ``path`` with the declared ``schema``.
 
     The stored schema comes from the Parquet footers, without reading data.
     Declared columns the files lack read as null, as a later-added column
-    does.
+    does.  Declared partition columns (such as ``day``) are kept when the
+    table is stored partitioned, so filters on them prune folders.
     """
     stored = spark.read.parquet(path).schema
-    check_schema(stored, schema, name or path)
-    return spark.read.schema(schema).parquet(path)
+    allowed = T.StructType(schema.fields + (partitions.fields if partitions else []))
+    check_schema(stored, allowed, name or path)
+    present = [f for f in (partitions.fields if partitions else []) if f.name in stored.fieldNames()]
+    return spark.read.schema(T.StructType(schema.fields + present)).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
@@ -57,7 +60,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     declared = schema or schemas.STORED.get(name)
     if declared is None:
         return spark.read.parquet(path)
-    return scan_table(spark, path, declared, name)
+    return scan_table(spark, path, declared, name, schemas.PARTITION_COLUMNS.get(name))
 
 
 class Tables:

@@ -124,3 +124,24 @@ def test_backfill_slots(spark, time, slot):
         [(1, "00000000001", "S", "m", ts(f"2024-01-30 {time}"), None)], schemas.WARN)
     out = alerts.alert_backfill(warn).collect()
     assert [str(r.first_slot.time()) for r in out] == ([slot] if slot else [])
+
+
+def test_day_partitioned_tables_are_pruned(spark):
+    import io
+    import tempfile
+    from contextlib import redirect_stdout
+
+    from sunfleet.plans.ingest import write_warnings
+    from sunfleet.sources.tables import read_table
+    folder = tempfile.mkdtemp(prefix="sunfleet-days-")
+    old = (7, "00000000001", "Site A", "old", ts("2024-01-20 08:00:00"), None)
+    warn, ledger, links, users = frames(spark, [old, W8, W9], [], LINKS, USERS)
+    write_warnings(warn, f"{folder}/warn.parquet")
+    stored = read_table(spark, folder, "warn")
+    assert "day" in stored.columns
+    result = alerts.pending_alerts(stored, ledger, links, users, D)
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        result.explain("formatted")
+    assert "PartitionFilters: [isnotnull(day" in plan.getvalue()
+    assert sorted((r.warn_id, r.user_id) for r in result.collect()) == [(2, 10), (2, 11)]
