@@ -40,12 +40,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class BatchLog:
-    """A folder of per-batch outputs with one committed attempt per batch."""
+    """A folder of per-batch outputs with one committed attempt per batch.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    With ``partition_by``, each attempt is written partitioned by that
+    column (which ``schema`` includes), so filters on it prune folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
 
     def committed(self) -> dict[int, str]:
         """Batch id to the folder of its committed attempt (the first by name)."""
@@ -64,8 +70,11 @@ class BatchLog:
         """Store a batch's output unless that batch is already committed."""
         if batch_id in self.committed():
             return False
-        target = f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        df.select(*self.schema.fieldNames()).write.parquet(target)
+        target = f"{self.path}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
+        writer = df.select(*self.schema.fieldNames()).write
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(target)
         return True
 
     def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame:
@@ -76,11 +85,11 @@ class BatchLog:
             if with_batch:
                 fields.append(T.StructField("batch_id", T.LongType()))
             return self.spark.createDataFrame([], T.StructType(fields))
-        frame = self.spark.read.schema(self.schema).parquet(*folders)
+        frame = self.spark.read.option("basePath", self.path).schema(self.schema).parquet(*folders)
+        cols = [F.col(c) for c in self.schema.fieldNames()]
         if with_batch:
-            frame = frame.withColumn("batch_id", F.regexp_extract(
-                F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("bigint"))
-        return frame
+            cols.append(F.col("batch_id").cast("bigint").alias("batch_id"))
+        return frame.select(*cols)
 
     def latest(self, before: int | None = None) -> tuple[int | None, DataFrame | None]:
         """The output of the highest committed batch (before ``before``), if any."""
@@ -88,4 +97,6 @@ class BatchLog:
         if not candidates:
             return None, None
         b = max(candidates)
-        return b, self.spark.read.schema(self.schema).parquet(self.committed()[b])
+        folder = self.committed()[b]
+        frame = self.spark.read.option("basePath", folder).schema(self.schema).parquet(folder)
+        return b, frame.select(*self.schema.fieldNames())

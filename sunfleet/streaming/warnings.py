@@ -199,12 +199,12 @@ def start_alerts(warn_stream: DataFrame, links: DataFrame, users: DataFrame, sto
     store's ledger must exist (see ``cycles.open_store``).
     """
     spark = warn_stream.sparkSession
-    warn_log = BatchLog(spark, _path(store, "stream_warn"), schemas.WARN)
+    warn_log = BatchLog(spark, _path(store, "stream_warn"), schemas.with_day(schemas.WARN), "day")
     sent_log = BatchLog(spark, _path(store, "sent"), SENT)
     when = poll_time or dt.datetime.combine(day, dt.time(12, 0))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        warn_log.write(batch.select(*schemas.WARN.fieldNames()), batch_id)
+        warn_log.write(batch.withColumn("day", F.to_date("created_at")), batch_id)
         if batch_id in sent_log.committed():
             return
         stored = warn_log.read(before=batch_id + 1)
