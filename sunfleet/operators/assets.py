@@ -44,13 +44,14 @@ def _nested(children: DataFrame, parent_key: str, fields: list[Column], name: st
 
 def device_tree(nodes: DataFrame, devices: DataFrame, mppts: DataFrame, ssc: DataFrame,
                 gateways: DataFrame) -> DataFrame:
-    """One row per site with nodes: its gateway and its devices as a nested tree.
-
-    ``gateway_sn`` is the gateway of the site's lowest-id node when that
-    gateway is registered.  A device without MPPTs has ``mppt = []``; an MPPT
-    without SSC rows has ``ssc`` null.  Each level's array belongs to one
-    parent, so no site's whole tree passes through one task before the last
-    level.
+    """The equipment tree, one row per node: its devices with their MPPTs and SSC rows.
+
+    ``gateway_sn`` is the site's gateway: that of the site's lowest-id node,
+    when that gateway is registered.  A device without MPPTs has
+    ``mppt = []``; an MPPT without SSC rows has ``ssc`` null; a node without
+    devices has ``slave = []``.  Arrays are gathered per parent, so the
+    largest collected group is the devices on one node's bus, which the bus
+    addressing bounds; no site's whole tree is gathered into one row.
     """
     ssc_per_mppt = _nested(ssc, "mppt_id", [F.col("id")], "ssc")
     mppt = (mppts.join(ssc_per_mppt, mppts["id"] == ssc_per_mppt["mppt_id"], "left")
@@ -62,19 +63,16 @@ def device_tree(nodes: DataFrame, devices: DataFrame, mppts: DataFrame, ssc: Dat
                    .alias("mppt")))
     dev_per_node = _nested(dev, "node_id", [F.col("id"), F.col("brand_id"), F.col("installed_capacity"),
                                             F.col("slave_address"), F.col("mppt")], "slave")
+    site_gateway = (nodes.groupBy("site_id").agg(F.min_by("gateway_sn", "id").alias("_first_gateway"))
+                    .join(gateways.select(F.col("gateway_sn").alias("_first_gateway")).distinct()
+                          .withColumn("_known", F.lit(True)), "_first_gateway", "left")
+                    .select("site_id", F.when(F.col("_known"), F.col("_first_gateway")).alias("gateway_sn")))
     node = (nodes.join(dev_per_node, nodes["id"] == dev_per_node["node_id"], "left")
-            .select(nodes["id"], "site_id", "gateway_sn", "node_sn", "rs485_port",
+            .select("site_id", nodes["id"].alias("node_id"), "node_sn", "rs485_port",
                     F.coalesce("slave", F.array().cast(dev_per_node.schema["slave"].dataType))
                     .alias("slave")))
-    per_site = node.groupBy("site_id").agg(
-        F.min_by("gateway_sn", "id").alias("_first_gateway"),
-        F.sort_array(F.collect_list(F.struct("id", "node_sn", "rs485_port", "slave"))).alias("devices"))
-    known = gateways.select(F.col("gateway_sn").alias("_first_gateway")).distinct()
-    with_gw = per_site.join(known.withColumn("_known", F.lit(True)), "_first_gateway", "left")
-    return with_gw.select(
-        "site_id",
-        F.when(F.col("_known"), F.col("_first_gateway")).alias("gateway_sn"),
-        "devices")
+    return node.join(site_gateway, "site_id", "left").select(
+        "site_id", "gateway_sn", "node_id", "node_sn", "rs485_port", "slave")
 
 
 def contract_expiry(sites: DataFrame, contracts: DataFrame, statuses: DataFrame,

@@ -10,16 +10,11 @@ business accepts dropping older rows.
 from __future__ import annotations
 
 import datetime as dt
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from sunfleet import schemas
 from sunfleet.operators import ingest, mutations
@@ -60,11 +55,6 @@ PATCH = T.StructType([
 ])
 
 
-# Functions of this module run inside Python workers; ship them by value so the
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def _writer(df: DataFrame, checkpoint: str, trigger: dict, handler, output_mode: str = "append"):
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     return w.foreachBatch(handler).trigger(**trigger).start()
@@ -76,38 +66,45 @@ def _path(store: str, name: str) -> str:
 
 # First alert per plant and day ------------------------------------------------
 
-def _first_per_group(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a (plant, day) group once: its lowest-id warning in the batch it first appears."""
-    if state.exists:
-        return
-    batch = pd.concat(list(rows), ignore_index=True)
-    first = batch.loc[batch["warn_id"].idxmin()]
-    state.update((True,))
-    yield pd.DataFrame({"plant_no": [key[0]], "day": [key[1]], "warn_id": [int(first["warn_id"])],
-                        "created_at": [first["created_at"]]})
+def _first_alerts_batch(spark: SparkSession, log: BatchLog):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in log.committed():
+            return
+        firsts = (batch.filter(F.col("created_at").isNotNull())
+                  .groupBy("plant_no", F.to_date("created_at").alias("day"))
+                  .agg(F.min_by(F.struct(F.col("id").alias("warn_id"), "created_at"), F.col("id"))
+                       .alias("_w"))
+                  .select("plant_no", "day", "_w.warn_id", "_w.created_at")
+                  .checkpoint(eager=True))
+        emitted = log.read(before=batch_id).select("plant_no", "day")
+        days = firsts.select("day").distinct()
+        seen = emitted.join(days, "day", "left_semi")
+        new = firsts.join(seen, firsts["plant_no"].eqNullSafe(seen["plant_no"]) & (firsts["day"] == seen["day"]),
+                          "left_anti")
+        log.write(new, batch_id)
+    return handle
 
 
 def start_first_alerts(warn_stream: DataFrame, store: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Keep one warning per plant and local day, the first to arrive (the lowest id).
 
-    The per-key flag lives in Spark's checkpointed state store, so a key is
-    emitted once, in the micro-batch where it first appears, and a restart
-    emits nothing again.  Null plants form their own group.
+    Each micro-batch reduces its rows to the lowest id per (plant, day) with
+    an aggregate that Spark combines before the shuffle, so a plant holding a
+    large share of the rows costs no more than others; then it keeps only the
+    keys no earlier batch emitted.  The emitted keys are the stream's state:
+    they are stored partitioned by day, and a batch reads only the days it
+    holds.  A key is emitted once, and a replayed batch writes nothing new.
+    Null plants form their own group.
     """
     spark = warn_stream.sparkSession
-    log = BatchLog(spark, _path(store, "first_alerts"), FIRST_ALERT)
-    keyed = (warn_stream.filter(F.col("created_at").isNotNull())
-             .select("plant_no", F.to_date("created_at").alias("day"),
-                     F.col("id").alias("warn_id"), "created_at"))
-    firsts = keyed.groupBy("plant_no", "day").applyInPandasWithState(
-        _first_per_group, FIRST_ALERT, "emitted boolean", "append", "NoTimeout")
-    return _writer(firsts, checkpoint, trigger or {"availableNow": True},
-                   lambda df, batch_id: log.write(df, batch_id))
+    log = BatchLog(spark, _path(store, "first_alerts"), FIRST_ALERT, "day")
+    return _writer(warn_stream, checkpoint, trigger or {"availableNow": True},
+                   _first_alerts_batch(spark, log))
 
 
 def first_alerts(spark: SparkSession, store: str) -> DataFrame:
-    return BatchLog(spark, _path(store, "first_alerts"), FIRST_ALERT).read()
+    return BatchLog(spark, _path(store, "first_alerts"), FIRST_ALERT, "day").read()
 
 
 # Daily counts -------------------------------------------------------------------

@@ -25,14 +25,14 @@ def test_tree_matches_nested_loops(spark):
     mppts = spark.createDataFrame([(100, 10), (101, 10)], "id bigint, device_id bigint")
     ssc = spark.createDataFrame([(1000, 100)], "id bigint, mppt_id bigint")
     gateways = spark.createDataFrame([("GW1",), ("GW2",)], "gateway_sn string")
-    tree = {r.site_id: r for r in assets.device_tree(nodes, devices, mppts, ssc, gateways).collect()}
-    assert tree[1].gateway_sn == "GW1" and tree[2].gateway_sn is None
-    site1 = json.loads(assets.device_tree(nodes, devices, mppts, ssc, gateways)
-                       .filter(F.col("site_id") == 1).select(F.to_json("devices")).first()[0])
-    assert [n["id"] for n in site1] == [1, 2]
-    assert [d["id"] for d in site1[0]["slave"]] == [10, 11]
-    assert site1[0]["slave"][0]["mppt"] == [{"id": 100, "ssc": [{"id": 1000}]}, {"id": 101}]
-    assert site1[0]["slave"][1]["mppt"] == [] and site1[1]["slave"] == []
+    tree = assets.device_tree(nodes, devices, mppts, ssc, gateways)
+    rows = {r.node_id: r for r in tree.select("site_id", "gateway_sn", "node_id",
+                                              F.to_json("slave").alias("slave")).collect()}
+    assert {k: (r.site_id, r.gateway_sn) for k, r in rows.items()} == {1: (1, "GW1"), 2: (1, "GW1"), 3: (2, None)}
+    node1 = json.loads(rows[1].slave)
+    assert [d["id"] for d in node1] == [10, 11]
+    assert node1[0]["mppt"] == [{"id": 100, "ssc": [{"id": 1000}]}, {"id": 101}]
+    assert node1[1]["mppt"] == [] and json.loads(rows[2].slave) == []
 
 
 def test_contract_expiry_states(spark):
