@@ -12,7 +12,7 @@ from importlib import resources
 import duckdb
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (resources.files("sunfleet.plans") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
