@@ -169,7 +169,7 @@ def push_targets(warn: DataFrame, links: DataFrame, users: DataFrame, day: dt.da
     """Per plant, the day's count and newest warning with one device token.
 
     The chosen candidate has a usable token if any does, then the lowest
-    user id, then the smallest token.  ``all_devices=True`` returns every
+    user id, then the smallest token by code point, a missing token last.  ``all_devices=True`` returns every
     candidate instead.
     """
     candidates = push_candidates(warn, links, users, day)
@@ -179,6 +179,7 @@ def push_targets(warn: DataFrame, links: DataFrame, users: DataFrame, day: dt.da
         (~usable_token(F.col("firebase_token"))).alias("_unusable"),
         F.col("user_id").isNull().alias("_no_user"),
         F.col("user_id"),
+        F.col("firebase_token").isNull().alias("_no_token"),
         F.col("firebase_token"),
     )
     keep = ["warn_id", *WARNING_COLS[1:], "warn_count", "user_id", "user_name", "firebase_token"]

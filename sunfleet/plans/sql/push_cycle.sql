@@ -34,7 +34,7 @@ WITH today AS (
   SELECT DISTINCT ON (plant_no) * FROM candidates
   ORDER BY plant_no,
            CASE WHEN firebase_token IS NOT NULL AND length(firebase_token) > 0 THEN 0 ELSE 1 END,
-           user_id ASC NULLS LAST, firebase_token ASC NULLS FIRST
+           user_id ASC NULLS LAST, firebase_token ASC NULLS LAST
 ), rendered AS (
   SELECT plant_no, user_id, firebase_token, '異常通知' AS title,
          '案場名稱: ' || coalesce(site_name, 'null') || ', 訊息: 【 ' || coalesce(msg, 'null')
