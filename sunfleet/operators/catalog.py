@@ -70,8 +70,9 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
     """Judge each upload alone: ``bad_type``, ``too_large``, ``accepted`` or ``replaced``.
 
     Among accepted uploads with the same file name, all but the last (highest
-    ``seq``) are replaced.  The latest accepted ``seq`` per name is an
-    aggregate, so a name uploaded very often is combined map-side.
+    ``seq``) are replaced; uploads without a name count as one name.  The
+    latest accepted ``seq`` per name is an aggregate, so a name uploaded very
+    often is combined map-side.
     """
     judged = uploads.withColumn(
         "_status",
@@ -79,8 +80,8 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
          .when(F.col("size_bytes") > F.lit(MAX_UPLOAD_BYTES), "too_large")
          .otherwise("accepted"))
     latest = (judged.filter(F.col("_status") == "accepted")
-              .groupBy("filename").agg(F.max("seq").alias("_last_seq")))
-    out = judged.join(latest, "filename", "left")
+              .groupBy(F.col("filename").alias("_name")).agg(F.max("seq").alias("_last_seq")))
+    out = judged.join(latest, judged["filename"].eqNullSafe(latest["_name"]), "left").drop("_name")
     status = (F.when((F.col("_status") == "accepted") & (F.col("seq") != F.col("_last_seq")), "replaced")
                .otherwise(F.col("_status")))
     return out.select("seq", "filename", status.alias("status"), *[

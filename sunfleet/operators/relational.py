@@ -81,15 +81,20 @@ def first_non_empty(a: DataFrame, b: DataFrame, keys: Sequence[str],
                     source_col: str = "source", labels: tuple[str, str] = ("a", "b")) -> DataFrame:
     """Per key, the rows of ``a`` when it has any for that key, else those of ``b``.
 
-    Decided by an anti-join on the keys of ``a``, never by a driver-side count.
+    Decided by an anti-join on the keys of ``a``, never by a driver-side
+    count.  A null key is a key like any other.
     """
     first = a.withColumn(source_col, F.lit(labels[0]))
-    second = (b.join(a.select(*keys).distinct(), list(keys), "left_anti")
-               .withColumn(source_col, F.lit(labels[1])))
+    taken = a.select(*[F.col(k).alias(f"_a_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        c = b[k].eqNullSafe(taken[f"_a_{k}"])
+        cond = c if cond is None else cond & c
+    second = b.join(taken, cond, "left_anti").withColumn(source_col, F.lit(labels[1]))
     return first.unionByName(second)
 
 
-def assign_ids(df: DataFrame, order: Sequence[str | Column], start: Column | int,
+def assign_ids(df: DataFrame, order: Sequence[str | Column], start: int,
                id_col: str = "id") -> DataFrame:
     """Number rows ``start + 1``, ``start + 2``, ... without gaps, in ``order``.
 
@@ -98,7 +103,7 @@ def assign_ids(df: DataFrame, order: Sequence[str | Column], start: Column | int
     contents are fixed; each partition's row count gives, through a running
     sum over one row per partition, the offset of its first row; and a row's
     id is that offset plus its place inside the partition.
-    ``start`` is a column of a one-row frame or a number.
+    ``start`` is the id before the first new one.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -113,9 +118,8 @@ def assign_ids(df: DataFrame, order: Sequence[str | Column], start: Column | int
         .alias("_before"))
     offsets = offsets.fillna(0, subset=["_before"])
     local_index = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    start_col = F.lit(start) if isinstance(start, int) else start
     numbered = (tagged.join(F.broadcast(offsets), "_part")
-                .withColumn(id_col, (start_col + F.col("_before") + local_index + 1).cast("bigint")))
+                .withColumn(id_col, (F.lit(start) + F.col("_before") + local_index + 1).cast("bigint")))
     return numbered.drop("_part", "_mono", "_before")
 
 
