@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunfleet.operators.relational import spread
+
 # Keys of a warning post and the columns they set.
 POST_KEYS = {
     "id": "id",
@@ -78,7 +80,7 @@ def parse_posts(requests: DataFrame) -> DataFrame:
     element, or the body for a bad body) and ``_m`` (the element as a map of
     variants, for valid elements).
     """
-    doc = requests.select("request_id", "received_at", "body",
+    doc = spread(requests).select("request_id", "received_at", "body",
                           F.try_parse_json("body").alias("_doc"),
                           F.from_json("body", "array<string>").alias("_texts"))
     is_array = F.coalesce(_kind(F.col("_doc")).startswith("ARRAY"), F.lit(False))

@@ -20,6 +20,19 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before CPU-heavy per-row work.
+
+    Only an input read as fewer partitions than the cluster's parallelism
+    (a few large files, say) is redistributed, round-robin; an input that
+    already spans the cluster is left as it is, so no shuffle is added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep, for each distinct key value, the first row under ``order``.
 
