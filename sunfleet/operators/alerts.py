@@ -284,29 +284,33 @@ def bulk_subscribe(links: DataFrame, user_id: int, plants: DataFrame,
     return links.select("user_id", "plant_no").unionByName(new)
 
 
+def _clock_seconds(text: str) -> int:
+    h, m, sec = (int(x) for x in text.split(":"))
+    return h * 3600 + m * 60 + sec
+
+
 def alert_backfill(warn: DataFrame, first_poll: str = "08:00:00", last_poll: str = "17:55:00",
                    every_minutes: int = 5) -> DataFrame:
     """For each plant and day, the first polling slot that would alert and its warning.
 
     A warning's slot is its time rounded up to the polling grid, raised to
     the first poll of its day; slots after the last poll are dropped.  The
-    kept warning is the newest one at or before that first slot.
+    kept warning is the newest one at or before that first slot.  All
+    arithmetic is on wall-clock time of day, so no session time zone enters.
     """
     step = every_minutes * 60
     dated = (warn.filter(F.col("plant_no").isNotNull() & F.col("created_at").isNotNull())
                  .withColumn("day", F.to_date("created_at")))
-    seconds = F.unix_seconds(F.col("created_at").cast("timestamp"))
-    micros_past = F.unix_micros(F.col("created_at").cast("timestamp")) % F.lit(step * 1_000_000)
-    rounded_up = (seconds - seconds % step
-                  + F.when(micros_past > 0, F.lit(step)).otherwise(F.lit(0)))
-    day_open = F.unix_seconds(F.concat_ws(" ", F.col("day").cast("string"), F.lit(first_poll))
-                              .cast("timestamp_ntz").cast("timestamp"))
-    day_close = F.unix_seconds(F.concat_ws(" ", F.col("day").cast("string"), F.lit(last_poll))
-                               .cast("timestamp_ntz").cast("timestamp"))
-    slotted = dated.withColumn("_slot", F.greatest(rounded_up, day_open)).withColumn("_close", day_close)
-    in_hours = slotted.filter(F.col("_slot") <= F.col("_close"))
+    ts = F.col("created_at")
+    micros_of_day = ((F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1_000_000
+                     + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint"))
+    step_micros = step * 1_000_000
+    rounded_up = F.floor((micros_of_day + (step_micros - 1)) / step_micros) * step
+    slot = F.greatest(rounded_up, F.lit(_clock_seconds(first_poll)))
+    in_hours = dated.withColumn("_slot", slot).filter(F.col("_slot") <= _clock_seconds(last_poll))
     first = (in_hours.groupBy("plant_no", "day").agg(F.min("_slot").alias("_first"))
-             .withColumn("first_slot", F.timestamp_seconds("_first").cast("timestamp_ntz"))
+             .withColumn("first_slot", F.col("day").cast("timestamp_ntz")
+                         + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("_first")))
              .drop("_first"))
     candidates = dated.join(first, ["plant_no", "day"]).filter(
         F.col("created_at") <= F.col("first_slot"))

@@ -145,3 +145,16 @@ def test_day_partitioned_tables_are_pruned(spark):
         result.explain("formatted")
     assert "PartitionFilters: [isnotnull(day" in plan.getvalue()
     assert sorted((r.warn_id, r.user_id) for r in result.collect()) == [(2, 10), (2, 11)]
+
+
+def test_backfill_ignores_the_session_time_zone(spark):
+    warn = spark.createDataFrame(
+        [(1, "p", "S", "m", ts("2024-01-30 08:00:01.5"), None), (2, "p", "S", "m", ts("2024-01-30 08:04:59"), None)],
+        schemas.WARN)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+        out = alerts.alert_backfill(warn).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(str(r.first_slot), r.warn_id) for r in out] == [("2024-01-30 08:05:00", 2)]
