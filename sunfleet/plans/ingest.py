@@ -21,8 +21,11 @@ from sunfleet.sources.tables import Tables
 PATCH_ORDER = ["received_at", "request_id", "pos"]
 
 
-def write_warnings(warn: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store warnings partitioned by the local calendar day of ``created_at``."""
+def write_warnings(warn: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store warnings partitioned by the local calendar day of ``created_at``.
+
+    Writing over an existing table is an error unless the caller asks for it.
+    """
     (warn.withColumn("day", F.to_date("created_at"))
          .write.mode(mode).partitionBy("day").parquet(path))
 
@@ -42,13 +45,13 @@ def ingest_warnings(spark: SparkSession, data_dir: str, store: str | None = None
     """Apply every stored warning post; returns the quarantine.
 
     The new warnings table is written to ``<store>/warn`` and the quarantine
-    to ``<store>/quarantine``.
+    to ``<store>/quarantine``; both must not exist yet.
     """
     store = store or new_workspace(spark, "ingest-warnings")
     t = Tables(spark, data_dir)
     parsed = ingest.parse_posts(t.warn_requests).checkpoint(eager=True)
     rejected = ingest.quarantine(parsed)
-    rejected.write.mode("overwrite").parquet(f"{store}/quarantine")
+    rejected.write.mode("errorifexists").parquet(f"{store}/quarantine")
     new_warn = mutations.upsert(t.warn, ingest.patches(parsed), PATCH_ORDER)
     write_warnings(new_warn, f"{store}/warn")
     return spark.read.parquet(f"{store}/quarantine")
