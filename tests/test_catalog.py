@@ -24,7 +24,7 @@ def test_pages_partition_the_listing_with_totals(spark):
         seen += [r.id for r in rows]
     assert sorted(seen) == sorted(r.id for r in df.collect())
     first = catalog.list_files(df, page=1, size=10).collect()
-    assert first[0].id == 100 or min(first, key=lambda r: r.pos).id == 100
+    assert min(first, key=lambda r: r.pos).id == 100
 
 
 def test_upload_time_shown_in_business_zone(spark):
