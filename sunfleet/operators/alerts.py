@@ -308,13 +308,12 @@ def alert_backfill(warn: DataFrame, first_poll: str = "08:00:00", last_poll: str
     rounded_up = F.floor((micros_of_day + (step_micros - 1)) / step_micros) * step
     slot = F.greatest(rounded_up, F.lit(_clock_seconds(first_poll)))
     in_hours = dated.withColumn("_slot", slot).filter(F.col("_slot") <= _clock_seconds(last_poll))
-    first = (in_hours.groupBy("plant_no", "day").agg(F.min("_slot").alias("_first"))
-             .withColumn("first_slot", F.col("day").cast("timestamp_ntz")
-                         + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("_first")))
-             .drop("_first"))
-    candidates = dated.join(first, ["plant_no", "day"]).filter(
-        F.col("created_at") <= F.col("first_slot"))
-    kept = candidates.groupBy("plant_no", "day", "first_slot").agg(
-        F.max_by(F.struct(F.col("id").alias("warn_id"), "created_at", "msg"),
-                 _newest_first()).alias("_w"))
+    # A warning at or before the first slot has that slot as its own slot, since
+    # rounding up is monotone and the first slot is the smallest; so the kept
+    # warning is the newest among those with the smallest slot: one aggregate.
+    kept = in_hours.groupBy("plant_no", "day").agg(F.max_by(
+        F.struct(F.col("id").alias("warn_id"), "created_at", "msg", "_slot"),
+        F.struct((-F.col("_slot")).alias("_earliest"), "created_at", "id")).alias("_w"))
+    kept = kept.withColumn("first_slot", F.col("day").cast("timestamp_ntz")
+                           + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("_w._slot")))
     return kept.select("plant_no", "day", "first_slot", "_w.warn_id", "_w.created_at", "_w.msg")
