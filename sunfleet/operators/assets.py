@@ -44,35 +44,31 @@ def _nested(children: DataFrame, parent_key: str, fields: list[Column], name: st
 
 def device_tree(nodes: DataFrame, devices: DataFrame, mppts: DataFrame, ssc: DataFrame,
                 gateways: DataFrame) -> DataFrame:
-    """The equipment tree, one row per node: its devices with their MPPTs and SSC rows.
+    """The equipment tree, one row per device with its node and its MPPTs nested.
 
     ``gateway_sn`` is the site's gateway: that of the site's lowest-id node,
     when that gateway is registered.  A device without MPPTs has
     ``mppt = []``; an MPPT without SSC rows has ``ssc`` null; a node without
-    devices has ``slave = []``.  Arrays are gathered per parent, so the
-    largest collected group is the devices on one node's bus, which the bus
-    addressing bounds; no site's whole tree is gathered into one row.
+    devices gives one row with null device columns.  Only a device's MPPTs
+    and an MPPT's SSC rows are gathered into arrays, so no node's or site's
+    whole equipment is collected into one row or one task.
     """
     ssc_per_mppt = _nested(ssc, "mppt_id", [F.col("id")], "ssc")
     mppt = (mppts.join(ssc_per_mppt, mppts["id"] == ssc_per_mppt["mppt_id"], "left")
             .select(mppts["id"], "device_id", "ssc"))
     mppt_per_device = _nested(mppt, "device_id", [F.col("id"), F.col("ssc")], "mppt")
+    no_mppt = F.array().cast(mppt_per_device.schema["mppt"].dataType)
     dev = (devices.join(mppt_per_device, devices["id"] == mppt_per_device["device_id"], "left")
-           .select(devices["id"], "node_id", "brand_id", "installed_capacity", "slave_address",
-                   F.coalesce("mppt", F.array().cast(mppt_per_device.schema["mppt"].dataType))
-                   .alias("mppt")))
-    dev_per_node = _nested(dev, "node_id", [F.col("id"), F.col("brand_id"), F.col("installed_capacity"),
-                                            F.col("slave_address"), F.col("mppt")], "slave")
+           .select(devices["id"].alias("device_id"), "node_id", "brand_id", "installed_capacity",
+                   "slave_address", F.coalesce("mppt", no_mppt).alias("mppt")))
     site_gateway = (nodes.groupBy("site_id").agg(F.min_by("gateway_sn", "id").alias("_first_gateway"))
                     .join(gateways.select(F.col("gateway_sn").alias("_first_gateway")).distinct()
                           .withColumn("_known", F.lit(True)), "_first_gateway", "left")
                     .select("site_id", F.when(F.col("_known"), F.col("_first_gateway")).alias("gateway_sn")))
-    node = (nodes.join(dev_per_node, nodes["id"] == dev_per_node["node_id"], "left")
-            .select("site_id", nodes["id"].alias("node_id"), "node_sn", "rs485_port",
-                    F.coalesce("slave", F.array().cast(dev_per_node.schema["slave"].dataType))
-                    .alias("slave")))
-    return node.join(site_gateway, "site_id", "left").select(
-        "site_id", "gateway_sn", "node_id", "node_sn", "rs485_port", "slave")
+    node = nodes.select("site_id", F.col("id").alias("node_id"), "node_sn", "rs485_port")
+    return (node.join(dev, "node_id", "left").join(site_gateway, "site_id", "left")
+            .select("site_id", "gateway_sn", "node_id", "node_sn", "rs485_port", "device_id",
+                    "brand_id", "installed_capacity", "slave_address", "mppt"))
 
 
 def contract_expiry(sites: DataFrame, contracts: DataFrame, statuses: DataFrame,

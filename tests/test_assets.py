@@ -26,13 +26,12 @@ def test_tree_matches_nested_loops(spark):
     ssc = spark.createDataFrame([(1000, 100)], "id bigint, mppt_id bigint")
     gateways = spark.createDataFrame([("GW1",), ("GW2",)], "gateway_sn string")
     tree = assets.device_tree(nodes, devices, mppts, ssc, gateways)
-    rows = {r.node_id: r for r in tree.select("site_id", "gateway_sn", "node_id",
-                                              F.to_json("slave").alias("slave")).collect()}
-    assert {k: (r.site_id, r.gateway_sn) for k, r in rows.items()} == {1: (1, "GW1"), 2: (1, "GW1"), 3: (2, None)}
-    node1 = json.loads(rows[1].slave)
-    assert [d["id"] for d in node1] == [10, 11]
-    assert node1[0]["mppt"] == [{"id": 100, "ssc": [{"id": 1000}]}, {"id": 101}]
-    assert node1[1]["mppt"] == [] and json.loads(rows[2].slave) == []
+    rows = sorted(tree.select("site_id", "gateway_sn", "node_id", "device_id",
+                              F.to_json("mppt").alias("mppt")).collect(), key=lambda r: (r.node_id, r.device_id or 0))
+    assert [(r.site_id, r.gateway_sn, r.node_id, r.device_id) for r in rows] == [
+        (1, "GW1", 1, 10), (1, "GW1", 1, 11), (1, "GW1", 2, None), (2, None, 3, 12)]
+    assert json.loads(rows[0].mppt) == [{"id": 100, "ssc": [{"id": 1000}]}, {"id": 101}]
+    assert json.loads(rows[1].mppt) == [] and rows[2].mppt is None
 
 
 def test_contract_expiry_states(spark):
