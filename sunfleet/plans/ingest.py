@@ -26,7 +26,7 @@ def write_warnings(warn: DataFrame, path: str, mode: str = "errorifexists") -> N
 
     Writing over an existing table is an error unless the caller asks for it.
     """
-    (warn.withColumn("day", F.to_date("created_at"))
+    (warn.withColumn("day", F.to_date("created_at")).hint("rebalance", "day")
          .write.mode(mode).partitionBy("day").parquet(path))
 
 

@@ -71,10 +71,13 @@ class BatchLog:
         if batch_id in self.committed():
             return False
         target = f"{self.path}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
-        writer = df.select(*self.schema.fieldNames()).write
+        rows = df.select(*self.schema.fieldNames())
         if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        writer.parquet(target)
+            # Cluster rows by partition value, letting adaptive execution merge
+            # small outputs and split large ones, so few files per partition.
+            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(target)
+        else:
+            rows.write.parquet(target)
         return True
 
     def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame:
@@ -98,5 +101,5 @@ class BatchLog:
             return None, None
         b = max(candidates)
         folder = self.committed()[b]
-        frame = self.spark.read.option("basePath", folder).schema(self.schema).parquet(folder)
+        frame = self.spark.read.schema(self.schema).parquet(folder)
         return b, frame.select(*self.schema.fieldNames())

@@ -136,7 +136,7 @@ def daily_counts(spark: SparkSession, store: str) -> DataFrame:
 
 def _ingest_batch(spark: SparkSession, store: str, base_warn: DataFrame):
     quarantine_log = BatchLog(spark, _path(store, "quarantine"), QUARANTINE)
-    warn_log = BatchLog(spark, _path(store, "warn_versions"), schemas.WARN)
+    warn_log = BatchLog(spark, _path(store, "warn_versions"), schemas.with_day(schemas.WARN), "day")
     orphan_log = BatchLog(spark, _path(store, "orphan_patches"), PATCH)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -145,7 +145,7 @@ def _ingest_batch(spark: SparkSession, store: str, base_warn: DataFrame):
         if batch_id in warn_log.committed():
             return
         _, current = warn_log.latest(before=batch_id)
-        current = base_warn if current is None else current
+        current = (base_warn if current is None else current).select(*schemas.WARN.fieldNames())
         _, orphans = orphan_log.latest(before=batch_id)
         fresh = ingest.patches(parsed).select(*PATCH.fieldNames())
         pending = fresh if orphans is None else orphans.unionByName(fresh)
@@ -155,7 +155,8 @@ def _ingest_batch(spark: SparkSession, store: str, base_warn: DataFrame):
         waiting = (pending.filter(~mutations.is_insert(F.col("id")))
                    .join(updated.select("id"), "id", "left_anti"))
         orphan_log.write(waiting, batch_id)
-        warn_log.write(updated, batch_id)
+        # An update may move a warning to another day, so the day is derived afresh.
+        warn_log.write(updated.withColumn("day", F.to_date("created_at")), batch_id)
     return handle
 
 
@@ -175,8 +176,12 @@ def start_ingest(requests_stream: DataFrame, base_warn: DataFrame, store: str, c
 
 
 def ingested_warnings(spark: SparkSession, store: str, base_warn: DataFrame) -> DataFrame:
-    _, current = BatchLog(spark, _path(store, "warn_versions"), schemas.WARN).latest()
-    return base_warn if current is None else current
+    """The current warnings table, with its ``day`` partition column for pruning."""
+    log = BatchLog(spark, _path(store, "warn_versions"), schemas.with_day(schemas.WARN), "day")
+    _, current = log.latest()
+    if current is None:
+        return base_warn.select(*schemas.WARN.fieldNames()).withColumn("day", F.to_date("created_at"))
+    return current
 
 
 def ingest_quarantine(spark: SparkSession, store: str) -> DataFrame:
