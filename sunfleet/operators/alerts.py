@@ -184,8 +184,8 @@ def push_targets(warn: DataFrame, links: DataFrame, users: DataFrame, day: dt.da
     """Per plant, the day's count and newest warning with one device token.
 
     The chosen candidate has a usable token if any does, then the lowest
-    user id, then the smallest token by code point, a missing token last.  ``all_devices=True`` returns every
-    candidate instead.
+    user id, then the smallest token by code point, a missing token last.
+    ``all_devices=True`` returns every candidate instead.
     """
     candidates = push_candidates(warn, links, users, day)
     if all_devices:
