@@ -2,9 +2,9 @@
 
 Every job writes through ``foreachBatch`` into a ``BatchLog``, so a batch
 replayed after a failure or a restart from the checkpoint never doubles its
-output.  The jobs keep no watermark by default, because a warning may arrive
-days late and must still count; ``late_limit`` bounds the state when the
-business accepts dropping older rows.
+output.  The jobs keep no watermark, because a warning may arrive days late
+and must still count; their state (running counts, emitted keys) therefore
+grows with the number of plant-days.
 """
 
 from __future__ import annotations
