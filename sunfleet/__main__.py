@@ -24,9 +24,10 @@ def available() -> dict:
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if (fn.__module__ == module.__name__ and not name.startswith("_")
-                    and params[:2] == ["spark", "data_dir"]):
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = ([p.name for p in params[:2]] == ["spark", "data_dir"]
+                        and all(p.default is not p.empty or p.kind is p.VAR_KEYWORD for p in params[2:]))
+            if fn.__module__ == module.__name__ and not name.startswith("_") and runnable:
                 found[name] = fn
     return found
 
