@@ -15,7 +15,8 @@ Rules, the first failing one winning:
 * ``id`` neither an integer nor null, a text field neither text nor null,
   or a time neither null nor text ``yyyy-MM-dd HH:mm:ss``: ``bad_value``.
 
-Each element is judged alone.  Valid elements become patches ordered by
+A body in which one object repeats a key is ambiguous and is rejected
+whole as ``bad_body``.  Each element is judged alone.  Valid elements become patches ordered by
 ``(received_at, request_id, pos)``.
 """
 

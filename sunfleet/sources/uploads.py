@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunfleet.operators.relational import assign_ids
+
 # Declared content types by file extension.
 CONTENT_TYPES = {"pdf": "application/pdf", "png": "image/png", "jpg": "image/jpeg",
                  "jpeg": "image/jpeg", "txt": "text/plain"}
@@ -13,20 +15,22 @@ CONTENT_TYPES = {"pdf": "application/pdf", "png": "image/png", "jpg": "image/jpe
 def scan_uploads(spark: SparkSession, landing_dir: str, with_content: bool = False) -> DataFrame:
     """A manifest of the files in a landing folder: seq, filename, mime_type, size_bytes.
 
-    ``seq`` orders uploads by modification time, then path.  The content is
-    read only when asked for, so judging uploads touches file metadata only.
+    ``seq`` numbers uploads 1, 2, ... by modification time, then path.  The
+    content is read only when asked for, so judging uploads touches file
+    metadata only.
     """
     files = spark.read.format("binaryFile").load(landing_dir)
     name = F.element_at(F.split(F.col("path"), "/"), -1)
     ext = F.lower(F.element_at(F.split(name, r"\."), -1))
     types = F.create_map(*[x for k, v in CONTENT_TYPES.items() for x in (F.lit(k), F.lit(v))])
     cols = [
-        (F.unix_micros(F.col("modificationTime")) * F.lit(1000)
-         + F.abs(F.xxhash64("path")) % F.lit(1000)).alias("seq"),
+        "modificationTime", "path",
         name.alias("filename"),
         F.coalesce(F.element_at(types, ext), F.lit("application/octet-stream")).alias("mime_type"),
         F.col("length").alias("size_bytes"),
     ]
     if with_content:
         cols.append(F.col("content"))
-    return files.select(*cols)
+    numbered = assign_ids(files.select(*cols), ["modificationTime", "path"], 0, "seq")
+    return numbered.select("seq", *[c for c in numbered.columns
+                                    if c not in ("seq", "modificationTime", "path")])

@@ -42,3 +42,9 @@ def test_patches_keep_explicit_nulls_apart_from_absent_keys(spark):
     assert rows[1].id is None and rows[1].site_name == "旭" and rows[1].plant_no == "007"
     assert rows[1].created_at == dt.datetime(2025, 5, 1, 6, 40)
     assert rows[1].set_cols == ["created_at", "plant_no", "site_name"]
+
+
+def test_repeated_key_rejects_the_body(spark):
+    # Made-up post with a key given twice.
+    out = [(r.request_id, r.reason) for r in ingest.quarantine(parse(spark, ['[{"msg": "a", "msg": "b"}]'])).collect()]
+    assert out == [(1, "bad_body")]

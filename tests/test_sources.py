@@ -49,8 +49,10 @@ def test_landing_folder_manifest(spark):
         fh.write(b"%PDF-1.4 made up for the test")
     with open(os.path.join(folder, "b.png"), "wb") as fh:
         fh.write(b"not really a png")
-    out = {r.filename: (r.mime_type, r.size_bytes) for r in uploads.scan_uploads(spark, folder).collect()}
-    assert out == {"a.pdf": ("application/pdf", 29), "b.png": ("image/png", 16)}
+    rows = uploads.scan_uploads(spark, folder).collect()
+    assert {r.filename: (r.mime_type, r.size_bytes) for r in rows} == {
+        "a.pdf": ("application/pdf", 29), "b.png": ("image/png", 16)}
+    assert sorted(r.seq for r in rows) == [1, 2]
 
 
 def test_jdbc_round_trip_by_ranges(spark):
