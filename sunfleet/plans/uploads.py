@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunfleet.operators import catalog
+from sunfleet.sources.tables import read_table
+from sunfleet.sources.uploads import scan_uploads
 
 
 def blobs_path(store: str) -> str:
@@ -50,3 +52,15 @@ def stored_blobs(spark: SparkSession, store: str) -> DataFrame:
     return blobs.groupBy("filename").agg(F.max_by(F.struct(*[
         F.col(c) for c in blobs.columns if c != "filename"]), F.col("seq")).alias("_b")).select(
         "filename", "_b.*")
+
+
+def upload_landing(spark: SparkSession, data_dir: str, landing_dir: str, store: str,
+                   uploaded_at: dt.datetime, folder: str = "uploads") -> tuple[DataFrame, DataFrame]:
+    """Accept every file in a landing folder into the catalog of ``data_dir``.
+
+    File names, declared types and sizes come from the folder itself; the
+    content is stored for accepted files.  Returns the new catalog rows and
+    the rejected or replaced uploads.
+    """
+    landed = scan_uploads(spark, landing_dir, with_content=True)
+    return upload_reports(spark, landed, read_table(spark, data_dir, "files"), store, uploaded_at, folder)
