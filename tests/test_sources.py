@@ -38,8 +38,8 @@ def test_outbox_rerun_adds_nothing(spark):
     messages = spark.createDataFrame([("p1", 1, "tok", "hi"), ("p1", 1, "tok", "hi"), ("p2", 2, "tok", "yo")],
                                      "plant_no string, user_id bigint, line_token string, message string")
     rows = outbox.outbox_rows(messages, dt.date(2024, 1, 30), "line", "line_token")
-    assert outbox.append_outbox(spark, rows, folder).count() == 2
-    assert outbox.append_outbox(spark, rows, folder).count() == 0
+    assert outbox.append_outbox(spark, rows, folder, return_added=True).count() == 2
+    assert outbox.append_outbox(spark, rows, folder, return_added=True).count() == 0
     assert outbox.read_outbox(spark, folder).count() == 2
 
 
