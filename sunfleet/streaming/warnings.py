@@ -149,11 +149,21 @@ def _ingest_batch(spark: SparkSession, store: str, base_warn: DataFrame):
         _, orphans = orphan_log.latest(before=batch_id)
         fresh = ingest.patches(parsed).select(*PATCH.fieldNames())
         pending = fresh if orphans is None else orphans.unionByName(fresh)
-        pending = pending.checkpoint(eager=True)
-        updated = mutations.upsert(current, pending, PATCH_ORDER).checkpoint(eager=True)
-        # Updates for ids that do not exist yet wait for the insert that creates them.
+        # Id assignment inside the upsert checkpoints its own input, so the
+        # table is the same however often it is recomputed; it is written once.
+        updated = mutations.upsert(current, pending, PATCH_ORDER)
+        # Updates for ids that no row will have yet wait for the insert that
+        # creates them.  After this batch the ids are the current ones plus the
+        # block max + 1 .. max + inserts, so no second pass over the table is needed.
+        sizes = (current.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+                 .crossJoin(pending.filter(mutations.is_insert(F.col("id")))
+                            .agg(F.count(F.lit(1)).alias("_inserts"))))
         waiting = (pending.filter(~mutations.is_insert(F.col("id")))
-                   .join(updated.select("id"), "id", "left_anti"))
+                   .join(current.select("id"), "id", "left_anti")
+                   .crossJoin(F.broadcast(sizes))
+                   .filter(~((F.col("id") > F.col("_top"))
+                             & (F.col("id") <= F.col("_top") + F.col("_inserts"))))
+                   .drop("_top", "_inserts"))
         orphan_log.write(waiting, batch_id)
         # An update may move a warning to another day, so the day is derived afresh.
         warn_log.write(updated.withColumn("day", F.to_date("created_at")), batch_id)
