@@ -19,6 +19,30 @@ class SchemaMismatch(ValueError):
     """A stored table does not fit its declared schema."""
 
 
+_STORED_SCHEMAS: dict[tuple, T.StructType] = {}
+_STORED_SCHEMAS_LIMIT = 512
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema stored in a Parquet table's files.
+
+    Reading it costs a small job, so it is remembered per Spark application,
+    path and the path's modification time and length; a rewritten table is
+    read again.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hadoop_path)
+    key = (spark.sparkContext.applicationId, str(status.getPath().toString()),
+           status.getModificationTime(), status.getLen())
+    if key not in _STORED_SCHEMAS:
+        if len(_STORED_SCHEMAS) >= _STORED_SCHEMAS_LIMIT:
+            _STORED_SCHEMAS.pop(next(iter(_STORED_SCHEMAS)))
+        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _STORED_SCHEMAS[key]
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -46,7 +70,7 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType,
     does.  Declared partition columns (such as ``day``) are kept when the
     table is stored partitioned, so filters on them prune folders.
     """
-    stored = spark.read.parquet(path).schema
+    stored = stored_schema(spark, path)
     allowed = T.StructType(schema.fields + (partitions.fields if partitions else []))
     check_schema(stored, allowed, name or path)
     present = [f for f in (partitions.fields if partitions else []) if f.name in stored.fieldNames()]

@@ -65,3 +65,14 @@ def test_jdbc_round_trip_by_ranges(spark):
     back = jdbc.read_table(spark, url, "W", "id", 4, schema=schemas.WARN, properties=props)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_rewritten_table_is_checked_again(spark):
+    folder = tempfile.mkdtemp(prefix="sunfleet-rescan-")
+    good = spark.createDataFrame([(1, "u", None, None)], schemas.APP_USER)
+    good.write.parquet(f"{folder}/app_user.parquet")
+    assert tables.read_table(spark, folder, "app_user").count() == 1
+    bad = spark.createDataFrame([(1, "u", 5)], "id bigint, user_name string, line_token int")
+    bad.write.mode("overwrite").parquet(f"{folder}/app_user.parquet")
+    with pytest.raises(tables.SchemaMismatch):
+        tables.read_table(spark, folder, "app_user")
