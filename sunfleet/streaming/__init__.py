@@ -1,0 +1 @@
+"""Structured Streaming jobs and the exactly-once batch log they write through."""
