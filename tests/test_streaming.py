@@ -34,3 +34,28 @@ def test_first_alert_and_counts_across_a_restart(spark):
     counts = sorted(tuple(r) for r in streams.daily_counts(spark, work).select(
         "plant_no", F.col("day").cast("string"), "warn_count").collect())
     assert counts == [("p1", "2024-01-30", 3), ("p2", "2024-01-27", 1)]
+
+
+def test_batch_log_skips_replays_and_ignores_half_written_attempts(spark):
+    import os
+
+    from pyspark.sql import types as T
+
+    from sunfleet.streaming.sink import BatchLog
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    root = tempfile.mkdtemp(prefix="sunfleet-log-")
+    log = BatchLog(spark, f"{root}/log", schema)
+    assert log.write(spark.createDataFrame([(1,), (2,)], schema), 0)
+    assert not log.write(spark.createDataFrame([(9,)], schema), 0)
+    # A crash mid-write leaves an attempt without its commit marker.
+    broken = f"{root}/log/batch_id=1/attempt=abroken"
+    staged = f"{root}/staged"
+    os.makedirs(broken)
+    spark.createDataFrame([(7,)], schema).write.parquet(staged)
+    for name in os.listdir(staged):
+        if name.endswith(".parquet"):
+            os.link(os.path.join(staged, name), os.path.join(broken, name))
+    assert sorted(r.k for r in log.read().collect()) == [1, 2]
+    assert log.write(spark.createDataFrame([(3,)], schema), 1)
+    assert sorted(r.k for r in log.read().collect()) == [1, 2, 3]
+    assert sorted((r.k, r.batch_id) for r in log.read(with_batch=True).collect()) == [(1, 0), (2, 0), (3, 1)]
