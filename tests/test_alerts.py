@@ -25,6 +25,7 @@ def frames(spark, warn, ledger=(), links=(), users=()):
 
 W8 = (1, "00000000001", "Site A", "fault", ts("2024-01-30 08:00:00"), ts("2024-01-30 07:59:00"))
 W9 = (2, "00000000001", "Site A", "fault 2", ts("2024-01-30 09:00:00"), None)
+# Made-up recipients and chat tokens.
 USERS = [(10, "ann", "tok-a", None), (11, "bob", "", None)]
 LINKS = [(10, "00000000001"), (11, "00000000001")]
 
@@ -96,6 +97,7 @@ def test_push_prefers_a_usable_token_then_lowest_user(spark):
 
 
 def test_render_skips_unusable_tokens_and_writes_invalid_date(spark):
+    # Made-up chat tokens.
     users = [(10, "ann", "tok", None), (11, "bob", None, None), (12, "cy", " ", None)]
     links = [(10, "00000000001"), (11, "00000000001"), (12, "00000000001")]
     pending = alerts.pending_alerts(*frames(spark, [W9], [], links, users), D)
@@ -105,6 +107,7 @@ def test_render_skips_unusable_tokens_and_writes_invalid_date(spark):
 
 
 def test_record_sent_numbers_after_the_ledger_in_plant_then_user_order(spark):
+    # Made-up ledger rows and tokens.
     ledger = [(7, "x", 1, "t", "1", ts("2024-01-01 00:00:00"), ts("2024-01-01 00:00:00"))]
     delivered = spark.createDataFrame([
         ("00000000002", 9, 5, "t5", ts("2024-01-30 10:00:00")),

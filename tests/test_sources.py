@@ -35,6 +35,7 @@ def test_sql_parameters_are_bound_not_spliced(spark, small_dir):
 
 def test_outbox_rerun_adds_nothing(spark):
     folder = f"{tempfile.mkdtemp(prefix='sunfleet-outbox-')}/outbox"
+    # Made-up messages and chat tokens.
     messages = spark.createDataFrame([("p1", 1, "tok", "hi"), ("p1", 1, "tok", "hi"), ("p2", 2, "tok", "yo")],
                                      "plant_no string, user_id bigint, line_token string, message string")
     rows = outbox.outbox_rows(messages, dt.date(2024, 1, 30), "line", "line_token")
