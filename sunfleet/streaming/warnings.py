@@ -2,9 +2,10 @@
 
 Every job writes through ``foreachBatch`` into a ``BatchLog``, so a batch
 replayed after a failure or a restart from the checkpoint never doubles its
-output.  The jobs keep no watermark, because a warning may arrive days late
-and must still count; their state (running counts, emitted keys) therefore
-grows with the number of plant-days.
+output.  By default the jobs keep no watermark, because a warning may arrive
+days late and must still count; their state (running counts, emitted keys)
+therefore grows with the number of plant-days.  The daily counts take an
+opt-in limit on lateness that closes old days.
 """
 
 from __future__ import annotations
@@ -110,18 +111,30 @@ def first_alerts(spark: SparkSession, store: str) -> DataFrame:
 # Daily counts -------------------------------------------------------------------
 
 def start_daily_counts(warn_stream: DataFrame, store: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, late_limit: str | None = None) -> StreamingQuery:
     """Count warnings per plant and local day as they arrive.
 
     A streaming aggregation in update mode: the state store holds the
     running counts, each micro-batch emits the groups it changed, and the
-    latest emission of a group is its count.
+    latest emission of a group is its count.  By default every row counts
+    however late it arrives, so the state keeps every plant-day.  With
+    ``late_limit`` (for example ``"2 days"``) the day's start is the
+    watermarked event time: days older than the newest day seen minus the
+    limit are closed, their state is dropped, and rows arriving for them are
+    no longer counted.
     """
     spark = warn_stream.sparkSession
     log = BatchLog(spark, _path(store, "daily_counts"), DAILY_COUNT)
-    counts = (warn_stream.filter(F.col("plant_no").isNotNull() & F.col("created_at").isNotNull())
-              .groupBy("plant_no", F.to_date("created_at").alias("day"))
-              .agg(F.count(F.lit(1)).alias("warn_count")))
+    valid = warn_stream.filter(F.col("plant_no").isNotNull() & F.col("created_at").isNotNull())
+    if late_limit is None:
+        counts = (valid.groupBy("plant_no", F.to_date("created_at").alias("day"))
+                  .agg(F.count(F.lit(1)).alias("warn_count")))
+    else:
+        counts = (valid.withColumn("_day_start", F.to_date("created_at").cast("timestamp"))
+                  .withWatermark("_day_start", late_limit)
+                  .groupBy("plant_no", "_day_start")
+                  .agg(F.count(F.lit(1)).alias("warn_count"))
+                  .select("plant_no", F.to_date("_day_start").alias("day"), "warn_count"))
     return _writer(counts, checkpoint, trigger or {"availableNow": True},
                    lambda df, batch_id: log.write(df, batch_id), output_mode="update")
 

@@ -59,3 +59,16 @@ def test_batch_log_skips_replays_and_ignores_half_written_attempts(spark):
     assert log.write(spark.createDataFrame([(3,)], schema), 1)
     assert sorted(r.k for r in log.read().collect()) == [1, 2, 3]
     assert sorted((r.k, r.batch_id) for r in log.read(with_batch=True).collect()) == [(1, 0), (2, 0), (3, 1)]
+
+
+def test_daily_counts_with_a_late_limit_close_old_days(spark):
+    work = tempfile.mkdtemp(prefix="sunfleet-late-")
+    landing = f"{work}/landing"
+    d1, d5 = dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 1, 5, 9)
+    for rows in ([(1, "p", "s", "m", d1, None)], [(2, "p", "s", "m", d5, None)],
+                 [(3, "p", "s", "m", d1, None), (4, "p", "s", "m", d5, None)]):
+        land(spark, rows, landing)
+        src = spark.readStream.schema(schemas.WARN).option("maxFilesPerTrigger", 1).parquet(landing)
+        streams.start_daily_counts(src, work, f"{work}/ckpt", late_limit="1 day").awaitTermination()
+    counts = sorted((str(r.day), r.warn_count) for r in streams.daily_counts(spark, work).collect())
+    assert counts == [("2024-01-01", 1), ("2024-01-05", 2)]
