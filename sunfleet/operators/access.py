@@ -164,12 +164,16 @@ def _zip_order() -> list[Column]:
     return [F.col("zip_code").asc_nulls_last(), F.col("site_id").asc()]
 
 
-def search_sites(users: DataFrame, access: DataFrame, members: DataFrame, sites: DataFrame,
-                 location: DataFrame, company: DataFrame, predicate: Column,
-                 offset: int = 0, size: int = 10) -> DataFrame:
-    """One page per user of the matching cards in their scope, by zip code then site id."""
+def _scoped_matches(users: DataFrame, access: DataFrame, members: DataFrame, sites: DataFrame,
+                    location: DataFrame, company: DataFrame,
+                    predicate: Column) -> tuple[DataFrame, DataFrame]:
+    """The matching cards, and the (user, card) pairs of non-staff users that match."""
     matching = site_cards(sites, location, company).filter(predicate)
-    scoped = _with_cards(scoped_pairs(users, access, members, sites), matching)
+    return matching, _with_cards(scoped_pairs(users, access, members, sites), matching)
+
+
+def _pages(users: DataFrame, matching: DataFrame, scoped: DataFrame, offset: int,
+           size: int) -> DataFrame:
     pages = page_per_group(scoped, ["user_id"], _zip_order(), offset, size)
     staff_page = paginate(matching, _zip_order(), offset, size)
     staff = staff_users(users).crossJoin(staff_page)
@@ -177,29 +181,43 @@ def search_sites(users: DataFrame, access: DataFrame, members: DataFrame, sites:
             .withColumn("pos", F.col("pos").cast("int")))
 
 
-def count_sites(users: DataFrame, access: DataFrame, members: DataFrame, sites: DataFrame,
-                location: DataFrame, company: DataFrame, predicate: Column) -> DataFrame:
-    """Per users row, the number of matching cards in scope; 0 when none."""
-    matching = site_cards(sites, location, company).filter(predicate)
-    scoped = (scoped_pairs(users, access, members, sites)
-              .join(matching.select("site_id"), "site_id", "left_semi")
-              .groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")))
+def _counts(users: DataFrame, matching: DataFrame, scoped: DataFrame) -> DataFrame:
+    per_user = scoped.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     staff_total = matching.agg(F.count(F.lit(1)).alias("_staff_n"))
     everyone = _roles(users).crossJoin(F.broadcast(staff_total))
-    out = everyone.join(scoped, "user_id", "left")
+    out = everyone.join(per_user, "user_id", "left")
     n = F.when(F.col("group_id") == STAFF, F.col("_staff_n")).otherwise(F.coalesce("_n", F.lit(0)))
     return out.select("user_id", n.cast("bigint").alias("site_count"))
 
 
+def search_sites(users: DataFrame, access: DataFrame, members: DataFrame, sites: DataFrame,
+                 location: DataFrame, company: DataFrame, predicate: Column,
+                 offset: int = 0, size: int = 10) -> DataFrame:
+    """One page per user of the matching cards in their scope, by zip code then site id."""
+    matching, scoped = _scoped_matches(users, access, members, sites, location, company, predicate)
+    return _pages(users, matching, scoped, offset, size)
+
+
+def count_sites(users: DataFrame, access: DataFrame, members: DataFrame, sites: DataFrame,
+                location: DataFrame, company: DataFrame, predicate: Column) -> DataFrame:
+    """Per users row, the number of matching cards in scope; 0 when none."""
+    matching, scoped = _scoped_matches(users, access, members, sites, location, company, predicate)
+    return _counts(users, matching, scoped)
+
+
 def search_sites_page(users: DataFrame, access: DataFrame, members: DataFrame, sites: DataFrame,
                       location: DataFrame, company: DataFrame, predicate: Column,
                       offset: int = 0, size: int = 10) -> DataFrame:
-    """A user's page of the search with the total matches and number of pages."""
-    page = search_sites(users, access, members, sites, location, company, predicate, offset, size)
-    totals = count_sites(users, access, members, sites, location, company, predicate).select(
+    """A user's page of the search with the total matches and number of pages.
+
+    Pages and totals come from the same scoped matches, so they agree and
+    Spark can share the work behind them.
+    """
+    matching, scoped = _scoped_matches(users, access, members, sites, location, company, predicate)
+    totals = _counts(users, matching, scoped).select(
         "user_id", F.col("site_count").alias("total"),
         F.ceil(F.col("site_count") / F.lit(size)).cast("bigint").alias("page_total"))
-    return page.join(totals, "user_id")
+    return _pages(users, matching, scoped, offset, size).join(totals, "user_id")
 
 
 def sites_and_companies(users: DataFrame, access: DataFrame, members: DataFrame,
