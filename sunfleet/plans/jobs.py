@@ -214,8 +214,13 @@ PATCH_ORDER = ["received_at", "request_id", "pos"]
 
 
 def warning_patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid elements of every stored warning post, as sparse patches."""
-    return ingest.patches(ingest.parse_posts(Tables(spark, data_dir).warn_requests))
+    """Valid elements of every stored warning post, as sparse patches.
+
+    The parsed posts are checkpointed, so the JSON is parsed once although
+    inserts and updates both read the patches.
+    """
+    parsed = ingest.parse_posts(Tables(spark, data_dir).warn_requests).checkpoint(eager=True)
+    return ingest.patches(parsed)
 
 
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
