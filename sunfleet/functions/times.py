@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sunfleet.session import BUSINESS_UTC_OFFSET_HOURS
+
 TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -73,6 +75,6 @@ def text_or_invalid(ts: Column) -> Column:
     return F.coalesce(F.date_format(ts, TEXT_FORMAT), F.lit("Invalid date"))
 
 
-def utc_to_business_text(ts: Column, hours: int = 8) -> Column:
-    """A stored UTC time shown as business-zone text (UTC+8, no daylight saving)."""
+def utc_to_business_text(ts: Column, hours: int = BUSINESS_UTC_OFFSET_HOURS) -> Column:
+    """A stored UTC time shown as business-zone text (a fixed offset, no daylight saving)."""
     return F.date_format(ts + F.make_dt_interval(F.lit(0), F.lit(hours)), TEXT_FORMAT)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sunfleet.functions.text import contains
 from sunfleet.operators.relational import first_non_empty, page_per_group, paginate
+from sunfleet.session import BUSINESS_UTC_OFFSET_HOURS
 
 CARD_COLS = ["site_id", "investment_company_id", "name", "report_total_device", "location_id",
              "bulk_sale_default_rate", "zip_code", "city_name", "area_name", "longitude",
@@ -280,7 +281,8 @@ def role_permissions(group_permissions: DataFrame, permissions: DataFrame) -> Da
         "group_id", "permission_id", "name", "page_access", "note")
 
 
-def resolve_accounts(logins: DataFrame, accounts: DataFrame, local_offset_hours: int = 8,
+def resolve_accounts(logins: DataFrame, accounts: DataFrame,
+                     local_offset_hours: int = BUSINESS_UTC_OFFSET_HOURS,
                      valid_hours: int = 168) -> DataFrame:
     """Match each login to the lowest-id account with exactly its email.
 

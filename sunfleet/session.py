@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 # The zone in which plants report their warnings and users read their alerts.
 BUSINESS_ZONE = "Asia/Taipei"
+# That zone keeps UTC+8 all year (no daylight saving), so UTC times convert to
+# business wall-clock time by a fixed offset.
+BUSINESS_UTC_OFFSET_HOURS = 8
 
 
 def build_session(app_name: str = "sunfleet", master: str | None = None,
