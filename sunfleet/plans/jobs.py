@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.functions.times import on_day
 from sunfleet.operators import access, alerts, catalog, ingest, mutations, relational
 from sunfleet.sources.sql import run_statement
 from sunfleet.sources.tables import Tables, read_table
