@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.llm import language, order, packing, toxicity
+from sunfleet.llm import language, mixture, neighbours, order, packing, sharding, topk, toxicity
 from sunfleet.llm.common import is_held_out, read_documents
 from sunfleet.session import new_workspace
 
@@ -40,3 +40,30 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document packed into windows of 2,048 token ids."""
     return packing.pack_documents(read_documents(spark, data_dir, "doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    return neighbours.search(vectors, vectors.filter(F.col("vec_id") % 20 == 0), k=20)
+
+
+def best_scored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 highest integer inner products for every fiftieth vector, exactly."""
+    vectors = topk.quantised(spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet"))
+    return topk.search(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of each document, no shard with more than 128 MiB of text."""
+    docs = read_documents(spark, data_dir, "doc_id", "text")
+    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return sharding.assign_shards(sizes)
+
+
+def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    docs = read_documents(spark, data_dir, "doc_id", "source", "text")
+    sizes = docs.select("doc_id", "source", mixture.word_count(F.col("text")).alias("size"))
+    chosen = mixture.mix(sizes, F.array("source"), F.col("size"))
+    return chosen.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunfleet.llm.common import stored, text_slices
-from sunfleet.llm.tokens import TextEncoder, read_tokenizer
+from sunfleet.llm.tokens import read_tokenizer, text_encoder
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
@@ -42,7 +42,7 @@ def token_sequences(docs: DataFrame, tokenizer: str | None = None, length: int =
     model = read_tokenizer(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = TextEncoder(model), TaskContext.get().partitionId(), 0
+        encoder, part, at = text_encoder(model), TaskContext.get().partitionId(), 0
         held, names, starts, count = [], [], [], 0
         rows: list[tuple] = []
 
@@ -60,7 +60,7 @@ def token_sequences(docs: DataFrame, tokenizer: str | None = None, length: int =
                                    schema=SEQUENCES)
 
         for batch in text_slices(batches):
-            flat, counts = encoder.encode(batch.column("text").to_pylist())
+            flat, counts = encoder.encode(batch.column("text"))
             ends = np.cumsum(counts).tolist()
             for doc, end, n in zip(batch.column("doc_id").to_pylist(), ends, counts.tolist(), strict=True):
                 ids, start = np.append(flat[end - n:end], np.uint32(END_OF_DOCUMENT)), 0

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunfleet.llm.common import stored, text_slices
-from sunfleet.llm.tokens import TextEncoder, read_tokenizer
+from sunfleet.llm.tokens import read_tokenizer, text_encoder
 
 WINDOW = 2048
 OPEN_WINDOWS = 16
@@ -100,10 +100,10 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
     model = read_tokenizer(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(model)
+        encoder = text_encoder(model)
         packer = Packer(window, open_windows, TaskContext.get().partitionId() << 32)
         for batch in text_slices(batches):
-            flat, counts = encoder.encode(batch.column("text").to_pylist())
+            flat, counts = encoder.encode(batch.column("text"))
             ends = np.cumsum(counts)
             for doc, end, count in zip(batch.column("doc_id").to_pylist(), ends.tolist(), counts.tolist(), strict=True):
                 ids = np.append(flat[end - count:end], np.uint32(END_OF_DOCUMENT)).astype("<u4")

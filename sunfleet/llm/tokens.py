@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import os
+from functools import cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from sunfleet.llm.common import ragged
 
+# Marks that end a clause, cut off a word before it is looked up.
+CLOSING = ".,;:!?"
+
 
 def tokenizer_path(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """The tokenizer file: ``path``, or ``name`` in the folder named by TOKENIZER_DIR."""
@@ -21,6 +28,12 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+@cache
+def text_encoder(model: str) -> TextEncoder:
+    """One encoder for each Python worker, so that later tasks know the words of earlier ones."""
+    return TextEncoder(model)
+
+
 class TextEncoder:
     """Encodes texts, remembering the ids of pieces between blanks.
 
@@ -29,11 +42,12 @@ class TextEncoder:
     whole texts.  What is remembered is bounded by ``limit`` pieces.
     """
 
-    def __init__(self, model: str, limit: int = 400_000):
+    def __init__(self, model: str, limit: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(model)
         self.limit = limit
-        one, two = self._plain(["a", "b"]), self._plain(["a b", " a"])
-        self.by_piece = two == [one[0] + one[1], one[0]]
+        a, b, both, upper, stop, word = self._plain(["a", "b", " a b", "A", ".", "a."])
+        self.by_piece = both == a + b and word == a + stop
+        self.lowers = upper == a
         self._forget()
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
@@ -46,33 +60,49 @@ class TextEncoder:
         self.lengths = np.zeros(0, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
-        ids = self._plain(pieces)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
+        """Encode new pieces.  Letters before a closing mark are a word of their own."""
+        split = [(p, p.rstrip(CLOSING)) for p in pieces]
+        parts = {p: (body, p[len(body):]) for p, body in split if len(body) < len(p) and body.isalpha()}
+        plain = {x for pair in parts.values() for x in pair}.difference(self.codes)
+        plain.update(p for p in pieces if p not in parts)
+        order = list(plain)
+        ids = dict(zip(order, self._plain(order), strict=True))
+
+        def known(piece: str) -> list[int]:
+            if piece in ids:
+                return ids[piece]
+            code = self.codes[piece]
+            return self.flat[self.starts[code]:self.starts[code] + self.lengths[code]].tolist()
+
+        ids |= {p: known(body) + known(end) for p, (body, end) in parts.items()}
+        lengths = np.fromiter(map(len, ids.values()), np.int64, len(ids))
+        flat = np.fromiter(chain.from_iterable(ids.values()), np.uint32, int(lengths.sum()))
+        self.codes.update(zip(ids, range(len(self.codes), len(self.codes) + len(ids)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.flat = np.concatenate([self.flat, flat])
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after the other, and the number of ids of each text."""
+        texts = pc.fill_null(texts, "")
         if not self.by_piece:
-            ids = self._plain([t or "" for t in texts])
+            ids = self._plain(texts.to_pylist())
             counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            return np.fromiter((i for x in ids for i in x), np.uint32, int(counts.sum())), counts
+            return np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts
         if len(self.codes) > self.limit:
             self._forget()
-        codes, known, fresh = [], self.codes, []
-        sizes = np.zeros(len(texts), np.int64)
-        for k, text in enumerate(texts):
-            pieces = text.replace("\n", " ").split(" ") if text else []
-            sizes[k] = len(pieces)
-            for piece in set(pieces).difference(known):
-                known[piece] = len(known)
-                fresh.append(piece)
-            codes.append(np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces)))
-        if fresh:
+        texts = pc.replace_substring(texts, "\n", " ")
+        # A capital I with a dot has two small characters; Arrow would keep only the first.
+        if self.lowers and not pc.any(pc.match_substring(texts, "\u0130")).as_py():
+            texts = pc.utf8_lower(texts)
+        pieces = pc.split_pattern(texts, " ")
+        sizes = pc.list_value_length(pieces).to_numpy(zero_copy_only=False)
+        distinct = pieces.flatten().dictionary_encode()
+        words = distinct.dictionary.to_pylist()
+        if fresh := [w for w in words if w not in self.codes]:
             self._learn(fresh)
-        code = np.concatenate(codes) if codes else np.zeros(0, np.int64)
+        code = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
+        code = code[distinct.indices.to_numpy(zero_copy_only=False)]
         lengths = self.lengths[code]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         marks = np.concatenate([[0], np.cumsum(sizes)])

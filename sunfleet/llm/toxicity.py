@@ -26,7 +26,7 @@ LEXICON_ROWS = 20_000
 TRAINING_ROWS = 20_000
 THRESHOLD = 0.3
 # A lexicon word stands in this many sampled texts at least, and its log odds are this many errors from zero.
-MIN_TEXTS, MIN_Z, MIN_LOG_ODDS = 5, 4.0, 1.0
+MIN_TEXTS, MIN_Z, MIN_LOG_ODDS = 5, 3.0, 1.0
 NEAR_WORDS = 5
 # Words that address the reader, in the languages of the corpus.
 SECOND_PERSON = ("you your yours yourself u ur du dich dir dein deine euch euer tu te toi ton ta tes vous votre "
@@ -180,18 +180,18 @@ def train(docs: DataFrame, labels: DataFrame, lexicon_rows: int = LEXICON_ROWS,
           training_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    One half of the labelled documents gives the lexicon, the other the trees
-    and the calibration, each from a sample of about the given size.  A
+    Three quarters of the labelled documents give the lexicon, the others the
+    trees and the calibration, each from a sample of about the given size.  A
     document labelled twice counts as toxic if one label says so.  With one
     class only, every score is its share.
     """
     known = labels.select("doc_id", F.col("toxic").cast("long").alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    half = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(2))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(4))
     # Both samples have a bounded number of ids, so they travel to the documents.
-    first = docs.join(F.broadcast(_sampled(known.filter(half == 0), lexicon_rows, 1)), "doc_id")
+    first = docs.join(F.broadcast(_sampled(known.filter(part > 0), lexicon_rows, 1)), "doc_id")
     lexicon = _lexicon(first)
-    second = docs.join(F.broadcast(_sampled(known.filter(half == 1), training_rows, 2)), "doc_id")
+    second = docs.join(F.broadcast(_sampled(known.filter(part == 0), training_rows, 2)), "doc_id")
     rows = stored(with_features(second.select("doc_id", "text", "toxic"), lexicon), "toxicity-features")
     count, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     prior = toxic / count if count else 0.0
