@@ -60,3 +60,42 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     before = np.cumsum(lengths) - lengths
     return np.repeat(np.asarray(starts, dtype=np.int64) - before, lengths) + np.arange(total)
+
+
+def key_runs(batches: Iterator[pa.RecordBatch], key: str, limit: int) -> Iterator[tuple[pa.Table, bool]]:
+    """Regroup batches sorted by ``key`` so that each key's rows come together.
+
+    A key that piles up more than ``limit`` rows comes in parts, each marked
+    True, so that memory stays bounded; all others are marked False.
+    """
+    held, parted = None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        keys = held.column(key).to_numpy()
+        if parted is not None:
+            end = int(np.searchsorted(keys, parted, side="right"))
+            if end:
+                yield held.slice(0, end), True
+            held, keys = held.slice(end), keys[end:]
+            if not len(keys):
+                held = None
+                continue
+            parted = None
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last:
+            yield held.slice(0, last), False
+            held = held.slice(last)
+        if held.num_rows > limit:
+            parted = keys[-1]
+            yield held, True
+            held = None
+    if held is not None and held.num_rows:
+        yield held, False
+
+
+def run_bounds(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts, and the end."""
+    return np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys)) if len(keys) else np.zeros(1, np.int64)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.llm import language, mixture, neighbours, order, packing, sharding, topk, toxicity
+from sunfleet.llm import jaccard, language, mixture, neighbours, order, packing, sharding, topk, toxicity
 from sunfleet.llm.common import is_held_out, read_documents
 from sunfleet.session import new_workspace
 
@@ -67,3 +67,8 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = docs.select("doc_id", "source", mixture.word_count(F.col("text")).alias("size"))
     chosen = mixture.mix(sizes, F.array("source"), F.col("size"))
     return chosen.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of each document and its number of links."""
+    return jaccard.near_duplicates(read_documents(spark, data_dir, "doc_id", "text"))
