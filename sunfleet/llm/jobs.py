@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.llm import jaccard, language, mixture, neighbours, order, packing, sharding, topk, toxicity
+from sunfleet.llm import jaccard, language, mixture, neighbours, order, packing, passages, sharding, topk, toxicity
 from sunfleet.llm.common import is_held_out, read_documents
 from sunfleet.session import new_workspace
 
@@ -72,3 +72,9 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates of each document and its number of links."""
     return jaccard.near_duplicates(read_documents(spark, data_dir, "doc_id", "text"))
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur elsewhere."""
+    left = passages.remove_repeats(read_documents(spark, data_dir, "doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
