@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sunfleet.session import new_workspace
 
 # Text handled at once inside a task: bounds the memory of a Python worker.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

@@ -13,8 +13,9 @@ from tokenizers import Tokenizer
 
 from sunfleet.llm.common import ragged
 
-# Marks that end a clause, cut off a word before it is looked up.
-CLOSING = ".,;:!?"
+# A word with marks at its end: both are tokens of their own, so they are looked up apart.
+# An apostrophe is no such mark, since it can begin an ending such as 's.
+CLOSING = r"(\pL)([!-&(-/:-@\[-`{-~]+)( |$)"
 
 
 def tokenizer_path(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -42,12 +43,13 @@ class TextEncoder:
     whole texts.  What is remembered is bounded by ``limit`` pieces.
     """
 
-    def __init__(self, model: str, limit: int = 1_000_000):
+    def __init__(self, model: str, limit: int = 1_500_000):
         self.tokenizer = Tokenizer.from_str(model)
         self.limit = limit
         a, b, both, upper, stop, word = self._plain(["a", "b", " a b", "A", ".", "a."])
         self.by_piece = both == a + b and word == a + stop
         self.lowers = upper == a
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
@@ -60,24 +62,10 @@ class TextEncoder:
         self.lengths = np.zeros(0, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces.  Letters before a closing mark are a word of their own."""
-        split = [(p, p.rstrip(CLOSING)) for p in pieces]
-        parts = {p: (body, p[len(body):]) for p, body in split if len(body) < len(p) and body.isalpha()}
-        plain = {x for pair in parts.values() for x in pair}.difference(self.codes)
-        plain.update(p for p in pieces if p not in parts)
-        order = list(plain)
-        ids = dict(zip(order, self._plain(order), strict=True))
-
-        def known(piece: str) -> list[int]:
-            if piece in ids:
-                return ids[piece]
-            code = self.codes[piece]
-            return self.flat[self.starts[code]:self.starts[code] + self.lengths[code]].tolist()
-
-        ids |= {p: known(body) + known(end) for p, (body, end) in parts.items()}
-        lengths = np.fromiter(map(len, ids.values()), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids.values()), np.uint32, int(lengths.sum()))
-        self.codes.update(zip(ids, range(len(self.codes), len(self.codes) + len(ids)), strict=True))
+        ids = self._plain(pieces)
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
+        self.codes.update(zip(pieces, range(len(self.codes), len(self.codes) + len(ids)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.flat = np.concatenate([self.flat, flat])
@@ -85,7 +73,8 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after the other, and the number of ids of each text."""
         texts = pc.fill_null(texts, "")
-        if not self.by_piece:
+        # Texts that spell out a special token are encoded whole, with the others of their batch.
+        if not self.by_piece or any(pc.any(pc.match_substring(texts, t, ignore_case=True)).as_py() for t in self.special):
             ids = self._plain(texts.to_pylist())
             counts = np.fromiter(map(len, ids), np.int64, len(ids))
             return np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts
@@ -95,6 +84,7 @@ class TextEncoder:
         # A capital I with a dot has two small characters; Arrow would keep only the first.
         if self.lowers and not pc.any(pc.match_substring(texts, "\u0130")).as_py():
             texts = pc.utf8_lower(texts)
+        texts = pc.replace_substring_regex(texts, CLOSING, r"\1 \2\3")
         pieces = pc.split_pattern(texts, " ")
         sizes = pc.list_value_length(pieces).to_numpy(zero_copy_only=False)
         distinct = pieces.flatten().dictionary_encode()
