@@ -131,30 +131,30 @@ def _set_names(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return (total ^ np.diff(starts).astype(np.uint64)).view(np.int64)
 
 
-def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Share of equal sketch bytes for each pair of rows."""
-    return np.stack([(b == row).mean(1) for row in a]) if len(a) else np.zeros((0, len(b)))
-
-
 def _links_within(ids: np.ndarray, sketch: np.ndarray, least: float) -> tuple[list, np.ndarray]:
-    """Pairs alike at least ``least``, and the sets that nothing else stands for.
+    """Links that join all sets alike at least ``least``, and the sets that nothing else stands for.
 
-    A set very like an earlier one is found through that one, so a bucket of
-    near copies costs one comparison each.
+    Only links between groups not yet joined are given, fewer than there are
+    sets.  A set very like an earlier one is found through that one, so a
+    bucket of near copies costs one comparison each.
     """
-    pairs, alive, leaders = [], np.arange(len(ids)), []
+    pairs, alive, leaders, group = [], np.arange(len(ids)), [], np.arange(len(ids))
     while len(alive):
         first, alive = alive[0], alive[1:]
         leaders.append(first)
         same = (sketch[alive] == sketch[first]).mean(1)
         near = alive[same >= least]
-        pairs.append(np.column_stack([np.full(len(near), ids[first]), ids[near]]))
+        others, at = np.unique(group[near], return_index=True)
+        at, others = at[others != group[first]], others[others != group[first]]
+        if len(at):
+            pairs.append(np.column_stack([np.full(len(at), ids[first]), ids[near[at]]]))
+            group[np.isin(group, others)] = group[first]
         alive = alive[same < ABSORB]
     return pairs, np.array(leaders, np.int64)
 
 
 def candidate_pairs(sets: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """Pairs (a, b) of ``sets`` (set_id, tokens) that may reach ``similarity``."""
+    """Pairs (a, b) that join all ``sets`` (set_id, tokens) that may reach ``similarity``."""
     runs = [(r, p) for r in range(runs_needed(recall, similarity)) for p in _positions(r, similarity)]
     least = similarity - MARGIN
 
