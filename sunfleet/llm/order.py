@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sunfleet.llm.common import stored, text_slices
 from sunfleet.llm.tokens import read_tokenizer, text_encoder
@@ -36,10 +37,12 @@ def token_sequences(docs: DataFrame, tokenizer: str | None = None, length: int =
     A document (doc_id, text) is its text's ids and one end id; a null text is
     empty.  ``doc_ids`` and ``starts`` name the documents in a sequence, in
     order, and the ids of each that earlier sequences hold.  ``ids`` is always ``length``
-    little-endian unsigned 32-bit numbers, zero after ``n_tokens``.
+    little-endian unsigned numbers, zero after ``n_tokens``, of 16 bits where the
+    tokenizer's ids fit and 32 bits otherwise.
     ``part`` and ``at`` number the sequences of a partition.
     """
     model = read_tokenizer(tokenizer)
+    number = "<u2" if Tokenizer.from_str(model).get_vocab_size() <= 1 << 16 else "<u4"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, at = text_encoder(model), TaskContext.get().partitionId(), 0
@@ -48,7 +51,7 @@ def token_sequences(docs: DataFrame, tokenizer: str | None = None, length: int =
 
         def close() -> None:
             nonlocal held, names, starts, count, at
-            ids = np.zeros(length, "<u4")
+            ids = np.zeros(length, number)
             ids[:count] = np.concatenate(held)
             rows.append((part, at, count, names, starts, ids.tobytes()))
             held, names, starts, count, at = [], [], [], 0, at + 1
@@ -124,10 +127,14 @@ def training_order(sequences: DataFrame, key: int = 0, shard_sequences: int = SH
             .select("slot", "shard", "position", "n_tokens", "doc_ids", "starts", "ids"))
 
 
-def write_shards(ordered: DataFrame, path: str) -> None:
-    """Write ``training_order`` rows to the new folder ``path``, one sorted file for each shard."""
-    shards = ordered.select("shard").agg(F.coalesce(F.max("shard"), F.lit(0)) + 1).first()[0]
-    (ordered.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
+def write_shards(ordered: DataFrame, path: str, shard_sequences: int = SHARD_SEQUENCES) -> None:
+    """Write ``training_order`` rows to the new folder ``path``, one sorted file for each shard.
+
+    A shard is a range of slots and a partition of its own, so no sampling of
+    the rows is needed to find the ranges.
+    """
+    shards = max(1, -(-ordered.count() // shard_sequences))
+    (ordered.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(path))
 
 
@@ -141,5 +148,5 @@ def materialise(docs: DataFrame, path: str, key: int = 0, tokenizer: str | None
                 length: int = SEQUENCE, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
     """Tokenise ``docs``, write them in training order under ``path`` and read the shards back."""
     sequences = stored(token_sequences(docs, tokenizer, length), "sequences")
-    write_shards(training_order(sequences, key, shard_sequences), path)
+    write_shards(training_order(sequences, key, shard_sequences), path, shard_sequences)
     return read_from(docs.sparkSession, path)

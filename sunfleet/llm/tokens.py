@@ -43,7 +43,7 @@ class TextEncoder:
     whole texts.  What is remembered is bounded by ``limit`` pieces.
     """
 
-    def __init__(self, model: str, limit: int = 1_500_000):
+    def __init__(self, model: str, limit: int = 800_000):
         self.tokenizer = Tokenizer.from_str(model)
         self.limit = limit
         a, b, both, upper, stop, word = self._plain(["a", "b", " a b", "A", ".", "a."])
