@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,19 @@ def message_digest(*parts: Column) -> Column:
         pieces.append(F.coalesce(text, F.lit("")))
         pieces.append(F.lit("|"))
     return F.sha2(F.concat(*pieces), 256)
+
+
+def with_json(df: DataFrame, column: str, into: str) -> DataFrame:
+    """Add the JSON text of ``column`` as VARIANT, null if it is broken.
+
+    Of a key repeated in one object the last value counts.  Spark reads that
+    choice from the session while it resolves the new column, and the session
+    gets its own value back.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return df.withColumn(into, F.try_parse_json(column))
+    finally:
+        conf.set(name, before)

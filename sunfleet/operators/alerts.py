@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunfleet.functions.text import or_null_text, usable_token
+from sunfleet.functions.text import or_null_text, usable_token, with_json
 from sunfleet.functions.times import (as_datetime, day_partition_on, day_partitions_from, ntz, on_day,
                                       since_midnight, text_or_invalid)
 from sunfleet.operators.relational import assign_ids_after
@@ -154,8 +154,7 @@ def device_tokens(users: DataFrame) -> DataFrame:
     not an object, lacks the key or holds a non-text value gives a null
     token.  Tokens are returned unchanged.
     """
-    parsed = users.select(F.col("id").alias("user_id"),
-                          F.try_parse_json("app_token").alias("_doc"))
+    parsed = with_json(users, "app_token", "_doc").select(F.col("id").alias("user_id"), "_doc")
     arrays = parsed.filter(F.schema_of_variant("_doc").startswith("ARRAY"))
     entries = arrays.select("user_id", F.posexplode(F.col("_doc").cast("array<variant>"))
                             .alias("pos", "_entry"))

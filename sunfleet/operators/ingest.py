@@ -15,8 +15,8 @@ Rules, the first failing one winning:
 * ``id`` neither an integer nor null, a text field neither text nor null,
   or a time neither null nor text ``yyyy-MM-dd HH:mm:ss``: ``bad_value``.
 
-A body in which one object repeats a key is ambiguous and is rejected
-whole as ``bad_body``.  Each element is judged alone.  Valid elements become patches ordered by
+When an object repeats a key, its last value counts.  An integer id beyond
+64 bits names no row.  Each element is judged alone.  Valid elements become patches ordered by
 ``(received_at, request_id, pos)``.
 """
 
@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunfleet.functions.text import with_json
 from sunfleet.operators.relational import spread
 
 # Keys of a warning post and the columns they set.
@@ -39,7 +40,9 @@ POST_KEYS = {
 TEXT_KEYS = ("plantNo", "SiteName", "msg")
 TIME_KEYS = ("created_at", "dreams_at")
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Stands for an id that no row can have.
+NO_ROW = -(1 << 63)
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 QUARANTINE_COLS = ["request_id", "pos", "reason", "element"]
 PATCH_VALUE_COLS = ["id", "plant_no", "site_name", "msg", "created_at", "source_updated_at"]
@@ -63,7 +66,8 @@ def _time_text(v: Column) -> Column:
 
 def _value_ok(m: Column) -> Column:
     ok = F.lit(True)
-    ok = ok & (~_has(m, "id") | _kind(_value(m, "id")).isin("VOID", *INTEGER_TYPES))
+    ok = ok & (~_has(m, "id") | _kind(_value(m, "id")).isin("VOID", *INTEGER_TYPES)
+               | _kind(_value(m, "id")).rlike(r"^DECIMAL\([0-9]+,0\)$"))
     for key in TEXT_KEYS:
         ok = ok & (~_has(m, key) | _kind(_value(m, key)).isin("VOID", "STRING"))
     for key in TIME_KEYS:
@@ -81,8 +85,8 @@ def parse_posts(requests: DataFrame) -> DataFrame:
     element, or the body for a bad body) and ``_m`` (the element as a map of
     variants, for valid elements).
     """
-    doc = spread(requests).select("request_id", "received_at", "body",
-                          F.try_parse_json("body").alias("_doc"),
+    doc = with_json(spread(requests), "body", "_doc").select("request_id", "received_at", "body",
+                          "_doc",
                           F.from_json("body", "array<string>").alias("_texts"))
     is_array = F.coalesce(_kind(F.col("_doc")).startswith("ARRAY"), F.lit(False))
     bad_bodies = doc.filter(~is_array).select(
@@ -121,7 +125,10 @@ def patches(parsed: DataFrame) -> DataFrame:
     """
     valid = parsed.filter(F.col("reason").isNull())
     m = F.col("_m")
-    values = [F.variant_get(_value(m, "id"), "$", "bigint").alias("id")]
+    # An id too large for the column is kept apart from null, which would insert a row.
+    given = F.when(_kind(_value(m, "id")) != "VOID",
+                   F.coalesce(F.try_variant_get(_value(m, "id"), "$", "bigint"), F.lit(NO_ROW)))
+    values = [given.alias("id")]
     for key in ("plantNo", "SiteName", "msg"):
         values.append(F.variant_get(_value(m, key), "$", "string").alias(POST_KEYS[key]))
     for key in TIME_KEYS:

@@ -10,7 +10,7 @@ the partitions they need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunfleet import schemas
@@ -21,6 +21,11 @@ from sunfleet.sources.tables import Tables
 PATCH_ORDER = ["received_at", "request_id", "pos"]
 
 
+def stored_day() -> dict[str, Column]:
+    """The partition column of stored warnings, computed from the row."""
+    return {"day": F.to_date("created_at")}
+
+
 def write_warnings(warn: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store warnings partitioned by the local calendar day of ``created_at``.
 
@@ -38,7 +43,7 @@ def read_warnings(spark: SparkSession, path: str) -> DataFrame:
 def apply_posts(requests: DataFrame, warn: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The quarantine and the warnings table after applying the valid elements."""
     parsed = ingest.parse_posts(requests)
-    return ingest.quarantine(parsed), mutations.upsert(warn, ingest.patches(parsed), PATCH_ORDER)
+    return ingest.quarantine(parsed), mutations.upsert(warn, ingest.patches(parsed), PATCH_ORDER, derived=stored_day())
 
 
 def ingest_warnings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -52,6 +57,6 @@ def ingest_warnings(spark: SparkSession, data_dir: str, store: str | None = None
     parsed = ingest.parse_posts(t.warn_requests).checkpoint(eager=True)
     rejected = ingest.quarantine(parsed)
     rejected.write.mode("errorifexists").parquet(f"{store}/quarantine")
-    new_warn = mutations.upsert(t.warn, ingest.patches(parsed), PATCH_ORDER)
+    new_warn = mutations.upsert(t.warn, ingest.patches(parsed), PATCH_ORDER, derived=stored_day())
     write_warnings(new_warn, f"{store}/warn")
     return spark.read.parquet(f"{store}/quarantine")

@@ -8,8 +8,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet import schemas
-from sunfleet.sources.tables import Tables
+from sunfleet.sources.tables import Tables, stored_tables
 
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
@@ -31,8 +30,8 @@ def run_statement(spark: SparkSession, data_dir: str, sql: str, params: dict | N
     registered, so unrelated tables are not opened.
     """
     t = Tables(spark, data_dir)
-    words = set(_NAME.findall(sql))
-    for name in tables or [n for n in schemas.STORED if n in words]:
+    words = {w.lower() for w in _NAME.findall(sql)}  # SQL names have no case
+    for name in tables or [n for n in stored_tables(spark, data_dir) if n.lower() in words]:
         t.register_views(name)
     args = {k: bind_value(v) for k, v in (params or {}).items()}
     return spark.sql(sql, args=args)

@@ -9,6 +9,7 @@ silent cast or drop.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -39,7 +40,12 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType:
     if key not in _STORED_SCHEMAS:
         if len(_STORED_SCHEMAS) >= _STORED_SCHEMAS_LIMIT:
             _STORED_SCHEMAS.pop(next(iter(_STORED_SCHEMAS)))
-        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
+        try:  # of all files: a later one may hold more columns or other types
+            _STORED_SCHEMAS[key] = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except PySparkException as error:
+            if "MERGE_SCHEMA" not in str(error):
+                raise
+            raise SchemaMismatch(f"{path}: its files disagree on a column's type") from error
     return _STORED_SCHEMAS[key]
 
 
@@ -47,6 +53,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of all tables in a data folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = (f.getPath().getName() for f in files)
+    return sorted(n.removesuffix(".parquet") for n in names if n.endswith(".parquet"))
+
+
 def check_schema(stored: T.StructType, declared: T.StructType, name: str = "table") -> None:
     """Raise when a stored column is undeclared or has another type."""
     wanted = {f.name: f.dataType for f in declared.fields}

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +67,31 @@ class BatchLog:
                 out[int(m.group(1))] = done[0]
         return out
 
+    def numbered(self, checkpoint: str, handler: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+        """Number a stream's batches after those of earlier streams into this log.
+
+        Every new checkpoint counts its batches from 0.  The number of its first
+        one is kept beside the checkpoint, so a restart goes on with it.
+        """
+        fs, folder = _fs(self.spark, f"{checkpoint.rstrip('/')}/first_batch")
+        known = [int(n.rsplit("=", 1)[1]) for n in _list_dirs(self.spark, folder.toString())]
+        if not known:
+            resumed = _exists(self.spark, f"{checkpoint.rstrip('/')}/commits")
+            known = [0 if resumed else max(self.committed(), default=-1) + 1]
+            fs.mkdirs(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"number={known[0]}"))
+
+        def handle(df: DataFrame, batch_id: int) -> None:
+            handler(df, known[0] + batch_id)
+        return handle
+
     def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Store a batch's output unless that batch is already committed."""
+        """Store a batch's output unless that batch is already committed.
+
+        A replayed batch is still computed, since a stateful stream has to
+        commit its state again.
+        """
         if batch_id in self.committed():
+            df.write.format("noop").mode("overwrite").save()
             return False
         target = f"{self.path}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
         rows = df.select(*self.schema.fieldNames())

@@ -101,7 +101,7 @@ def start_first_alerts(warn_stream: DataFrame, store: str, checkpoint: str,
     spark = warn_stream.sparkSession
     log = BatchLog(spark, _path(store, "first_alerts"), FIRST_ALERT, "day")
     return _writer(warn_stream, checkpoint, trigger or {"availableNow": True},
-                   _first_alerts_batch(spark, log))
+                   log.numbered(checkpoint, _first_alerts_batch(spark, log)))
 
 
 def first_alerts(spark: SparkSession, store: str) -> DataFrame:
@@ -111,32 +111,21 @@ def first_alerts(spark: SparkSession, store: str) -> DataFrame:
 # Daily counts -------------------------------------------------------------------
 
 def start_daily_counts(warn_stream: DataFrame, store: str, checkpoint: str,
-                       trigger: dict | None = None, late_limit: str | None = None) -> StreamingQuery:
+                       trigger: dict | None = None) -> StreamingQuery:
     """Count warnings per plant and local day as they arrive.
 
     A streaming aggregation in update mode: the state store holds the
     running counts, each micro-batch emits the groups it changed, and the
-    latest emission of a group is its count.  By default every row counts
-    however late it arrives, so the state keeps every plant-day.  With
-    ``late_limit`` (for example ``"2 days"``) the day's start is the
-    watermarked event time: days older than the newest day seen minus the
-    limit are closed, their state is dropped, and rows arriving for them are
-    no longer counted.
+    latest emission of a group is its count.  Every row counts
+    however late it arrives, so the state keeps every plant-day.
     """
     spark = warn_stream.sparkSession
     log = BatchLog(spark, _path(store, "daily_counts"), DAILY_COUNT)
     valid = warn_stream.filter(F.col("plant_no").isNotNull() & F.col("created_at").isNotNull())
-    if late_limit is None:
-        counts = (valid.groupBy("plant_no", F.to_date("created_at").alias("day"))
-                  .agg(F.count(F.lit(1)).alias("warn_count")))
-    else:
-        counts = (valid.withColumn("_day_start", F.to_date("created_at").cast("timestamp"))
-                  .withWatermark("_day_start", late_limit)
-                  .groupBy("plant_no", "_day_start")
-                  .agg(F.count(F.lit(1)).alias("warn_count"))
-                  .select("plant_no", F.to_date("_day_start").alias("day"), "warn_count"))
+    counts = (valid.groupBy("plant_no", F.to_date("created_at").alias("day"))
+              .agg(F.count(F.lit(1)).alias("warn_count")))
     return _writer(counts, checkpoint, trigger or {"availableNow": True},
-                   lambda df, batch_id: log.write(df, batch_id), output_mode="update")
+                   log.numbered(checkpoint, log.write), output_mode="update")
 
 
 def daily_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -194,8 +183,9 @@ def start_ingest(requests_stream: DataFrame, base_warn: DataFrame, store: str, c
     creates the row, as a single batch over all posts would.
     """
     spark = requests_stream.sparkSession
+    log = BatchLog(spark, _path(store, "warn_versions"), schemas.with_day(schemas.WARN), "day")
     return _writer(requests_stream, checkpoint, trigger or {"availableNow": True},
-                   _ingest_batch(spark, store, base_warn))
+                   log.numbered(checkpoint, _ingest_batch(spark, store, base_warn)))
 
 
 def ingested_warnings(spark: SparkSession, store: str, base_warn: DataFrame) -> DataFrame:
@@ -236,7 +226,7 @@ def start_alerts(warn_stream: DataFrame, links: DataFrame, users: DataFrame, sto
         messages, _ = cycles.run_alert_cycle(spark, stored, links, users, store, day, when)
         sent_log.write(messages.select(*SENT.fieldNames()), batch_id)
 
-    return _writer(warn_stream, checkpoint, trigger or {"availableNow": True}, handle)
+    return _writer(warn_stream, checkpoint, trigger or {"availableNow": True}, warn_log.numbered(checkpoint, handle))
 
 
 def alerts_sent(spark: SparkSession, store: str) -> DataFrame:

@@ -44,7 +44,11 @@ def test_patches_keep_explicit_nulls_apart_from_absent_keys(spark):
     assert rows[1].set_cols == ["created_at", "plant_no", "site_name"]
 
 
-def test_repeated_key_rejects_the_body(spark):
-    # Made-up post with a key given twice.
-    out = [(r.request_id, r.reason) for r in ingest.quarantine(parse(spark, ['[{"msg": "a", "msg": "b"}]'])).collect()]
-    assert out == [(1, "bad_body")]
+def test_odd_but_valid_elements_are_kept(spark):
+    # Made-up posts: a repeated key, an id beyond 64 bits, a time that ends in a line feed.
+    body = ('[{"msg":"a","msg":"b"},{"plantNo":"3"},{"id":123456789012345678901234567890},'
+            '{"created_at":"2025-05-01 10:00:00\\n"}]')
+    parsed = parse(spark, [body])
+    assert [(r.pos, r.reason) for r in ingest.quarantine(parsed).collect()] == [(3, "bad_value")]
+    kept = {r.pos: r for r in ingest.patches(parsed).collect()}
+    assert kept[0].msg == "b" and kept[1].plant_no == "3" and kept[2].id == ingest.NO_ROW
\ No newline at end of file

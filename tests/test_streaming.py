@@ -61,14 +61,24 @@ def test_batch_log_skips_replays_and_ignores_half_written_attempts(spark):
     assert sorted((r.k, r.batch_id) for r in log.read(with_batch=True).collect()) == [(1, 0), (2, 0), (3, 1)]
 
 
-def test_daily_counts_with_a_late_limit_close_old_days(spark):
-    work = tempfile.mkdtemp(prefix="sunfleet-late-")
-    landing = f"{work}/landing"
-    d1, d5 = dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 1, 5, 9)
-    for rows in ([(1, "p", "s", "m", d1, None)], [(2, "p", "s", "m", d5, None)],
-                 [(3, "p", "s", "m", d1, None), (4, "p", "s", "m", d5, None)]):
-        land(spark, rows, landing)
-        src = spark.readStream.schema(schemas.WARN).option("maxFilesPerTrigger", 1).parquet(landing)
-        streams.start_daily_counts(src, work, f"{work}/ckpt", late_limit="1 day").awaitTermination()
-    counts = sorted((str(r.day), r.warn_count) for r in streams.daily_counts(spark, work).collect())
-    assert counts == [("2024-01-01", 1), ("2024-01-05", 2)]
+def test_a_new_checkpoint_on_an_old_store_loses_nothing(spark):
+    work = tempfile.mkdtemp(prefix="sunfleet-stream-")
+    t = dt.datetime(2024, 1, 30, 9, 0)
+    for turn, plant in enumerate(("p1", "p2")):
+        land(spark, [(turn + 1, plant, "s", "m", t, None)], f"{work}/landing-{turn}")
+        src = spark.readStream.schema(schemas.WARN).parquet(f"{work}/landing-{turn}")
+        streams.start_first_alerts(src, work, f"{work}/ckpt-{turn}").awaitTermination()
+    assert sorted(r.plant_no for r in streams.first_alerts(spark, work).collect()) == ["p1", "p2"]
+
+
+def test_daily_counts_survive_a_crash_before_the_commit_record(spark):
+    import os
+    work = tempfile.mkdtemp(prefix="sunfleet-stream-")
+    land(spark, [(1, "p1", "s", "m", dt.datetime(2024, 1, 30, 9, 0), None)], f"{work}/landing")
+    for _ in range(2):
+        src = spark.readStream.schema(schemas.WARN).parquet(f"{work}/landing")
+        streams.start_daily_counts(src, work, f"{work}/ckpt").awaitTermination()
+        for name in ("0", ".0.crc"):  # as if the process had died before Spark noted the batch
+            if os.path.exists(f"{work}/ckpt/commits/{name}"):
+                os.rename(f"{work}/ckpt/commits/{name}", f"{work}/lost-{name}")
+    assert [r.warn_count for r in streams.daily_counts(spark, work).collect()] == [1]
