@@ -48,13 +48,8 @@ def with_json(df: DataFrame, column: str, into: str) -> DataFrame:
     """Add the JSON text of ``column`` as VARIANT, null if it is broken.
 
     Of a key repeated in one object the last value counts.  Spark reads that
-    choice from the session while it resolves the new column, and the session
-    gets its own value back.
+    choice from the session, also when it plans the query later, so the
+    session keeps it.
     """
-    conf, name = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
-    before = conf.get(name)
-    conf.set(name, "true")
-    try:
-        return df.withColumn(into, F.try_parse_json(column))
-    finally:
-        conf.set(name, before)
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df.withColumn(into, F.try_parse_json(column))
