@@ -7,6 +7,7 @@ labels spans of words.  The language with the most letters is the document's.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from sunfleet.llm.letters import N_SCRIPTS, code_points, script_table
 
 BUCKETS = 1 << 16
 SAMPLE_PER_LANGUAGE = 1500
+# Rows ranked together when the sample is drawn.
+RANKED = 500
 SWITCH_PENALTY = 12.0
 # A script belongs to a language when it makes up this share of its letters.
 SCRIPT_SHARE = 0.01
@@ -49,12 +52,29 @@ def letter_grams(texts: list[str | None]) -> tuple[np.ndarray, ...]:
     return gram, script[at], padded[at] == 0, np.searchsorted(starts, at, side="right") - 1
 
 
+def smallest_hashes(labelled: DataFrame, per_language: int) -> DataFrame:
+    """Up to ``per_language`` rows of each language, chosen by the hash of their text.
+
+    A language's row count first tells which hashes can be among the smallest, so
+    that few texts are sorted.  Ranks are taken in groups small enough for Spark to
+    cut them before the shuffle, also where one text fills much of the table.
+    """
+    # One row for each language, of which the model on the driver holds far more.
+    counts = F.broadcast(labelled.groupBy("lang").agg(F.count("lang").alias("rows")))
+    share = F.shiftrightunsigned("hash", 32) / F.lit(float(1 << 32))
+    groups = math.ceil(per_language / RANKED)
+    near = (labelled.dropna().withColumn("hash", F.xxhash64("text")).join(counts, "lang")
+            .filter(share * F.col("rows") <= 2 * per_language)
+            .withColumn("group", F.pmod("hash", F.lit(groups))))
+    order = Window.partitionBy("lang", "group").orderBy(F.shiftrightunsigned("hash", 32))
+    ranked = near.withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= per_language // groups).select("text", "lang")
+
+
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``labelled`` (text, lang): at most ``per_language`` texts of each language,
-    those with the smallest hash.  Rows without text or language are ignored."""
-    newest = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = (labelled.select("text", "lang").dropna()
-              .withColumn("n", F.row_number().over(newest)).filter(F.col("n") <= per_language))
+    about those with the smallest hash.  Rows without text or language are ignored."""
+    sample = smallest_hashes(labelled.select("text", "lang"), per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
