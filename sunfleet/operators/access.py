@@ -299,5 +299,31 @@ def resolve_accounts(logins: DataFrame, accounts: DataFrame,
         (F.col("login_at") + _hours(valid_hours)).alias("expires_at"))
 
 
+def logins_by_account(logins: DataFrame, accounts: DataFrame,
+                      local_offset_hours: int = BUSINESS_UTC_OFFSET_HOURS,
+                      valid_hours: int = 168) -> DataFrame:
+    """Every account with its logins, oldest first, and the latest expiry.
+
+    Logins belong to the lowest-id account with exactly their email, so other
+    accounts sharing it have none.  Logins without a time come last.
+    """
+    owned = resolve_accounts(logins, accounts, local_offset_hours, valid_hours).filter(
+        F.col("account_id").isNotNull())
+    entry = F.struct(F.col("login_at").isNull().alias("undated"), "login_at", "login_id",
+                     "local_login_at", "expires_at")
+    per_account = owned.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sort_array(F.collect_list(entry)).alias("_logins"),
+        F.max("expires_at").alias("latest_expiry"))
+    shown = F.transform("_logins", lambda x: F.struct(
+        x["login_id"].alias("login_id"), x["local_login_at"].alias("local_login_at"),
+        x["expires_at"].alias("expires_at")))
+    listed = per_account.select("account_id", "_n", shown.alias("logins"), "latest_expiry")
+    none = F.array().cast(listed.schema["logins"].dataType)
+    return (accounts.select(F.col("id").alias("account_id"), "email", "username")
+            .join(listed, "account_id", "left")
+            .select("account_id", "email", "username", F.coalesce("_n", F.lit(0)).cast("bigint").alias("login_count"),
+                    F.coalesce("logins", none).alias("logins"), "latest_expiry"))
+
+
 def _hours(n: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(n))

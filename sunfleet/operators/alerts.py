@@ -331,3 +331,29 @@ def alert_backfill(warn: DataFrame, first_poll: str = "08:00:00", last_poll: str
     kept = kept.withColumn("first_slot", F.col("day").cast("timestamp_ntz")
                            + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("_w._slot")))
     return kept.select("plant_no", "day", "first_slot", "_w.warn_id", "_w.created_at", "_w.msg")
+
+
+def alert_coverage(warn: DataFrame, ledger: DataFrame, links: DataFrame, users: DataFrame,
+                   last_poll: str = "17:55:00") -> DataFrame:
+    """For each plant and day with warnings, whether the ledger shows an alert, or why not.
+
+    ``alerted`` when the ledger holds a row for the plant and day; else
+    ``unreachable`` when no linked user has a usable chat token, ``too_late``
+    when every warning came after the last poll, and otherwise ``missed``.
+    Links and users count as they are now, for every day.
+    """
+    dated = F.to_date("created_at").alias("day")
+    days = (warn.filter(F.col("plant_no").isNotNull() & F.col("created_at").isNotNull())
+            .groupBy("plant_no", dated)
+            .agg(F.count(F.lit(1)).alias("warn_count"), F.min("created_at").alias("_first")))
+    sent = ledger.groupBy("plant_no", dated).agg(F.count(F.lit(1)).alias("ledger_rows"))
+    usable = users.filter(usable_token(F.col("line_token"))).select(F.col("id").alias("user_id"))
+    reached = (links.select("plant_no", "user_id").distinct().join(usable, "user_id", "left_semi")
+               .groupBy("plant_no").agg(F.count(F.lit(1)).alias("reachable")))
+    poll_end = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), F.lit(_clock_seconds(last_poll)))
+    status = (F.when(F.col("ledger_rows") > 0, "alerted").when(F.col("reachable") == 0, "unreachable")
+               .when(F.col("_first") > poll_end, "too_late").otherwise("missed"))
+    return (days.join(sent, ["plant_no", "day"], "left").join(reached, "plant_no", "left")
+            .fillna(0, ["ledger_rows", "reachable"])
+            .select("plant_no", "day", "warn_count", "reachable", "ledger_rows", status.alias("status")))

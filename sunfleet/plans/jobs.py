@@ -96,6 +96,18 @@ def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_backfill(Tables(spark, data_dir).warn)
 
 
+def alert_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant and day with warnings, whether anybody was alerted and, if not, why."""
+    t = Tables(spark, data_dir)
+    return alerts.alert_coverage(t.warn, t.notification, t.link_site, t.app_user)
+
+
+def resolve_accounts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web account with its logins and the latest expiry."""
+    t = Tables(spark, data_dir)
+    return access.logins_by_account(t.logins, t.web_user)
+
+
 # Site access ---------------------------------------------------------------
 
 # Default search arguments of the packaged site searches.

@@ -98,6 +98,18 @@ FILES = T.StructType([
     T.StructField("type", T.StringType()),
 ])
 
+WEB_USER = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("username", T.StringType()),
+])
+
+LOGINS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("login_at", T.TimestampNTZType()),
+])
+
 # Tables without a stored source here; callers build them, for example from
 # an equipment inventory.
 NODES = T.StructType([
@@ -159,6 +171,8 @@ STORED = {
     "user_site_access": USER_SITE_ACCESS,
     "company_users": COMPANY_USERS,
     "files": FILES,
+    "web_user": WEB_USER,
+    "logins": LOGINS,
 }
 
 # Partition columns a stored table may carry: the local calendar day of

@@ -25,6 +25,8 @@ def normalize(value):
         return value.normalize()
     if isinstance(value, float):
         return round(value, 9)
+    if isinstance(value, dict):
+        value = list(value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     return value
