@@ -1,9 +1,10 @@
 """Accepting a batch of uploaded reports into the catalog.
 
 Uploads are judged one by one.  Accepted files are stored in the run's
-store as a table of blobs keyed by file name, where a later upload of a name
-supersedes the earlier one when read; their catalog rows are appended with
-ids after the catalog's highest.  Rejected uploads are reported with their
+store as a table of blobs, where the latest upload of a name supersedes the
+earlier ones when read; their catalog rows are appended with ids after the
+highest of the catalog and of the store's earlier additions, so any number of
+batches can follow each other.  Rejected uploads are reported with their
 status.  Stored files are never deleted by this job.
 """
 
@@ -14,9 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunfleet import schemas
 from sunfleet.operators import catalog
+from sunfleet.sources.outbox import path_exists
 from sunfleet.sources.tables import read_table
-from sunfleet.sources.uploads import scan_uploads
+from sunfleet.sources.uploads import read_contents, scan_uploads
 
 
 def blobs_path(store: str) -> str:
@@ -27,40 +30,55 @@ def catalog_additions_path(store: str) -> str:
     return f"{store.rstrip('/')}/files"
 
 
+def current_catalog(spark: SparkSession, files: DataFrame, store: str) -> DataFrame:
+    """The catalog with the rows that earlier batches added to the store."""
+    path = catalog_additions_path(store)
+    if not path_exists(spark, path):
+        return files.select(*catalog.FILE_COLS)
+    return files.select(*catalog.FILE_COLS).unionByName(spark.read.schema(schemas.FILES).parquet(path))
+
+
 def upload_reports(spark: SparkSession, uploads: DataFrame, files: DataFrame, store: str,
-                   uploaded_at: dt.datetime, folder: str = "uploads") -> tuple[DataFrame, DataFrame]:
+                   uploaded_at: dt.datetime, folder: str = "uploads",
+                   contents: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate, store and catalog a batch of uploads.
 
-    Returns the new catalog rows and the judged uploads that were not
-    accepted.
+    ``contents`` gives the ``content`` of each ``path`` of the uploads, and is
+    read for accepted ones only.  Returns the new catalog rows and every upload
+    with its status and, when accepted, its ``catalog_id``.
     """
     judged = catalog.validate_uploads(uploads).checkpoint(eager=True)
-    new_rows = catalog.catalog_rows_for_uploads(judged, files, uploaded_at, folder).checkpoint(eager=True)
-    accepted = judged.filter(F.col("status") == "accepted")
-    content = [F.col("content")] if "content" in uploads.columns else []
-    (accepted.select("filename", "seq", "size_bytes", *content,
-                     F.concat(F.lit(folder.rstrip("/") + "/"), F.col("filename")).alias("file_path"))
-             .write.mode("append").parquet(blobs_path(store)))
+    new_rows = catalog.catalog_rows_for_uploads(
+        judged, current_catalog(spark, files, store), uploaded_at, folder).checkpoint(eager=True)
+    # One upload of each name is accepted in a batch, so names identify the new rows.
+    ids = new_rows.select(F.col("filename").alias("_name"), F.col("id").alias("catalog_id"))
+    accepted = F.col("status") == "accepted"
+    report = judged.join(ids, accepted & F.col("filename").eqNullSafe(F.col("_name")), "left").drop("_name")
+    blobs = report.filter(accepted)
+    if contents is not None:
+        blobs = blobs.join(contents, "path")
+    content = [c for c in ("content",) if c in blobs.columns]
+    (blobs.select("catalog_id", "filename", "size_bytes", *content,
+                  F.concat(F.lit(folder.rstrip("/") + "/"), F.col("filename")).alias("file_path"))
+          .write.mode("append").parquet(blobs_path(store)))
     new_rows.write.mode("append").parquet(catalog_additions_path(store))
-    rejected = judged.filter(F.col("status") != "accepted")
-    return new_rows, rejected
+    return new_rows, report
 
 
 def stored_blobs(spark: SparkSession, store: str) -> DataFrame:
     """The stored files, the latest upload of each name winning."""
     blobs = spark.read.parquet(blobs_path(store))
-    return blobs.groupBy("filename").agg(F.max_by(F.struct(*[
-        F.col(c) for c in blobs.columns if c != "filename"]), F.col("seq")).alias("_b")).select(
-        "filename", "_b.*")
+    latest = blobs.groupBy("filename").agg(F.max("catalog_id").alias("catalog_id")).select("catalog_id")
+    return blobs.join(latest, "catalog_id", "left_semi")
 
 
 def upload_landing(spark: SparkSession, data_dir: str, landing_dir: str, store: str,
                    uploaded_at: dt.datetime, folder: str = "uploads") -> tuple[DataFrame, DataFrame]:
     """Accept every file in a landing folder into the catalog of ``data_dir``.
 
-    File names, declared types and sizes come from the folder itself; the
-    content is stored for accepted files.  Returns the new catalog rows and
-    the rejected or replaced uploads.
+    File names, declared types and sizes come from the folder itself; files too
+    large to accept are never opened.  Returns the same as ``upload_reports``.
     """
-    landed = scan_uploads(spark, landing_dir, with_content=True)
-    return upload_reports(spark, landed, read_table(spark, data_dir, "files"), store, uploaded_at, folder)
+    contents = read_contents(spark, landing_dir, catalog.MAX_UPLOAD_BYTES)
+    return upload_reports(spark, scan_uploads(spark, landing_dir), read_table(spark, data_dir, "files"),
+                          store, uploaded_at, folder, contents)

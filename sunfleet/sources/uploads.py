@@ -12,25 +12,45 @@ CONTENT_TYPES = {"pdf": "application/pdf", "png": "image/png", "jpg": "image/jpe
                  "jpeg": "image/jpeg", "txt": "text/plain"}
 
 
-def scan_uploads(spark: SparkSession, landing_dir: str, with_content: bool = False) -> DataFrame:
-    """A manifest of the files in a landing folder: seq, filename, mime_type, size_bytes.
+def scan_uploads(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A manifest of the files in a landing folder and its subfolders: seq, path,
+    filename, mime_type, size_bytes.
 
-    ``seq`` numbers uploads 1, 2, ... by modification time, then path.  The
-    content is read only when asked for, so judging uploads touches file
-    metadata only.
+    ``seq`` numbers uploads 1, 2, ... by modification time, then path.  Only
+    file metadata is read.
     """
-    files = spark.read.format("binaryFile").load(landing_dir)
+    files = _files(spark, landing_dir)
     name = F.element_at(F.split(F.col("path"), "/"), -1)
-    ext = F.lower(F.element_at(F.split(name, r"\."), -1))
+    ext = F.lower(F.regexp_extract(name, r"\.([^.]*)$", 1))
     types = F.create_map(*[x for k, v in CONTENT_TYPES.items() for x in (F.lit(k), F.lit(v))])
-    cols = [
-        "modificationTime", "path",
-        name.alias("filename"),
+    manifest = files.select(
+        "modificationTime", "path", name.alias("filename"),
         F.coalesce(F.element_at(types, ext), F.lit("application/octet-stream")).alias("mime_type"),
-        F.col("length").alias("size_bytes"),
-    ]
-    if with_content:
-        cols.append(F.col("content"))
-    numbered = assign_ids(files.select(*cols), ["modificationTime", "path"], 0, "seq")
-    return numbered.select("seq", *[c for c in numbered.columns
-                                    if c not in ("seq", "modificationTime", "path")])
+        F.col("length").alias("size_bytes"))
+    return assign_ids(manifest, ["modificationTime", "path"], 0, "seq").select(
+        "seq", "path", "filename", "mime_type", "size_bytes")
+
+
+def read_contents(spark: SparkSession, landing_dir: str, max_bytes: int) -> DataFrame:
+    """``path`` and ``content`` of the files of at most ``max_bytes``; larger ones are never opened."""
+    return _files(spark, landing_dir).filter(F.col("length") <= max_bytes).select("path", "content")
+
+
+def _files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    filled = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_dir)
+    empty = spark.createDataFrame(_empty_files(spark, landing_dir), "path string, millis bigint")
+    return filled.unionByName(empty.select(
+        "path", F.timestamp_millis("millis").alias("modificationTime"), F.lit(0).cast("bigint").alias("length"),
+        F.lit("").cast("binary").alias("content")))
+
+
+def _empty_files(spark: SparkSession, landing_dir: str) -> list[tuple[str, int]]:
+    """Path and modification time of the empty files, which Spark's file sources leave out."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_dir)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while listed.hasNext():
+        file = listed.next()
+        if file.getLen() == 0 and not file.getPath().getName().startswith(("_", ".")):
+            found.append((file.getPath().toString(), file.getModificationTime()))
+    return found

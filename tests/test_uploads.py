@@ -21,10 +21,22 @@ def test_landing_folder_into_catalog(spark):
             fh.write(b"x" * size)
     store = tempfile.mkdtemp(prefix="sunfleet-upload-store-") + "/store"
     when = dt.datetime(2025, 5, 1)
-    added, rejected = uploads.upload_landing(spark, data, landing, store, when)
+    added, report = uploads.upload_landing(spark, data, landing, store, when)
     assert [(r.id, r.filename, r.file_path, r.uploaded_at) for r in added.collect()] == [
         (42, "ok.pdf", "uploads/ok.pdf", when)]
-    assert sorted((r.filename, r.status) for r in rejected.collect()) == [
-        ("big.pdf", "too_large"), ("pic.png", "bad_type")]
+    assert sorted((r.filename, r.status, r.catalog_id) for r in report.collect()) == [
+        ("big.pdf", "too_large", None), ("ok.pdf", "accepted", 42), ("pic.png", "bad_type", None)]
     blobs = uploads.stored_blobs(spark, store).collect()
     assert [(b.filename, len(b.content)) for b in blobs] == [("ok.pdf", 100)]
+
+    # A second folder goes on from the stored catalog and replaces the earlier file.
+    landing = tempfile.mkdtemp(prefix="sunfleet-landing-")
+    for name, size in (("ok.pdf", 7), ("PDF", 3), ("empty.PDF", 0)):
+        with open(os.path.join(landing, name), "wb") as fh:
+            fh.write(b"y" * size)
+    added, report = uploads.upload_landing(spark, data, landing, store, when)
+    assert sorted(r.id for r in added.collect()) == [43, 44]
+    assert {r.filename: r.status for r in report.collect()} == {
+        "ok.pdf": "accepted", "PDF": "bad_type", "empty.PDF": "accepted"}
+    blobs = uploads.stored_blobs(spark, store).collect()
+    assert sorted((b.filename, bytes(b.content)) for b in blobs) == [("empty.PDF", b""), ("ok.pdf", b"y" * 7)]
