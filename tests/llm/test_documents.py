@@ -163,3 +163,11 @@ def test_toxicity_on_made_up_insults(spark, nothing):
     odd = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert all(0 <= r.toxicity <= 1 for r in toxicity.score(odd, model).collect())
     assert toxicity.score(nothing.select("doc_id", "text"), toxicity.train(nothing, labels.limit(0))).count() == 0
+
+
+def test_language_sample_is_bounded_for_each_language(spark):
+    rows = [(f"text {i}", "en") for i in range(3000)] + [("copy", "de")] * 2000 + [("rare", "fr"), (None, "fr"), ("x", None)]
+    sample = language.smallest_hashes(spark.createDataFrame(rows, "text string, lang string"), 600)
+    found = Counter(r.lang for r in sample.collect())
+    assert set(found) <= {"en", "de", "fr"} and max(found.values()) <= 600
+    assert found["en"] > 500 and found["fr"] == 1
