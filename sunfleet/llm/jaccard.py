@@ -101,8 +101,13 @@ def _positions(run: int, similarity: float) -> list[int]:
     return random.permutation(TOKENS)[:1 + int(random.random() < 1 / similarity - 1)].tolist()
 
 
-def _signatures(docs: DataFrame) -> DataFrame:
-    """For each document its set's name, size and sketch; all null without words."""
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with ``_row``, a number that tells also rows with equal or null doc_ids apart."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def _signatures(rows: DataFrame) -> DataFrame:
+    """For each numbered row its set's name, size and sketch; all null without words."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets, starts = shingles(batch.column("text"))
@@ -115,10 +120,10 @@ def _signatures(docs: DataFrame) -> DataFrame:
             back = np.full(batch.num_rows, -1, np.int64)
             back[full] = np.arange(len(full))
             take = pa.array(back, mask=back < 0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(c.take(take) for c in columns)],
-                                             names=["doc_id", "set_id", "n", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column("_row"), batch.column("doc_id"), *(c.take(take) for c in columns)],
+                                             names=["_row", "doc_id", "set_id", "n", "tokens"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, set_id long, n long, tokens binary")
+    return rows.select("_row", "doc_id", "text").mapInArrow(sign, "_row long, doc_id long, set_id long, n long, tokens binary")
 
 
 def _set_names(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -277,14 +282,24 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     copies included.  A null text, or one without words, is a class of its own.
     Repeated rows count as copies.
     """
-    signed = stored(_signatures(docs), "signatures")
+    found = _classes(_numbered(docs.select("doc_id", "text")), similarity, recall)
+    return found.select("doc_id", F.col("least.doc_id").alias("class_id"), "n_links")
+
+
+def _classes(rows: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """For each numbered row its doc_id, ``n_links`` and the ``least`` row of its class.
+
+    Rows are ordered by doc_id, those without one last, and then by number.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    signed = stored(_signatures(rows), "signatures")
     sets = (signed.filter("set_id is not null").groupBy("set_id")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("tokens").alias("tokens")))
+            .agg(F.min(place).alias("least"), F.count("*").alias("copies"), F.first("tokens").alias("tokens")))
     sets = stored(sets, "sets")
     groups = components(candidate_pairs(sets, similarity, recall))
     counted = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = (groups.join(counted, "component").withColumnRenamed("node", "set_id")
-               .join(sets.select("set_id", "doc_id", "copies"), "set_id"))
+               .join(sets.select("set_id", "least.doc_id", "copies"), "set_id"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -297,7 +312,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
             kept = batch.drop_columns(["text"]).append_column("shingles", pa.array(rows, pa.binary()))
             yield kept.filter(right)
 
-    texts = members.join(docs.select("doc_id", "text"), "doc_id").select("set_id", "component", "blocks", "copies", "text")
+    texts = members.join(rows.select("doc_id", "text"), "doc_id").select("set_id", "component", "blocks", "copies", "text")
     read = texts.mapInArrow(cut, "set_id long, component long, blocks long, copies long, shingles binary")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     # A large group is dealt into blocks, and a task compares two of them (or one with itself).
@@ -307,19 +322,22 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     compared = stored(_verify(tasks.select("task", "half", "set_id", "copies", "shingles"), similarity), "compared")
     links = compared.groupBy("set_id").agg(F.sum("links").alias("links"))
     whole = components(compared.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-    # Classes are named by their least document.
-    placed = sets.select("set_id", "doc_id", "copies").join(whole.withColumnRenamed("node", "set_id"), "set_id", "left")
+    placed = sets.select("set_id", "least", "copies").join(whole.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set_id"))
-    names = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    known = (placed.join(names, "component").join(links, "set_id", "left")
-             .select("set_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    found = signed.select("doc_id", "set_id").join(known, "set_id", "left")
-    return found.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+    first = placed.groupBy("component").agg(F.min("least").alias("least"))
+    known = (placed.drop("least").join(first, "component").join(links, "set_id", "left")
+             .select("set_id", "least", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    found = signed.select("_row", "doc_id", "set_id").join(known, "set_id", "left")
+    return found.select("_row", "doc_id", F.coalesce("least", place).alias("least"),
                         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of each class, the one with the least doc_id; the columns stay as they are."""
-    found = near_duplicates(docs, similarity)
-    dropped = found.filter(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each class, one with the least doc_id; the columns stay as they are.
+
+    Copies go also where rows repeat or have no doc_id, and other texts under
+    the doc_id of a copy stay.
+    """
+    rows = _numbered(docs)
+    kept = _classes(rows, similarity, RECALL).filter(F.col("least._row") == F.col("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

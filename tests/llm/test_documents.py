@@ -72,6 +72,13 @@ def test_near_duplicates_match_brute_force(docs, nothing):
     assert jaccard.near_duplicates(nothing).count() == 0
 
 
+def test_each_text_outlives_its_copies_and_the_cut_of_passages(spark):
+    a, b, c, d, e = (invented(i, 80) for i in range(20, 25))
+    rows = [(1, a), (1, a), (None, b), (2, b), (None, c), (None, c), (3, d), (4, d), (4, e)]
+    left = passages.without_repeats(jaccard.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert Counter(map(tuple, left.collect())) == Counter([(1, a), (2, b), (None, c), (3, d), (4, e)])
+
+
 def test_a_bucket_of_many_near_copies_gives_few_links(spark):
     text = invented(9, 200).split()
     rows = [(i, " ".join([*text[:i % 190], f"w{i}", *text[i % 190 + 1:]])) for i in range(1500)]
