@@ -53,18 +53,20 @@ def letter_grams(texts: list[str | None]) -> tuple[np.ndarray, ...]:
 
 
 def smallest_hashes(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Up to ``per_language`` rows of each language, chosen by the hash of their text.
+    """Up to ``per_language`` different texts of each language, chosen by their hash.
 
-    A language's row count first tells which hashes can be among the smallest, so
-    that few texts are sorted.  Ranks are taken in groups small enough for Spark to
-    cut them before the shuffle, also where one text fills much of the table.
+    The number of a language's different texts first tells which hashes can be
+    among the smallest, so that few texts are sorted.  Copies count once and are
+    dropped before the shuffle.  Ranks are taken in groups small enough for Spark
+    to cut them before the shuffle.
     """
+    hashed = labelled.dropna().withColumn("hash", F.xxhash64("text"))
     # One row for each language, of which the model on the driver holds far more.
-    counts = F.broadcast(labelled.groupBy("lang").agg(F.count("lang").alias("rows")))
+    counts = F.broadcast(hashed.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")))
     share = F.shiftrightunsigned("hash", 32) / F.lit(float(1 << 32))
     groups = math.ceil(per_language / RANKED)
-    near = (labelled.dropna().withColumn("hash", F.xxhash64("text")).join(counts, "lang")
-            .filter(share * F.col("rows") <= 2 * per_language)
+    near = (hashed.join(counts, "lang").filter(share * F.col("texts") <= 2 * per_language)
+            .select("text", "lang", "hash").distinct()
             .withColumn("group", F.pmod("hash", F.lit(groups))))
     order = Window.partitionBy("lang", "group").orderBy(F.shiftrightunsigned("hash", 32))
     ranked = near.withColumn("rank", F.row_number().over(order))
@@ -72,8 +74,8 @@ def smallest_hashes(labelled: DataFrame, per_language: int) -> DataFrame:
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``labelled`` (text, lang): at most ``per_language`` texts of each language,
-    about those with the smallest hash.  Rows without text or language are ignored."""
+    """Learn from ``labelled`` (text, lang): at most ``per_language`` different texts of each
+    language, about those with the smallest hash.  Rows without text or language are ignored."""
     sample = smallest_hashes(labelled.select("text", "lang"), per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -176,5 +176,11 @@ def test_language_sample_is_bounded_for_each_language(spark):
     rows = [(f"text {i}", "en") for i in range(3000)] + [("copy", "de")] * 2000 + [("rare", "fr"), (None, "fr"), ("x", None)]
     sample = language.smallest_hashes(spark.createDataFrame(rows, "text string, lang string"), 600)
     found = Counter(r.lang for r in sample.collect())
-    assert set(found) <= {"en", "de", "fr"} and max(found.values()) <= 600
-    assert found["en"] > 500 and found["fr"] == 1
+    assert set(found) == {"en", "de", "fr"} and max(found.values()) <= 600
+    assert found["en"] > 500 and found["de"] == found["fr"] == 1
+
+
+def test_copies_of_one_text_leave_the_others_in_the_language_sample(spark):
+    rows = [("copy", "de")] * 20000 + [(f"text {i}", "de") for i in range(300)]
+    sample = language.smallest_hashes(spark.createDataFrame(rows, "text string, lang string"), 600)
+    assert sample.count() == sample.distinct().count() == 301
