@@ -299,20 +299,16 @@ def _classes(rows: DataFrame, similarity: float, recall: float) -> DataFrame:
     groups = components(candidate_pairs(sets, similarity, recall))
     counted = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = (groups.join(counted, "component").withColumnRenamed("node", "set_id")
-               .join(sets.select("set_id", "least.doc_id", "copies"), "set_id"))
+               .join(sets.select("set_id", "least._row", "copies"), "set_id"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found, starts = shingles(batch.column("text"))
             rows = [found[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            name = np.full(batch.num_rows, -1, np.int64)
-            full = np.flatnonzero(np.diff(starts))
-            name[full] = _set_names(found, np.append(starts[:-1][full], len(found)))
-            right = pa.array(name == batch.column("set_id").to_numpy())
-            kept = batch.drop_columns(["text"]).append_column("shingles", pa.array(rows, pa.binary()))
-            yield kept.filter(right)
-
-    texts = members.join(rows.select("doc_id", "text"), "doc_id").select("set_id", "component", "blocks", "copies", "text")
+            yield batch.drop_columns(["text"]).append_column("shingles", pa.array(rows, pa.binary()))
+
+    # One row stands for each set.
+    texts = members.join(rows.select("_row", "text"), "_row").select("set_id", "component", "blocks", "copies", "text")
     read = texts.mapInArrow(cut, "set_id long, component long, blocks long, copies long, shingles binary")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     # A large group is dealt into blocks, and a task compares two of them (or one with itself).

@@ -72,6 +72,13 @@ def test_near_duplicates_match_brute_force(docs, nothing):
     assert jaccard.near_duplicates(nothing).count() == 0
 
 
+def test_links_of_repeated_rows_and_of_rows_without_doc_id(spark):
+    a, b = invented(30, 100), invented(31, 100)
+    rows = [(None, a), (None, a + " more"), (1, b), (1, b), (2, b + " more")]
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, found.collect())) == Counter([(None, None, 1)] * 2 + [(1, 1, 2)] * 2 + [(2, 1, 2)])
+
+
 def test_each_text_outlives_its_copies_and_the_cut_of_passages(spark):
     a, b, c, d, e = (invented(i, 80) for i in range(20, 25))
     rows = [(1, a), (1, a), (None, b), (2, b), (None, c), (None, c), (3, d), (4, d), (4, e)]
