@@ -55,10 +55,11 @@ def best_scored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of each document, no shard with more than 128 MiB of text."""
-    docs = read_documents(spark, data_dir, "doc_id", "text")
-    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    return sharding.assign_shards(sizes)
+    """The shard of each document, read from the written shards of at most 128 MiB of text."""
+    docs = read_documents(spark, data_dir, "*")
+    sized = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    written = sharding.materialise(sized, new_workspace(spark, "shards"))
+    return written.select("doc_id", "n_bytes", "shard_id", "shard_depth", "shard_bytes")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

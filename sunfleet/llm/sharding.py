@@ -81,3 +81,10 @@ def _split(rows: DataFrame, depth: int, deepest: int, limit: int) -> DataFrame:
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write each shard as one file under the new folder ``path``."""
     assigned.repartition("shard_id").sortWithinPartitions("shard_id").write.partitionBy("shard_id").parquet(path)
+
+
+def materialise(docs: DataFrame, path: str, limit: int = LIMIT_BYTES) -> DataFrame:
+    """Deal ``docs`` (doc_id, n_bytes and any others) into shards under the new folder ``path`` and read them back."""
+    assigned = assign_shards(docs, limit=limit)
+    write_shards(assigned, path)
+    return docs.sparkSession.read.schema(assigned.schema).parquet(path).select(*assigned.columns)

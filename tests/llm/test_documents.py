@@ -140,6 +140,15 @@ def test_shards_keep_their_limit_even_for_one_key(spark):
     assert sharding.assign_shards(spark.createDataFrame([], "doc_id long, n_bytes long")).count() == 0
 
 
+def test_written_shards_hold_every_whole_document(docs, nothing, tmp_path):
+    sized = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    written = sharding.materialise(sized, str(tmp_path / "a"), limit=4000)
+    assert Counter(map(tuple, written.select(*sized.columns).collect())) == Counter(map(tuple, sized.collect()))
+    files = written.select("shard_id", F.input_file_name()).distinct()
+    assert files.count() == written.select("shard_id").distinct().count() > 1
+    assert sharding.materialise(nothing.withColumn("n_bytes", F.lit(0)), str(tmp_path / "b")).count() == 0
+
+
 def test_mixture_comes_near_its_targets(spark, docs, nothing):
     rows = [(i, f"s{i % 4}" if i % 3 else None, 1 + i % 50) for i in range(6000)]
     frame = spark.createDataFrame(rows, "doc_id long, source string, size long")
