@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.llm import jaccard, language, mixture, neighbours, order, packing, passages, sharding, topk, toxicity
+from sunfleet.llm import (jaccard, language, mixture, neardup_vectors, neighbours, order, packing, passages, sharding, topk,
+                          toxicity)
 from sunfleet.llm.common import is_held_out, read_documents
 from sunfleet.session import new_workspace
 
@@ -54,6 +55,11 @@ def best_scored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.search(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the component of each vector among near duplicates of its label."""
+    return neardup_vectors.near_duplicates(spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of each document, read from the written shards of at most 128 MiB of text."""
     docs = read_documents(spark, data_dir, "*")
