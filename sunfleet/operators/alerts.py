@@ -26,6 +26,7 @@ from sunfleet.operators.relational import assign_ids_after
 WARNING_COLS = ["plant_no", "site_name", "msg", "created_at", "source_updated_at"]
 RECIPIENT_COLS = ["user_id", "user_name", "line_token"]
 LEDGER_COLS = ["id", "plant_no", "warn_id", "line_token", "user_id", "sent_at", "created_at"]
+ENTRY_ORDER = ["plant_no", "_user_order"]
 
 # Message templates, with the values in braces filled from each row.
 ALERT_TEMPLATE = "通報-{msg}\n案場名稱：{site_name}\n最後更新時間：{source_updated_at}"
@@ -267,21 +268,24 @@ def render_push_messages(targets: DataFrame, title: str = PUSH_TITLE,
     return rendered.withColumn("payload", payload)
 
 
-def ledger_rows(delivered: DataFrame, ledger: DataFrame,
-                sent_at: dt.datetime | str) -> DataFrame:
-    """New ledger rows for delivered alerts, numbered after the ledger's highest id.
+def ledger_entries(delivered: DataFrame, sent_at: dt.datetime | str) -> DataFrame:
+    """Ledger rows for delivered alerts, still without ids, which follow ``ENTRY_ORDER``.
 
     ``created_at`` is the warning's time, not the send time, so a plant stays
-    suppressed for the day its warning is dated.  Ids follow plant number,
-    then user id.
+    suppressed for the day its warning is dated.
     """
-    rows = delivered.select(
+    return delivered.select(
         "plant_no", "warn_id", "line_token",
         F.col("user_id").cast("string").alias("user_id"),
         ntz(as_datetime(sent_at)).alias("sent_at"),
         "created_at",
         F.col("user_id").cast("bigint").alias("_user_order"))
-    numbered = assign_ids_after(rows, ledger, ["plant_no", "_user_order"])
+
+
+def ledger_rows(delivered: DataFrame, ledger: DataFrame,
+                sent_at: dt.datetime | str) -> DataFrame:
+    """New ledger rows for delivered alerts, numbered after the ledger's highest id."""
+    numbered = assign_ids_after(ledger_entries(delivered, sent_at), ledger, ENTRY_ORDER)
     return numbered.select(*LEDGER_COLS)
 
 
@@ -290,12 +294,15 @@ def record_sent(ledger: DataFrame, delivered: DataFrame, sent_at: dt.datetime |
     return ledger.select(*LEDGER_COLS).unionByName(ledger_rows(delivered, ledger, sent_at))
 
 
+def new_links(user_id: int, plants: DataFrame, plant_col: str = "plant_no") -> DataFrame:
+    """One subscription of the user for every listed plant, repeats included."""
+    return plants.select(F.lit(user_id).cast("bigint").alias("user_id"), F.col(plant_col).alias("plant_no"))
+
+
 def bulk_subscribe(links: DataFrame, user_id: int, plants: DataFrame,
                    plant_col: str = "plant_no") -> DataFrame:
     """Link one user to every listed plant, without any duplicate check."""
-    new = plants.select(F.lit(user_id).cast("bigint").alias("user_id"),
-                        F.col(plant_col).alias("plant_no"))
-    return links.select("user_id", "plant_no").unionByName(new)
+    return links.select("user_id", "plant_no").unionByName(new_links(user_id, plants, plant_col))
 
 
 def _clock_seconds(text: str) -> int:

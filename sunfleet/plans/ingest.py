@@ -1,24 +1,46 @@
-"""Ingesting warning posts into the stored warnings table.
+"""Taking warning posts into the stored warnings table.
 
 The posts are parsed with a declared element schema (see
-``sunfleet.operators.ingest``); rejected bodies and elements go to a
-quarantine table with their reason; valid elements are applied to the
-warnings table as sparse upserts, and the new table is written partitioned
-by the local day of ``created_at``, so day-bounded alert queries read only
-the partitions they need.
+``sunfleet.operators.ingest``); rejected bodies and elements go to a quarantine
+table with their reason; valid elements are applied to the warnings as sparse
+upserts.  Warnings are stored by the local day of ``created_at``, so day-bounded
+queries read only the days they need and a run rewrites only the days it touches.
+
+A store folder holds ``warn`` (by day), and by run: ``quarantine``, ``waiting``
+(updates of rows that don't exist yet), ``changes`` (the new content of touched
+days until it is in place), ``prepared`` and ``runs`` (each run's report before
+and after its changes are in place).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sunfleet import schemas
 from sunfleet.operators import ingest, mutations
 from sunfleet.session import new_workspace
+from sunfleet.sources.runs import path_exists, read_runs, replace_partitions, write_run
 from sunfleet.sources.tables import Tables
 
 PATCH_ORDER = ["received_at", "request_id", "pos"]
+QUARANTINE = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("element", T.StringType()),
+])
+PATCH = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("pos", T.IntegerType()),
+    *schemas.WARN.fields,
+    T.StructField("set_cols", T.ArrayType(T.StringType())),
+])
+REPORT_COUNTS = ["requests", "rejected", "inserted", "updated", "unmatched", "stored_rows"]
+REPORT = T.StructType([*[T.StructField(c, T.LongType()) for c in REPORT_COUNTS],
+                       T.StructField("top_id", T.LongType()), T.StructField("place", T.LongType())])
 
 
 def stored_day() -> dict[str, Column]:
@@ -36,27 +58,137 @@ def write_warnings(warn: DataFrame, path: str, mode: str = "errorifexists") -> N
 
 
 def read_warnings(spark: SparkSession, path: str) -> DataFrame:
-    """Stored warnings with their ``day`` partition column, for pruning by day."""
-    return spark.read.schema(schemas.with_day(schemas.WARN)).parquet(path)
+    """Stored warnings with their ``day`` partition column, for pruning by day.
 
+    A day that all warnings have left keeps one row without an id, which is not returned.
+    """
+    return spark.read.schema(schemas.with_day(schemas.WARN)).parquet(path).filter(F.col("id").isNotNull())
+
+
+def stored_warnings(spark: SparkSession, store: str) -> DataFrame:
+    return read_warnings(spark, f"{store}/warn")
+
+
+def quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """The rejected bodies and elements of all runs."""
+    return read_runs(spark, f"{store}/quarantine", QUARANTINE).select(*QUARANTINE.fieldNames())
+
+
+def run_reports(spark: SparkSession, store: str) -> DataFrame:
+    """What each finished run did, with its name as ``run``."""
+    return read_runs(spark, f"{store}/runs", REPORT)
+
+
+def open_warnings(warn: DataFrame, store: str) -> None:
+    """Begin the store with the rows of ``warn``, unless it has warnings already."""
+    if not path_exists(warn.sparkSession, f"{store}/warn/_SUCCESS"):
+        write_warnings(warn.select(*schemas.WARN.fieldNames()), f"{store}/warn", "overwrite")
 
-def apply_posts(requests: DataFrame, warn: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The quarantine and the warnings table after applying the valid elements."""
-    parsed = ingest.parse_posts(requests)
-    return ingest.quarantine(parsed), mutations.upsert(warn, ingest.patches(parsed), PATCH_ORDER, derived=stored_day())
 
+def _put_in_place(spark: SparkSession, store: str) -> None:
+    """Finish every run whose changes are prepared.  Doing it again changes nothing."""
+    prepared = read_runs(spark, f"{store}/prepared", REPORT)
+    for report in prepared.join(run_reports(spark, store).select("run"), "run", "left_anti").collect():
+        changes = read_runs(spark, f"{store}/changes", schemas.with_day(schemas.WARN)).filter(F.col("run") == report.run)
+        replace_partitions(changes.drop("run"), f"{store}/warn", "day")
+        write_run(prepared.filter(F.col("run") == report.run).drop("run"), f"{store}/runs", report.run)
 
-def ingest_warnings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Apply every stored warning post; returns the quarantine.
 
-    The new warnings table is written to ``<store>/warn`` and the quarantine
-    to ``<store>/quarantine``; both must not exist yet.
+def _day_name(day: Column) -> Column:
+    return F.coalesce(day.cast("string"), F.lit("none"))
+
+
+def _mark_emptied(spark: SparkSession, store: str, run: str, left: list[str]) -> None:
+    """Put a row without an id into each of the ``left`` days that the run leaves without warnings."""
+    changes = read_runs(spark, f"{store}/changes", schemas.with_day(schemas.WARN)).filter(F.col("run") == run)
+    filled = {r[0] for r in changes.select(_day_name(F.col("day"))).distinct().collect()}
+    names = T.StructType([*schemas.WARN.fields, T.StructField("day", T.StringType())])
+    if gone := [(None,) * len(schemas.WARN.fields) + (d,) for d in left if d not in filled]:
+        write_run(spark.createDataFrame(gone, names).withColumn("day", F.col("day").try_cast("date")),
+                  f"{store}/changes", run, "day")
+
+
+def take_in(spark: SparkSession, requests: DataFrame, store: str, run: str, wait: bool = False) -> None:
+    """Apply warning posts to the stored warnings as the run named ``run``.
+
+    Only the days are rewritten that hold an updated row, before or after its
+    update, or a new one.  A finished run is not applied again, and one that
+    stopped halfway is completed by repeating it or by the next run.  With
+    ``wait``, updates whose row doesn't exist are kept and applied by the run
+    that inserts it; without, they change nothing.  Runs of one store must
+    follow each other.
+    """
+    _put_in_place(spark, store)
+    finished = run_reports(spark, store)
+    last = finished.agg(F.max("place"), F.max("top_id"), F.max("stored_rows"), F.max_by("run", "place"),
+                        F.count_if(F.col("run") == run)).first()
+    if last[4]:
+        return
+    stored = stored_warnings(spark, store)
+    place, top, rows, before = last[:4]
+    if place is None:
+        place, (top, rows) = 0, stored.agg(F.coalesce(F.max("id"), F.lit(0)), F.count("*")).first()
+
+    parsed = ingest.parse_posts(requests).checkpoint(eager=True)
+    write_run(ingest.quarantine(parsed), f"{store}/quarantine", run)
+    patches = ingest.patches(parsed).select(*PATCH.fieldNames())
+    if wait and before is not None:
+        held = read_runs(spark, f"{store}/waiting", PATCH).filter(F.col("run") == before).drop("run")
+        patches = patches.unionByName(held)
+    patches = patches.checkpoint(eager=True)
+    new = mutations.is_insert(F.col("id"))
+    low, high, inserted = patches.agg(F.min(F.when(~new, F.col("id"))), F.max("id"), F.count_if(new)).first()
+
+    # Ids follow the order of arrival, so bounds on them spare most of the stored files.
+    known = stored.filter(F.col("id").between(low, high)).select("id", "day") if low is not None else \
+        stored.select("id", "day").limit(0)
+    wanted = patches.select("id").distinct()
+    places = known.join(wanted, "id", "left_semi").withColumn("_stored", F.lit(True))
+    found = F.col("_stored").isNotNull() | F.col("id").between(top + 1, top + inserted)
+    placed = patches.join(places, "id", "left").withColumn("_found", F.coalesce(~new & found, F.lit(False)))
+    moves = F.array_contains("set_cols", "created_at")
+    updated, unmatched, touched, left, reached = placed.agg(
+        F.count_distinct(F.when(F.col("_found"), F.col("id"))), F.count_if(~new & ~F.col("_found")),
+        F.collect_set(F.when(F.col("_stored"), _day_name(F.col("day")))),
+        F.collect_set(F.when(F.col("_stored") & moves, _day_name(F.col("day")))),
+        F.collect_set(F.when(new | (F.col("_found") & moves),
+                             _day_name(F.when(moves, F.to_date("created_at")))))).first()
+
+    touched = sorted({*touched, *reached})
+    if touched:
+        days = F.col("day").isin([F.lit(d).cast("date") for d in touched if d != "none"])
+        part = stored.filter(days | F.col("day").isNull() if "none" in touched else days)
+        changed = mutations.upsert(part, patches, PATCH_ORDER, derived=stored_day(), top=top)
+        write_run(changed, f"{store}/changes", run, "day")
+        if left:
+            _mark_emptied(spark, store, run, left)
+    if wait:
+        write_run(placed.filter(~new & ~F.col("_found")).select(*PATCH.fieldNames()), f"{store}/waiting", run)
+    counts = [requests.count(), parsed.filter(F.col("reason").isNotNull()).count(), inserted, updated, unmatched,
+              rows + inserted, top + inserted, place + 1]
+    write_run(spark.createDataFrame([tuple(counts)], REPORT), f"{store}/prepared", run)
+    _put_in_place(spark, store)
+
+
+def ingest_warnings(spark: SparkSession, data_dir: str, store: str | None = None, run: str = "posts") -> DataFrame:
+    """Apply every stored warning post of ``data_dir``; returns the quarantine.
+
+    A new store begins with the folder's warnings.  The posts of further runs on
+    the same store, each under a ``run`` name of its own, go on from there.
     """
     store = store or new_workspace(spark, "ingest-warnings")
     t = Tables(spark, data_dir)
-    parsed = ingest.parse_posts(t.warn_requests).checkpoint(eager=True)
-    rejected = ingest.quarantine(parsed)
-    rejected.write.mode("errorifexists").parquet(f"{store}/quarantine")
-    new_warn = mutations.upsert(t.warn, ingest.patches(parsed), PATCH_ORDER, derived=stored_day())
-    write_warnings(new_warn, f"{store}/warn")
-    return spark.read.parquet(f"{store}/quarantine")
+    open_warnings(t.warn, store)
+    take_in(spark, t.warn_requests, store, run)
+    return quarantine(spark, store)
+
+
+def ingest_daily_runs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Take in the posts of each day they were received on as a run of its own; returns the runs' reports."""
+    store = store or new_workspace(spark, "ingest-daily-runs")
+    t = Tables(spark, data_dir)
+    open_warnings(t.warn, store)
+    received = F.to_date("received_at")
+    for (day,) in t.warn_requests.select(received).distinct().orderBy(received).collect():
+        take_in(spark, t.warn_requests.filter(received == F.lit(day)), store, day.isoformat())
+    return run_reports(spark, store).select(F.col("run").cast("date").alias("day"), *REPORT_COUNTS)

@@ -16,9 +16,8 @@ from sunfleet.operators import access, alerts, catalog, ingest, mutations, relat
 from sunfleet.sources.sql import run_statement
 from sunfleet.sources.tables import Tables, read_table
 
-# Defaults for the report day and the poll and send times.
+# The default report day.
 DEFAULT_DAY = dt.date(2025, 5, 28)
-DEFAULT_SENT_AT = dt.datetime(2025, 5, 28, 17, 55, 0)
 
 
 def pending_alerts(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
@@ -82,15 +81,6 @@ def render_push_messages(spark: SparkSession, data_dir: str, day: dt.date = DEFA
     return alerts.render_push_messages(push_targets(spark, data_dir, day))
 
 
-def record_sent(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY,
-                sent_at: dt.datetime = DEFAULT_SENT_AT) -> DataFrame:
-    """The ledger after recording every rendered alert of the day as delivered."""
-    t = Tables(spark, data_dir)
-    delivered = alerts.render_alert_messages(
-        alerts.pending_alerts(t.warn, t.notification, t.link_site, t.app_user, day))
-    return alerts.record_sent(t.notification, delivered, sent_at)
-
-
 def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant and day of history, the first polling slot that alerts and its warning."""
     return alerts.alert_backfill(Tables(spark, data_dir).warn)
@@ -247,13 +237,6 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.select("request_id", "pos", "id")
 
 
-def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger without rows that name a warning newer than their send."""
-    remaining, _ = mutations.delete_where(
-        Tables(spark, data_dir).notification, F.col("created_at") > F.col("sent_at"))
-    return remaining
-
-
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest warning of each plant number, null plant numbers forming one group."""
     return relational.latest_per_key(

@@ -4,7 +4,7 @@ Uploads are judged one by one.  Accepted files are stored in the run's
 store as a table of blobs, where the latest upload of a name supersedes the
 earlier ones when read; their catalog rows are appended with ids after the
 highest of the catalog and of the store's earlier additions, so any number of
-batches can follow each other.  Rejected uploads are reported with their
+batches can follow each other.  Rejected uploads are stored with their
 status.  Stored files are never deleted by this job.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sunfleet import schemas
 from sunfleet.operators import catalog
-from sunfleet.sources.outbox import path_exists
+from sunfleet.sources.runs import path_exists
 from sunfleet.sources.tables import read_table
 from sunfleet.sources.uploads import read_contents, scan_uploads
 
@@ -62,6 +62,8 @@ def upload_reports(spark: SparkSession, uploads: DataFrame, files: DataFrame, st
                   F.concat(F.lit(folder.rstrip("/") + "/"), F.col("filename")).alias("file_path"))
           .write.mode("append").parquet(blobs_path(store)))
     new_rows.write.mode("append").parquet(catalog_additions_path(store))
+    rejected = report.filter(~accepted).drop("content", "catalog_id")
+    rejected.write.mode("append").parquet(f"{store.rstrip('/')}/rejected")
     return new_rows, report
 
 

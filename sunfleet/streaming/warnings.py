@@ -1,238 +1,161 @@
 """Structured Streaming jobs over arriving warnings and warning posts.
 
-Every job writes through ``foreachBatch`` into a ``BatchLog``, so a batch
-replayed after a failure or a restart from the checkpoint never doubles its
-output.  By default the jobs keep no watermark, because a warning may arrive
-days late and must still count; their state (running counts, emitted keys)
-therefore grows with the number of plant-days.  The daily counts take an
-opt-in limit on lateness that closes old days.
+Every job writes through ``foreachBatch`` under a name made of the stream and
+the number of the batch.  A batch that is replayed after a failure replaces its
+own output (see ``sunfleet.sources.runs``), and a new checkpoint is a new
+stream, whose output adds to what is stored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sunfleet import schemas
-from sunfleet.operators import ingest, mutations
-from sunfleet.plans import cycles
-from sunfleet.plans.ingest import PATCH_ORDER
-from sunfleet.streaming.sink import BatchLog
+from sunfleet.plans import cycles, ingest
+from sunfleet.sources.runs import read_runs, write_run
 
 FIRST_ALERT = T.StructType([
     T.StructField("plant_no", T.StringType()),
-    T.StructField("day", T.DateType()),
     T.StructField("warn_id", T.LongType()),
     T.StructField("created_at", T.TimestampNTZType()),
+    T.StructField("day", T.DateType()),
 ])
 DAILY_COUNT = T.StructType([
     T.StructField("plant_no", T.StringType()),
     T.StructField("day", T.DateType()),
     T.StructField("warn_count", T.LongType()),
+    T.StructField("late_count", T.LongType()),
 ])
-QUARANTINE = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("pos", T.IntegerType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("element", T.StringType()),
-])
-SENT = T.StructType([
-    T.StructField("plant_no", T.StringType()),
-    T.StructField("user_id", T.LongType()),
-    T.StructField("line_token", T.StringType()),
-    T.StructField("warn_id", T.LongType()),
-    T.StructField("message", T.StringType()),
-])
-PATCH = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("received_at", T.TimestampNTZType()),
-    T.StructField("pos", T.IntegerType()),
-    *schemas.WARN.fields,
-    T.StructField("set_cols", T.ArrayType(T.StringType())),
-])
+NEWEST = T.StructType([T.StructField("newest", T.DateType())])
 
 
-def _writer(df: DataFrame, checkpoint: str, trigger: dict, handler, output_mode: str = "append"):
-    w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
-    return w.foreachBatch(handler).trigger(**trigger).start()
+def _start(df: DataFrame, checkpoint: str, trigger: dict | None, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
+    """Call ``handle`` with every micro-batch and its name, which a replay has again."""
+    names: list[str] = []
 
+    def named(batch: DataFrame, number: int) -> None:
+        if not names:  # Spark keeps the stream's id with its checkpoint
+            text = df.sparkSession.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+            names.append(json.loads(text)["id"])
+        handle(batch, f"{names[0]}-{number:09d}")
 
-def _path(store: str, name: str) -> str:
-    return f"{store.rstrip('/')}/{name}"
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(named)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-# First alert per plant and day ------------------------------------------------
-
-def _first_alerts_batch(spark: SparkSession, log: BatchLog):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in log.committed():
-            return
-        firsts = (batch.filter(F.col("created_at").isNotNull())
-                  .groupBy("plant_no", F.to_date("created_at").alias("day"))
-                  .agg(F.min_by(F.struct(F.col("id").alias("warn_id"), "created_at"), F.col("id"))
-                       .alias("_w"))
-                  .select("plant_no", "day", "_w.warn_id", "_w.created_at")
-                  .checkpoint(eager=True))
-        emitted = log.read(before=batch_id).select("plant_no", "day")
-        days = firsts.select("day").distinct()
-        seen = emitted.join(days, "day", "left_semi")
-        new = firsts.join(seen, firsts["plant_no"].eqNullSafe(seen["plant_no"]) & (firsts["day"] == seen["day"]),
-                          "left_anti")
-        log.write(new, batch_id)
-    return handle
+def _path(store: str, name: str) -> str:
+    return f"{store.rstrip('/')}/{name}"
 
 
 def start_first_alerts(warn_stream: DataFrame, store: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Keep one warning per plant and local day, the first to arrive (the lowest id).
 
-    Each micro-batch reduces its rows to the lowest id per (plant, day) with
-    an aggregate that Spark combines before the shuffle, so a plant holding a
-    large share of the rows costs no more than others; then it keeps only the
-    keys no earlier batch emitted.  The emitted keys are the stream's state:
-    they are stored partitioned by day, and a batch reads only the days it
-    holds.  A key is emitted once, and a replayed batch writes nothing new.
-    Null plants form their own group.
+    Each micro-batch reduces its rows to the lowest id per (plant, day), combined
+    before the shuffle, and keeps only the keys that no other batch has emitted.
+    These are stored by day, and a batch reads only the days it holds.  Null
+    plants form their own group.
     """
-    spark = warn_stream.sparkSession
-    log = BatchLog(spark, _path(store, "first_alerts"), FIRST_ALERT, "day")
-    return _writer(warn_stream, checkpoint, trigger or {"availableNow": True},
-                   log.numbered(checkpoint, _first_alerts_batch(spark, log)))
+    spark, path = warn_stream.sparkSession, _path(store, "first_alerts")
 
+    def handle(batch: DataFrame, run: str) -> None:
+        firsts = (batch.filter(F.col("created_at").isNotNull())
+                  .groupBy("plant_no", F.to_date("created_at").alias("day"))
+                  .agg(F.min_by(F.struct(F.col("id").alias("warn_id"), "created_at"), F.col("id")).alias("_w"))
+                  .select("plant_no", "_w.*", "day").checkpoint(eager=True))
+        days = [r.day for r in firsts.select("day").distinct().collect()]
+        seen = read_runs(spark, path, FIRST_ALERT).filter(F.col("day").isin(days) & (F.col("run") != run))
+        new = firsts.join(seen.select("plant_no", "day"), firsts["plant_no"].eqNullSafe(seen["plant_no"])
+                          & (firsts["day"] == seen["day"]), "left_anti")
+        write_run(new, path, run, "day")
 
-def first_alerts(spark: SparkSession, store: str) -> DataFrame:
-    return BatchLog(spark, _path(store, "first_alerts"), FIRST_ALERT, "day").read()
+    return _start(warn_stream, checkpoint, trigger, handle)
 
 
-# Daily counts -------------------------------------------------------------------
+def first_alerts(spark: SparkSession, store: str) -> DataFrame:
+    return read_runs(spark, _path(store, "first_alerts"), FIRST_ALERT).select("plant_no", "day", "warn_id", "created_at")
 
-def start_daily_counts(warn_stream: DataFrame, store: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Count warnings per plant and local day as they arrive.
 
-    A streaming aggregation in update mode: the state store holds the
-    running counts, each micro-batch emits the groups it changed, and the
-    latest emission of a group is its count.  Every row counts
-    however late it arrives, so the state keeps every plant-day.
+def start_daily_counts(warn_stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None,
+                       open_days: int = 2) -> StreamingQuery:
+    """Count warnings per plant and local day as they arrive, and how many of them came late.
+
+    A day closes once a warning dated more than ``open_days`` after it has
+    arrived; later warnings still count, and count as late.  Warnings arrive in
+    the order of their ids.  Each micro-batch adds its own counts to the stored
+    ones, so all that a batch needs of earlier ones is the newest day they had.
     """
     spark = warn_stream.sparkSession
-    log = BatchLog(spark, _path(store, "daily_counts"), DAILY_COUNT)
-    valid = warn_stream.filter(F.col("plant_no").isNotNull() & F.col("created_at").isNotNull())
-    counts = (valid.groupBy("plant_no", F.to_date("created_at").alias("day"))
-              .agg(F.count(F.lit(1)).alias("warn_count")))
-    return _writer(counts, checkpoint, trigger or {"availableNow": True},
-                   log.numbered(checkpoint, log.write), output_mode="update")
+    counts, newest = _path(store, "daily_counts"), _path(store, "newest_day")
+
+    def handle(batch: DataFrame, run: str) -> None:
+        dated = (batch.filter(F.col("created_at").isNotNull())
+                 .select("id", "plant_no", F.to_date("created_at").alias("day")))
+        before = read_runs(spark, newest, NEWEST).filter(F.col("run") != run).agg(F.max("newest")).first()[0]
+        # Within the batch a day closes with the first id of any day far enough after it.
+        after = Window.orderBy(F.unix_date("day")).rangeBetween(open_days + 1, Window.unboundedFollowing)
+        closed = (dated.groupBy("day").agg(F.min("id").alias("_first"))
+                  .select("day", F.min("_first").over(after).alias("_closed")))
+        late = F.coalesce(F.col("id") > F.col("_closed"), F.lit(False))
+        if before is not None:
+            late = late | (F.date_add("day", open_days) < F.lit(before))
+        added = (dated.filter(F.col("plant_no").isNotNull()).join(F.broadcast(closed), "day")
+                 .groupBy("plant_no", "day").agg(F.count("*").alias("warn_count"), F.count_if(late).alias("late_count")))
+        write_run(added, counts, run)
+        write_run(dated.agg(F.max("day").alias("newest")), newest, run)
+
+    return _start(warn_stream, checkpoint, trigger, handle)
 
 
 def daily_counts(spark: SparkSession, store: str) -> DataFrame:
-    rows = BatchLog(spark, _path(store, "daily_counts"), DAILY_COUNT).read(with_batch=True)
-    latest = rows.groupBy("plant_no", "day").agg(F.max_by("warn_count", "batch_id").alias("warn_count"))
-    return latest.select("plant_no", "day", "warn_count")
-
-
-# Continuous ingest of warning posts ------------------------------------------------
-
-def _ingest_batch(spark: SparkSession, store: str, base_warn: DataFrame):
-    quarantine_log = BatchLog(spark, _path(store, "quarantine"), QUARANTINE)
-    warn_log = BatchLog(spark, _path(store, "warn_versions"), schemas.with_day(schemas.WARN), "day")
-    orphan_log = BatchLog(spark, _path(store, "orphan_patches"), PATCH)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.parse_posts(batch).checkpoint(eager=True)
-        quarantine_log.write(ingest.quarantine(parsed), batch_id)
-        if batch_id in warn_log.committed():
-            return
-        _, current = warn_log.latest(before=batch_id)
-        current = (base_warn if current is None else current).select(*schemas.WARN.fieldNames())
-        _, orphans = orphan_log.latest(before=batch_id)
-        fresh = ingest.patches(parsed).select(*PATCH.fieldNames())
-        pending = fresh if orphans is None else orphans.unionByName(fresh)
-        # Id assignment inside the upsert checkpoints its own input, so the
-        # table is the same however often it is recomputed; it is written once.
-        updated = mutations.upsert(current, pending, PATCH_ORDER)
-        # Updates for ids that no row will have yet wait for the insert that
-        # creates them.  After this batch the ids are the current ones plus the
-        # block max + 1 .. max + inserts, so no second pass over the table is needed.
-        sizes = (current.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
-                 .crossJoin(pending.filter(mutations.is_insert(F.col("id")))
-                            .agg(F.count(F.lit(1)).alias("_inserts"))))
-        waiting = (pending.filter(~mutations.is_insert(F.col("id")))
-                   .join(current.select("id"), "id", "left_anti")
-                   .crossJoin(F.broadcast(sizes))
-                   .filter(~((F.col("id") > F.col("_top"))
-                             & (F.col("id") <= F.col("_top") + F.col("_inserts"))))
-                   .drop("_top", "_inserts"))
-        orphan_log.write(waiting, batch_id)
-        # An update may move a warning to another day, so the day is derived afresh.
-        warn_log.write(updated.withColumn("day", F.to_date("created_at")), batch_id)
-    return handle
+    """(plant_no, day, warn_count, late_count) over all that has arrived."""
+    return (read_runs(spark, _path(store, "daily_counts"), DAILY_COUNT).groupBy("plant_no", "day")
+            .agg(F.sum("warn_count").alias("warn_count"), F.sum("late_count").alias("late_count")))
 
 
 def start_ingest(requests_stream: DataFrame, base_warn: DataFrame, store: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Apply warning posts as they arrive.
+    """Apply warning posts as they arrive to the store, which begins with ``base_warn``.
 
-    Per micro-batch: quarantine rejected bodies and elements, and write a
-    new version of the warnings table with the batch's valid elements
-    upserted.  Inserted rows get ids after the current highest.  An update
-    for an id that no row has yet is kept and applied once a later insert
-    creates the row, as a single batch over all posts would.
+    Each micro-batch is a run of ``ingest.take_in``: it rewrites only the days it
+    touches.  An update for an id that no row has yet waits for the insert that
+    creates the row, as a single batch over all posts would apply it.
     """
     spark = requests_stream.sparkSession
-    log = BatchLog(spark, _path(store, "warn_versions"), schemas.with_day(schemas.WARN), "day")
-    return _writer(requests_stream, checkpoint, trigger or {"availableNow": True},
-                   log.numbered(checkpoint, _ingest_batch(spark, store, base_warn)))
+    ingest.open_warnings(base_warn, store)
+    return _start(requests_stream, checkpoint, trigger,
+                  lambda batch, run: ingest.take_in(spark, batch, store, run, wait=True))
 
 
-def ingested_warnings(spark: SparkSession, store: str, base_warn: DataFrame) -> DataFrame:
-    """The current warnings table, with its ``day`` partition column for pruning."""
-    log = BatchLog(spark, _path(store, "warn_versions"), schemas.with_day(schemas.WARN), "day")
-    _, current = log.latest()
-    if current is None:
-        return base_warn.select(*schemas.WARN.fieldNames()).withColumn("day", F.to_date("created_at"))
-    return current
-
-
-def ingest_quarantine(spark: SparkSession, store: str) -> DataFrame:
-    return BatchLog(spark, _path(store, "quarantine"), QUARANTINE).read()
-
-
-# Continuous alert poll -----------------------------------------------------------
-
 def start_alerts(warn_stream: DataFrame, links: DataFrame, users: DataFrame, store: str,
                  checkpoint: str, day: dt.date, trigger: dict | None = None,
                  poll_time: dt.datetime | None = None) -> StreamingQuery:
     """Run the alert poll as warnings arrive.
 
     Each micro-batch stores its warnings, then runs the alert cycle for
-    ``day`` over every warning stored so far: pending plants are rendered,
-    queued to the outbox and recorded in the ledger under ``store``.  The
-    store's ledger must exist (see ``cycles.open_store``).
+    ``day`` over every warning stored so far.  The store's ledger must exist
+    (see ``cycles.open_store``).
     """
-    spark = warn_stream.sparkSession
-    warn_log = BatchLog(spark, _path(store, "stream_warn"), schemas.with_day(schemas.WARN), "day")
-    sent_log = BatchLog(spark, _path(store, "sent"), SENT)
+    spark, path = warn_stream.sparkSession, _path(store, "stream_warn")
     when = poll_time or dt.datetime.combine(day, dt.time(12, 0))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        warn_log.write(batch.withColumn("day", F.to_date("created_at")), batch_id)
-        if batch_id in sent_log.committed():
-            return
-        stored = warn_log.read(before=batch_id + 1)
-        messages, _ = cycles.run_alert_cycle(spark, stored, links, users, store, day, when)
-        sent_log.write(messages.select(*SENT.fieldNames()), batch_id)
+    def handle(batch: DataFrame, run: str) -> None:
+        write_run(batch.withColumn("day", F.to_date("created_at")), path, run, "day")
+        stored = read_runs(spark, path, schemas.with_day(schemas.WARN)).drop("run")
+        cycles.run_alert_cycle(spark, stored, links, users, store, day, when, run)
 
-    return _writer(warn_stream, checkpoint, trigger or {"availableNow": True}, warn_log.numbered(checkpoint, handle))
+    return _start(warn_stream, checkpoint, trigger, handle)
 
 
 def alerts_sent(spark: SparkSession, store: str) -> DataFrame:
-    """One row per (plant, user) that received a message: its first one."""
-    rows = BatchLog(spark, _path(store, "sent"), SENT).read(with_batch=True)
-    first = rows.groupBy("plant_no", "user_id").agg(F.min_by(
-        F.struct("line_token", "warn_id", "message"), F.struct("batch_id", "warn_id")).alias("_m"))
+    """One row per (plant, user) that received a message: the one about the lowest warning id."""
+    first = cycles.read_messages(spark, store).groupBy("plant_no", "user_id").agg(
+        F.min_by(F.struct("line_token", "warn_id", "message"), F.struct("warn_id", "run")).alias("_m"))
     return first.select("plant_no", "user_id", "_m.line_token", "_m.warn_id", "_m.message")
-

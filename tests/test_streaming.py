@@ -1,84 +1,103 @@
-"""Streams survive a stop and restart without repeating or losing rows."""
+"""Streams survive crashes, restarts and new checkpoints without repeating or losing rows."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sunfleet import schemas
+from sunfleet.plans import cycles
+from sunfleet.sources import outbox
 from sunfleet.streaming import warnings as streams
 
+T = dt.datetime(2024, 1, 30, 9, 0)
+
 
 def land(spark, rows, folder):
     spark.createDataFrame(rows, schemas.WARN).coalesce(1).write.mode("append").parquet(folder)
 
 
+def source(spark, folder):
+    return spark.readStream.schema(schemas.WARN).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+def forget_last_commit(checkpoint):
+    """As if the process had died before Spark noted its last batch as done."""
+    last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.rename(f"{checkpoint}/commits/{name}", f"{checkpoint}/lost-{name}-{len(os.listdir(checkpoint))}")
+
+
 def test_first_alert_and_counts_across_a_restart(spark):
     work = tempfile.mkdtemp(prefix="sunfleet-stream-")
-    landing = f"{work}/landing"
-    t = dt.datetime(2024, 1, 30, 9, 0)
-    first = [(1, "p1", "s", "m", t, None), (2, "p1", "s", "m", t, None), (3, None, "s", "m", t, None)]
-    later = [(4, "p1", "s", "m", t, None), (5, "p2", "s", "m", t - dt.timedelta(days=3), None),
-             (6, None, "s", "m", t, None)]
+    first = [(1, "p1", "s", "m", T, None), (2, "p1", "s", "m", T, None), (3, None, "s", "m", T, None)]
+    later = [(4, "p1", "s", "m", T, None), (5, "p2", "s", "m", T - dt.timedelta(days=3), None),
+             (6, None, "s", "m", T, None)]
     for rows in (first, later):
-        land(spark, rows, landing)
-        src = spark.readStream.schema(schemas.WARN).option("maxFilesPerTrigger", 1).parquet(landing)
-        q1 = streams.start_first_alerts(src, work, f"{work}/ckpt-first")
-        q2 = streams.start_daily_counts(src, work, f"{work}/ckpt-counts")
-        q1.awaitTermination()
-        q2.awaitTermination()
+        land(spark, rows, f"{work}/landing")
+        for _ in range(2):  # the second time replays the last batch
+            streams.start_first_alerts(source(spark, f"{work}/landing"), work, f"{work}/ckpt-first").awaitTermination()
+            streams.start_daily_counts(source(spark, f"{work}/landing"), work, f"{work}/ckpt-counts").awaitTermination()
+            forget_last_commit(f"{work}/ckpt-first")
+            forget_last_commit(f"{work}/ckpt-counts")
     firsts = sorted((r.plant_no or "", str(r.day), r.warn_id) for r in streams.first_alerts(spark, work).collect())
     assert firsts == [("", "2024-01-30", 3), ("p1", "2024-01-30", 1), ("p2", "2024-01-27", 5)]
     counts = sorted(tuple(r) for r in streams.daily_counts(spark, work).select(
-        "plant_no", F.col("day").cast("string"), "warn_count").collect())
-    assert counts == [("p1", "2024-01-30", 3), ("p2", "2024-01-27", 1)]
-
-
-def test_batch_log_skips_replays_and_ignores_half_written_attempts(spark):
-    import os
-
-    from pyspark.sql import types as T
-
-    from sunfleet.streaming.sink import BatchLog
-    schema = T.StructType([T.StructField("k", T.LongType())])
-    root = tempfile.mkdtemp(prefix="sunfleet-log-")
-    log = BatchLog(spark, f"{root}/log", schema)
-    assert log.write(spark.createDataFrame([(1,), (2,)], schema), 0)
-    assert not log.write(spark.createDataFrame([(9,)], schema), 0)
-    # A crash mid-write leaves an attempt without its commit marker.
-    broken = f"{root}/log/batch_id=1/attempt=abroken"
-    staged = f"{root}/staged"
-    os.makedirs(broken)
-    spark.createDataFrame([(7,)], schema).write.parquet(staged)
-    for name in os.listdir(staged):
-        if name.endswith(".parquet"):
-            os.link(os.path.join(staged, name), os.path.join(broken, name))
-    assert sorted(r.k for r in log.read().collect()) == [1, 2]
-    assert log.write(spark.createDataFrame([(3,)], schema), 1)
-    assert sorted(r.k for r in log.read().collect()) == [1, 2, 3]
-    assert sorted((r.k, r.batch_id) for r in log.read(with_batch=True).collect()) == [(1, 0), (2, 0), (3, 1)]
-
-
-def test_a_new_checkpoint_on_an_old_store_loses_nothing(spark):
-    work = tempfile.mkdtemp(prefix="sunfleet-stream-")
-    t = dt.datetime(2024, 1, 30, 9, 0)
-    for turn, plant in enumerate(("p1", "p2")):
-        land(spark, [(turn + 1, plant, "s", "m", t, None)], f"{work}/landing-{turn}")
-        src = spark.readStream.schema(schemas.WARN).parquet(f"{work}/landing-{turn}")
-        streams.start_first_alerts(src, work, f"{work}/ckpt-{turn}").awaitTermination()
-    assert sorted(r.plant_no for r in streams.first_alerts(spark, work).collect()) == ["p1", "p2"]
+        "plant_no", F.col("day").cast("string"), "warn_count", "late_count").collect())
+    assert counts == [("p1", "2024-01-30", 3, 0), ("p2", "2024-01-27", 1, 1)]
 
 
-def test_daily_counts_survive_a_crash_before_the_commit_record(spark):
-    import os
+def test_a_new_checkpoint_adds_to_an_old_store(spark):
+    work = tempfile.mkdtemp(prefix="sunfleet-stream-")
+    for turn, many in enumerate((5, 2)):
+        land(spark, [(10 * turn + k, "p1", "s", "m", T, None) for k in range(many)], f"{work}/landing-{turn}")
+        src = source(spark, f"{work}/landing-{turn}")
+        streams.start_first_alerts(src, work, f"{work}/ckpt-first-{turn}").awaitTermination()
+        streams.start_daily_counts(src, work, f"{work}/ckpt-{turn}").awaitTermination()
+    assert [r.warn_count for r in streams.daily_counts(spark, work).collect()] == [7]
+    assert [r.warn_id for r in streams.first_alerts(spark, work).collect()] == [0]
+
+
+@pytest.mark.parametrize("cuts", [(12,), (1, 2, 5, 9, 12), tuple(range(1, 13))])
+def test_late_warnings_count_alike_for_any_cut_into_batches(spark, cuts):
+    days = [0, 1, 4, 0, 1, 2, 9, 4, 6, 7, 0, 9]
+    rows = [(k, "p1", "s", "m", T + dt.timedelta(days=d), None) for k, d in enumerate(days)]
+    work, at = tempfile.mkdtemp(prefix="sunfleet-stream-"), 0
+    for end in cuts:
+        land(spark, rows[at:end], f"{work}/landing")
+        at = end
+        streams.start_daily_counts(source(spark, f"{work}/landing"), work, f"{work}/ckpt").awaitTermination()
+    got = {(r.day - T.date()).days: (r.warn_count, r.late_count) for r in streams.daily_counts(spark, work).collect()}
+    late = [k for k, d in enumerate(days) if any(e > d + 2 for e in days[:k])]
+    assert got == {d: (days.count(d), sum(days[k] == d for k in late)) for d in set(days)}
+
+
+@pytest.mark.parametrize("crash", ["append_outbox", "record_in_ledger", "after"])
+def test_alerts_survive_a_crash_at_each_write(spark, crash, monkeypatch):
     work = tempfile.mkdtemp(prefix="sunfleet-stream-")
-    land(spark, [(1, "p1", "s", "m", dt.datetime(2024, 1, 30, 9, 0), None)], f"{work}/landing")
-    for _ in range(2):
-        src = spark.readStream.schema(schemas.WARN).parquet(f"{work}/landing")
-        streams.start_daily_counts(src, work, f"{work}/ckpt").awaitTermination()
-        for name in ("0", ".0.crc"):  # as if the process had died before Spark noted the batch
-            if os.path.exists(f"{work}/ckpt/commits/{name}"):
-                os.rename(f"{work}/ckpt/commits/{name}", f"{work}/lost-{name}")
-    assert [r.warn_count for r in streams.daily_counts(spark, work).collect()] == [1]
+    cycles.open_ledger(spark.createDataFrame([], schemas.NOTIFICATION), work)
+    links = spark.createDataFrame([(1, "p1"), (2, "p1"), (1, "p2")], schemas.LINK_SITE)
+    # Made-up chat tokens.
+    users = spark.createDataFrame([(1, "ann", "tok-a", None), (2, "bob", "tok-b", None)], schemas.APP_USER)
+    land(spark, [(1, "p1", "s", "m", T, None), (2, "p2", "s", "n", T, None)], f"{work}/landing")
+
+    def run():
+        streams.start_alerts(source(spark, f"{work}/landing"), links, users, work, f"{work}/ckpt", T.date()).awaitTermination()
+
+    if crash == "after":
+        run()
+        forget_last_commit(f"{work}/ckpt")
+    else:
+        with monkeypatch.context() as m:
+            m.setattr(cycles, crash, lambda *a, **k: 1 / 0)
+            with pytest.raises(Exception, match="division by zero"):
+                run()
+    run()
+    assert sorted((r.plant_no, r.user_id) for r in streams.alerts_sent(spark, work).collect()) == [("p1", 1), ("p1", 2), ("p2", 1)]
+    assert sorted((r.id, r.plant_no) for r in cycles.read_ledger(spark, work).collect()) == [(1, "p1"), (2, "p1"), (3, "p2")]
+    assert outbox.read_outbox(spark, cycles.outbox_path(work)).count() == 3
