@@ -107,11 +107,12 @@ def mix(docs: DataFrame, sources: Column, size: Column, weights: Sequence[float]
     ``sources`` is the array of a document's sources (a null element is a
     source of its own).  Adds ``size``, ``source_size`` and ``target`` (of the
     first source), ``copies`` and ``taken``, the words taken with repeats.  A
-    document is taken whole, three times at most.  The choice depends on
+    document is taken three times at most, and whole but for one of each set of
+    sources: of that the mix takes the first words still wanted, ``part``.  The choice depends on
     ``doc_id`` and ``seed`` alone, so reruns agree.  Columns of those names
     are replaced.  An empty table stays empty.
     """
-    added = ["size", "source_size", "target", "copies", "taken"]
+    added = ["size", "source_size", "target", "copies", "part", "taken"]
     key = (F.shiftleft(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)), 22)
            + F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 22)))
     kept = [c for c in docs.columns if c not in added]
@@ -131,17 +132,19 @@ def mix(docs: DataFrame, sources: Column, size: Column, weights: Sequence[float]
     spark = docs.sparkSession
     table = [(g, sizes[members[g][0]], float(targets[members[g][0]]), int(plan[g][0]), cuts[g]) for g in groups]
     facts = spark.createDataFrame(table, "_group string, source_size long, target double, whole long, below long")
-    copies = F.col("whole") + ((F.col("_key") < F.col("below")) | F.col("picked").isNotNull()).cast("long")
+    complete = (F.col("_key") < F.col("below")) | F.coalesce(F.col("words") == F.col("size"), F.lit(False))
+    copies = F.col("whole") + complete.cast("long")
     return (rows.join(F.broadcast(facts), "_group").join(last, ["_group", "_key"], "left")
             .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(F.least("whole", F.lit(1))))
-            .withColumn("taken", F.col("copies") * F.col("size")).select(*kept, *added))
+            .withColumn("part", F.when(F.col("words") < F.col("size"), F.col("words")).otherwise(0))
+            .withColumn("taken", F.col("copies") * F.col("size") + F.col("part")).select(*kept, *added))
 
 
 def _cut(rows: DataFrame, needs: dict[str, int], counts: dict[str, int]) -> tuple[dict[str, int], DataFrame]:
     """Choose documents of each group in the order of their keys until ``needs`` words are taken.
 
     Returns the key below which all are taken, and the few documents picked
-    beyond it.  Each pass narrows the range around the last document taken,
+    beyond it with the ``words`` taken of each.  Each pass narrows the range around the last document taken,
     from sums over parts of it.
     """
     spark = rows.sparkSession
@@ -170,22 +173,33 @@ def _cut(rows: DataFrame, needs: dict[str, int], counts: dict[str, int]) -> tupl
                 wide.discard(g)
 
     def fill(frame: pd.DataFrame) -> pd.DataFrame:
-        """Take the next documents that still fit, so the rest is smaller than any left over."""
-        left, picked = int(frame["need"].iloc[0]), []
+        """Take the next documents that still fit, and the rest from the first that doesn't."""
+        left, words = int(frame["need"].iloc[0]), []
         frame = frame.sort_values("_key")
         for size in frame["size"]:
-            picked.append(size <= left)
-            left -= size if size <= left else 0
-        out = frame[picked]
-        return pd.DataFrame({"_group": out["_group"], "_key": out["_key"], "picked": 1})
+            words.append(size if size <= left else 0)
+            left -= words[-1]
+        if 0 in words:
+            words[words.index(0)] = left
+        return frame[["_group", "_key"]].assign(words=words).query("words > 0")
 
     some = {g for g in needs if state[g][2]}
     narrow = inside(some).select("_group", "_key", "size", "need")
-    picked = narrow.groupBy("_group").applyInPandas(fill, "_group string, _key long, picked int")
+    picked = narrow.groupBy("_group").applyInPandas(fill, "_group string, _key long, words long")
     return {g: s[0] for g, s in state.items()}, stored(picked.dropDuplicates(["_group", "_key"]), "mixture-last")
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix itself: each document of ``docs`` (with text and source) as often as it is taken."""
-    chosen = mix(docs, F.array("source"), word_count(F.col("text")), seed=seed)
-    return chosen.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    """The mix itself: each document of ``docs`` (with text and source) as often as it is taken.
+
+    A document that is taken in part is cut behind its last word taken.
+    """
+    chosen = mix(docs.select(F.struct("*").alias("_doc"), "doc_id", "source"), F.array("source"),
+                 word_count(F.col("_doc.text")), seed=seed)
+    copies = F.array_repeat(F.lit(0).cast("long"), F.col("copies").cast("int"))
+    cut = F.when(F.col("part") > 0, F.array("part")).otherwise(F.array().cast("array<long>"))
+    words = F.regexp_extract_all("_doc.text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
+    text = (F.when(F.col("_cut") > 0, F.array_join(F.slice(words, F.lit(1), F.col("_cut").cast("int")), ""))
+            .otherwise(F.col("_doc.text")))
+    return (chosen.withColumn("_cut", F.explode(F.concat(copies, cut)))
+            .select(*[text.alias(c) if c == "text" else F.col(f"_doc.`{c}`") for c in docs.columns]))

@@ -73,16 +73,17 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after the other, and the number of ids of each text."""
         texts = pc.fill_null(texts, "")
-        # Texts that spell out a special token are encoded whole, with the others of their batch.
-        if not self.by_piece or any(pc.any(pc.match_substring(texts, t, ignore_case=True)).as_py() for t in self.special):
+        # Texts that spell out a special token are encoded whole, with the others of their batch.  So are those
+        # with a capital I with a dot: it becomes two small characters, and marks after it belong to its word.
+        whole = [*self.special, "\u0130"]
+        if not self.by_piece or any(pc.any(pc.match_substring(texts, t, ignore_case=True)).as_py() for t in whole):
             ids = self._plain(texts.to_pylist())
             counts = np.fromiter(map(len, ids), np.int64, len(ids))
             return np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts
         if len(self.codes) > self.limit:
             self._forget()
         texts = pc.replace_substring(texts, "\n", " ")
-        # A capital I with a dot has two small characters; Arrow would keep only the first.
-        if self.lowers and not pc.any(pc.match_substring(texts, "\u0130")).as_py():
+        if self.lowers:
             texts = pc.utf8_lower(texts)
         texts = pc.replace_substring_regex(texts, CLOSING, r"\1 \2\3")
         pieces = pc.split_pattern(texts, " ")
