@@ -18,6 +18,8 @@ KEY_BITS, ROW_BITS = 40, 22
 BITS = KEY_BITS + ROW_BITS
 # Bits by which a shard can be split in one pass over the rows.
 STEP = 7
+# Rows of the directory, of some 20 bytes each, that are sent to every task; a longer one is joined by a shuffle.
+SENT_CELLS = 1 << 20
 
 
 def assign_shards(docs: DataFrame, key: str = "doc_id", size: str = "n_bytes",
@@ -39,7 +41,8 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", size: str = "n_bytes",
     depth, done = min(BITS, max(0, (total // limit).bit_length() - 1)), []
     while True:
         deepest = min(BITS, depth + STEP)
-        cells = _split(rows, depth, deepest, limit)
+        cells = stored(_split(rows, depth, deepest, limit), "directory")
+        cells = F.broadcast(cells) if cells.count() <= SENT_CELLS else cells
         placed = (rows.withColumn("_cell", _prefix(F.col("_bits"), deepest)).join(cells, "_cell").drop("_cell"))
         if deepest == BITS:
             done.append(placed)
