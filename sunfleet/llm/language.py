@@ -111,8 +111,9 @@ def label_words(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarr
     base = int(scores.sum(0).argmax())
     gain = np.cumsum(scores - scores[:, [base]], axis=0, dtype=np.float64)
     lowest = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
-    # Two stretches with one switch between them could do without the base language.
-    if (gain - lowest).max() <= penalty / 2:
+    # No stretch of words is worth a switch, nor are a beginning and an end that do without the base language.
+    ends = max(gain.max(), 0) + max((gain[-1] - gain).max(), 0)
+    if (gain - lowest).max() <= penalty and ends <= penalty:
         return np.full(len(scores), base)
     best, back = scores[0].astype(float), np.zeros(scores.shape, np.int64)
     own = np.arange(scores.shape[1])
