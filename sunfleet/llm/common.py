@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from sunfleet.session import new_workspace
 
-# Text handled at once inside a task: bounds the memory of a Python worker.
-SLICE_BYTES = 4 << 20
+# Text handled at once inside a task: bounds the memory of a Python worker, which
+# needs up to 60 times as much.
+SLICE_BYTES = 1 << 20
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

@@ -40,7 +40,7 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document packed into windows of 2,048 token ids."""
-    return packing.pack_documents(read_documents(spark, data_dir, "doc_id", "text"))
+    return packing.pack_documents(read_documents(spark, data_dir, "doc_id", "text")).drop("ids")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir, "doc_id", "source", "text")
     sizes = docs.select("doc_id", "source", mixture.word_count(F.col("text")).alias("size"))
     chosen = mixture.mix(sizes, F.array("source"), F.col("size"))
-    return chosen.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+    return chosen.select("doc_id", "size", "source_size", "target", "taken", "copies", "part", "source")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunfleet.llm.common import stored, text_slices
-from sunfleet.llm.tokens import read_tokenizer, text_encoder
+from sunfleet.llm.tokens import TextEncoder, read_tokenizer
 
 WINDOW = 2048
 OPEN_WINDOWS = 16
@@ -28,9 +28,10 @@ MERGED_WINDOWS = 4096
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()),
-                    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])
+                    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary()),
+                    ("unfinished", pa.bool_())])
 DDL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-       "sequence_id long, offset long, ids binary")
+       "sequence_id long, offset long, ids binary, unfinished boolean")
 
 
 class Packer:
@@ -41,12 +42,12 @@ class Packer:
         self.open: list[tuple[int, list]] = []  # tokens held, pieces
         self.rows: list[tuple] = []
 
-    def _emit(self, pieces: list, keep_ids: bool = False) -> None:
+    def _emit(self, pieces: list, unfinished: bool = False) -> None:
         offset = 0
         for doc, start, ids, total in pieces:
             data = ids.tobytes()
             self.rows.append((doc, start, len(ids), zlib.crc32(data), total, self.next_id, offset,
-                              data if keep_ids else None))
+                              data, unfinished))
             offset += len(ids)
         self.next_id += 1
 
@@ -69,14 +70,14 @@ class Packer:
             self._emit(self.open.pop(k)[1])
             start, ids = start + room, ids[room:]
 
-    def finish(self, keep_ids: bool) -> None:
+    def finish(self, unfinished: bool) -> None:
         """Merge the open windows into full ones; the last one may stay unfinished."""
         left, self.open, self.most = self.open, [], 1
         for _, pieces in sorted(left, key=lambda x: -x[0]):
             for piece in pieces:
                 self.add(*piece)
         for _, pieces in self.open:
-            self._emit(pieces, keep_ids)
+            self._emit(pieces, unfinished)
         self.open = []
 
     def take(self) -> pa.RecordBatch:
@@ -91,8 +92,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
 
     A document is its text's ids and one end-of-document id, so a null or
     empty text still gives one id.  Each id lies in exactly one piece; a piece
-    is a row with its document, place, length, checksum (of little-endian
-    unsigned 32-bit ids), sequence and offset there.  Documents may be cut
+    is a row with its document, place, length, ids (little-endian unsigned 32-bit
+    numbers) and their checksum, sequence and offset there.  Documents may be cut
     anywhere; only the last sequence of a merging task can stay short.
     Repeated rows are packed as often as they occur; other columns are
     ignored.  Sequence ids are unique, with gaps.
@@ -100,7 +101,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
     model = read_tokenizer(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(model)
+        encoder = TextEncoder(model)  # its memory ends with the task
         packer = Packer(window, open_windows, TaskContext.get().partitionId() << 32)
         for batch in text_slices(batches):
             flat, counts = encoder.encode(batch.column("text"))
@@ -109,8 +110,9 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
                 ids = np.append(flat[end - count:end], np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 packer.add(doc, 0, ids, count + 1)
             yield packer.take()
-        packer.finish(keep_ids=True)
+        packer.finish(unfinished=True)
         yield packer.take()
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(window, open_windows, (1 << 62) + (TaskContext.get().partitionId() << 32))
@@ -118,12 +120,12 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
             for row in batch.to_pylist():
                 packer.add(row["doc_id"], row["start"], np.frombuffer(row["ids"], "<u4"), row["doc_tokens"])
             yield packer.take()
-        packer.finish(keep_ids=False)
+        packer.finish(unfinished=False)
         yield packer.take()
 
     pieces = stored(docs.select("doc_id", "text").mapInArrow(pack, DDL), "packed")
-    left = pieces.filter(F.col("ids").isNotNull())
+    left = pieces.filter("unfinished")
     windows = left.agg(F.countDistinct("sequence_id")).first()[0]
     merged = (left.repartition(1 + windows // MERGED_WINDOWS, "sequence_id")
               .sortWithinPartitions("sequence_id", "offset").mapInArrow(merge, DDL))
-    return pieces.filter(F.col("ids").isNull()).unionByName(merged).drop("ids")
+    return pieces.filter("not unfinished").unionByName(merged).drop("unfinished")

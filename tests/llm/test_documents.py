@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sunfleet.llm import jaccard, language, mixture, order, packing, passages, sharding, toxicity
 from sunfleet.llm.suffixes import suffix_array
@@ -154,12 +157,49 @@ def test_mixture_comes_near_its_targets(spark, docs, nothing):
     frame = spark.createDataFrame(rows, "doc_id long, source string, size long")
     chosen = mixture.mix(frame, F.array("source"), F.col("size"))
     for r in chosen.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"), F.max("copies").alias("most")).collect():
-        assert abs(r.taken - r.target) <= 50 and r.most <= 3
+        assert abs(r.taken - r.target) <= 1 and r.most <= 3
     assert mixture.target_words({"a": 1, "b": 98, None: 1}) == {"a": 3.0, "b": 94.0, None: 3.0}
     assert mixture.mixed_documents(docs).columns == docs.columns
     assert mixture.mixed_documents(nothing).count() == 0
 
 
+def test_a_long_document_is_taken_in_part(spark):
+    rows = [(1, " ".join(f"w{k}" for k in range(1000)), "en", "a", 0), (2, "one two\n three", "en", "b", 0)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("size", F.lit("kept"))
+    target = mixture.target_words({"a": 1000, "b": 3})["a"]
+    mixed = {r.doc_id: r for r in mixture.mixed_documents(docs).filter("doc_id = 1").collect()}
+    assert abs(len(mixed[1].text.split()) - target) <= 1 and rows[0][1].startswith(mixed[1].text)
+    assert mixed[1]["size"] == "kept"
+
+
+def test_ids_equal_those_of_the_tokenizer(spark):
+    """Also where small letters are longer than capitals."""
+    texts = ["BİLDİRİ.", "İ, x", "Plain words, (with) marks! It's 3.5\n\ttabs", "Σας ΟΔΟΣ.", "", "ﬁne…"]
+    model = read_tokenizer()
+    flat, counts = text_encoder(model).encode(pa.array(texts))
+    plain = [e.ids for e in Tokenizer.from_str(model).encode_batch(texts, add_special_tokens=False)]
+    assert np.split(flat, np.cumsum(counts)[:-1])[0].tolist() == plain[0]
+    assert flat.tolist() == [i for ids in plain for i in ids]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    found: dict[int, dict] = {}
+    for r in packing.pack_documents(docs, window=4).collect():
+        found.setdefault(r.doc_id, {})[r.start] = np.frombuffer(r.ids, "<u4").tolist()
+    joined = {doc: [i for start in sorted(pieces) for i in pieces[start]] for doc, pieces in found.items()}
+    assert joined == {k: [*ids, 1] for k, ids in enumerate(plain)}
+
+
+def test_two_languages_may_share_a_text():
+    scores = np.array([[11.0, 0, -20], [-20, 0, 11]])
+    assert language.label_words(scores, 12).tolist() == [0, 2]
+    draw = np.random.default_rng(4)
+    for _ in range(300):
+        scores = draw.integers(-9, 9, size=(draw.integers(1, 6), 3)).astype(float)
+        paths = list(product(range(3), repeat=len(scores)))
+        worth = [sum(scores[k, i] for k, i in enumerate(p)) - 7 * sum(a != b for a, b in pairwise(p)) for p in paths]
+        found = tuple(language.label_words(scores, 7).tolist())
+        assert worth[paths.index(found)] == max(worth)
+
+
 def test_overlapping_sources_share_what_only_one_of_them_needs():
     taken = mixture.route({"a": 100, "b": 100, "ab": 100}, {"a": ["a"], "b": ["b"], "ab": ["a", "b"]}, {"a": 200, "b": 100})
     assert taken == {"a": 100, "b": 100, "ab": 100}
