@@ -364,3 +364,20 @@ def alert_coverage(warn: DataFrame, ledger: DataFrame, links: DataFrame, users:
     return (days.join(sent, ["plant_no", "day"], "left").join(reached, "plant_no", "left")
             .fillna(0, ["ledger_rows", "reachable"])
             .select("plant_no", "day", "warn_count", "reachable", "ledger_rows", status.alias("status")))
+
+
+def missed_recipients(ledger: DataFrame, links: DataFrame, users: DataFrame) -> DataFrame:
+    """Subscribers with a usable chat token whom none of a plant's alerts of a day names.
+
+    One successful send silences the plant for everybody that day.  The ledger
+    holds user ids as text; what isn't an integer names nobody.  Links and users
+    count as they are now, for every day.
+    """
+    dated = ledger.filter(F.col("plant_no").isNotNull()).select("plant_no", F.to_date("created_at").alias("day"), "sent_at", "user_id")
+    days = dated.groupBy("plant_no", "day").agg(F.min("sent_at").alias("first_sent_at"))
+    named = F.regexp_extract("user_id", r"\A *([+-]?[0-9]+) *\z", 1).try_cast("bigint")
+    told = dated.select("plant_no", "day", named.alias("user_id")).filter(F.col("user_id").isNotNull())
+    people = users.filter(usable_token(F.col("line_token"))).select(F.col("id").alias("user_id"), "user_name", "line_token")
+    subscribed = links.select("plant_no", "user_id").distinct().join(people, "user_id")
+    return (days.join(subscribed, "plant_no").join(told, ["plant_no", "day", "user_id"], "left_anti")
+            .select("plant_no", "day", "user_id", "user_name", "line_token", "first_sent_at"))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.operators import access, alerts, catalog, ingest, mutations, relational
+from sunfleet.operators import access, alerts, catalog, ingest, mutations, relational, reports
 from sunfleet.sources.sql import run_statement
 from sunfleet.sources.tables import Tables, read_table
 
@@ -92,6 +92,39 @@ def alert_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_coverage(t.warn, t.notification, t.link_site, t.app_user)
 
 
+def missed_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alerted plant and day, the subscribers whom no alert reached."""
+    t = Tables(spark, data_dir)
+    return alerts.missed_recipients(t.notification, t.link_site, t.app_user)
+
+
+def capacity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equipment and installed capacity of each site, each company and the fleet."""
+    t = Tables(spark, data_dir)
+    return reports.capacity_report(t.sites, t.company, t.equipment)
+
+
+def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every id that should name a row of another table but doesn't."""
+    t = Tables(spark, data_dir)
+    kinds = {k: t.equipment.filter(F.col("kind") == k) for k in ("node", "device", "mppt", "ssc")}
+    return reports.orphans({
+        "notification.warn_id": (t.notification, "warn_id", t.warn),
+        "link_site.user_id": (t.link_site, "user_id", t.app_user),
+        "user_site_access.user_id": (t.user_site_access, "user_id", t.users),
+        "company_users.user_id": (t.company_users, "user_id", t.users),
+        "user_site_access.site_id": (t.user_site_access, "site_id", t.sites),
+        "company_users.company_id": (t.company_users, "company_id", t.company),
+        "sites.investment_company_id": (t.sites, "investment_company_id", t.company),
+        "sites.om_company_id": (t.sites, "om_company_id", t.company),
+        "sites.location_id": (t.sites, "location_id", t.location),
+        "node.site_id": (kinds["node"], "site_id", t.sites),
+        "device.parent_id": (kinds["device"], "parent_id", kinds["node"]),
+        "mppt.parent_id": (kinds["mppt"], "parent_id", kinds["device"]),
+        "ssc.parent_id": (kinds["ssc"], "parent_id", kinds["mppt"]),
+    })
+
+
 def resolve_accounts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web account with its logins and the latest expiry."""
     t = Tables(spark, data_dir)

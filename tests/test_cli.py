@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
+from sunfleet import __main__ as cli
 from sunfleet.__main__ import available, main
+from sunfleet.plans import jobs
 
 
 def test_runner_lists_only_runnable_jobs():
-    jobs = available()
-    assert {"pending_alerts", "search_sites", "alert_cycle", "ingest_warnings"} <= set(jobs)
-    assert "open_store" not in jobs and "warning_patches" in jobs
+    found = available()
+    assert {"pending_alerts", "search_sites", "alert_cycle", "ingest_warnings"} <= set(found)
+    assert "open_store" not in found and "warning_patches" in found
 
 
 def test_runner_writes_the_result(spark, small_dir):
@@ -18,3 +22,11 @@ def test_runner_writes_the_result(spark, small_dir):
     main(["daily_plant_summary", "--data", small_dir, "--out", out, "--day", "2025-05-28"])
     stored = spark.read.parquet(out)
     assert stored.columns[:2] == ["plant_no", "warn_id"] and stored.count() > 0
+
+
+def test_any_parameter_can_be_set():
+    given = cli.parameters(jobs.list_files, ["type_=月報", "year=2024", "month="])
+    assert given == {"type_": "月報", "year": 2024, "month": None}
+    assert cli.parameters(jobs.search_sites, ["word=光電", "size=5"]) == {"word": "光電", "size": 5}
+    with pytest.raises(SystemExit):
+        cli.parameters(jobs.capacity_report, ["year=2024"])
