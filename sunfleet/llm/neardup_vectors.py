@@ -94,12 +94,13 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
                          ).mapInArrow(work, ROWS)
 
 
-def _balls(rows: DataFrame, most: float) -> DataFrame:
-    """(row, ball) for the rows that lie within the angle ``most`` of a centre that many lie near.
+def _balls(rows: DataFrame, most: float, least: int, split: bool) -> DataFrame:
+    """(row, ball) for the rows within the angle ``most`` of a centre that ``least`` or more lie near.
 
     A ball is named by the row at its centre.  Rows are dealt by their place and
     then at random, so that a crowd fills blocks of its own and each block has
-    some of it among its possible centres.
+    some of it among its possible centres.  ``split`` deals one place to many
+    tasks if need be.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, "key", BLOCK):
@@ -109,7 +110,7 @@ def _balls(rows: DataFrame, most: float) -> DataFrame:
             while True:
                 crowd = near.sum(axis=0)
                 centre = int(np.argmax(crowd))
-                if crowd[centre] < BALL:
+                if crowd[centre] < least:
                     break
                 ball[near[:, centre]] = row[centre]
                 near[near[:, centre]] = False
@@ -118,7 +119,8 @@ def _balls(rows: DataFrame, most: float) -> DataFrame:
 
     key = F.concat_ws(":", "space", "cell")
     dealt = rows.select("row", "unit", key.alias("key"), F.xxhash64("row").alias("chance"))
-    return (dealt.repartitionByRange("key", "chance").sortWithinPartitions("key", "chance").drop("chance")
+    dealt = dealt.repartitionByRange("key", "chance") if split else dealt.repartition("key")
+    return (dealt.sortWithinPartitions("key", "chance").drop("chance")
             .mapInArrow(work, "row long, ball long"))
 
 
@@ -141,10 +143,11 @@ def _gathered(rows: DataFrame, cosine: float) -> DataFrame:
     """``rows`` with the ``ball`` of each, itself if it is alone, and its ``cosine`` to the centre."""
     most = np.arccos(cosine) / 2 - 1e-6
     units = rows.select(F.col("row").alias("ball"), F.col("unit").alias("centre"))
-    first = stored(_balls(rows, most), "balls")
-    # A crowd fills many blocks; its centres are gathered again, and members move where they are near enough.
+    first = stored(_balls(rows, most, BALL, split=True), "balls")
+    # A crowd fills many blocks.  Its centres, one for thousands of rows, are gathered again, and
+    # members move where they are near enough.
     centres = rows.join(first.select(F.col("ball").alias("row")).distinct(), "row", "left_semi")
-    merged = stored(_balls(centres, most), "balls").select(F.col("row").alias("ball"), F.col("ball").alias("_to"))
+    merged = stored(_balls(centres, most, 2, split=False), "balls").select(F.col("row").alias("ball"), F.col("ball").alias("_to"))
     moved = first.join(merged, "ball", "left").select("row", F.explode(F.array_distinct(F.array(
         "ball", F.coalesce("_to", "ball")))).alias("ball"), F.col("_to").alias("_to"))
     near = _with_angle(moved.join(rows.select("row", "unit"), "row").join(units, "ball"), "unit", "centre")
@@ -283,7 +286,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                                    pa.array(_angle(block.column("_c").to_numpy()))],
                                   names=["p", "space", "unit", "half", "size", "radius"])
 
-    points = stored(centres.join(size, "p").select("p", "space", "unit", "size", "_c").mapInArrow(
+    points = stored(centres.join(size, "p").select("p", "space", "unit", "size", "_c").sortWithinPartitions("space").mapInArrow(
         halved, "p long, space string, unit binary, half binary, size long, radius double"), "points")
     side = [points.select(F.col("p").alias(k), F.col("unit").alias(f"{k}_unit"), F.col("size").alias(f"{k}_size"),
                           F.col("radius").alias(f"{k}_radius")) for k in "pq"]
