@@ -6,8 +6,11 @@ import io
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
+from sunfleet.operators import mutations
 from sunfleet.plans import jobs
+from sunfleet.sources.tables import Tables
 
 BATCH_JOBS = [
     "pending_alerts", "unsent_warnings", "daily_plant_summary", "daily_summary_history",
@@ -16,10 +19,17 @@ BATCH_JOBS = [
     "site_cards", "granted_sites", "visible_sites", "user_site_scope", "sites_and_companies",
     "granted_companies", "search_sites", "count_sites", "search_sites_page",
     "search_sites_fallback", "search_sites_fallback_paged", "list_files", "file_months",
-    "file_years", "latest_per_key", "paginate", "paginate_with_total", "delete_where", "run_sql",
+    "file_years", "latest_per_key", "paginate", "paginate_with_total", "run_sql", "missed_recipients",
+    "capacity_report", "orphan_check",
 ]
 
 
+def deletion(spark, data_dir):
+    """What a conditional deletion leaves, before it is stored."""
+    ledger = Tables(spark, data_dir).notification
+    return mutations.delete_where(ledger, F.col("created_at") > F.col("sent_at"))[0]
+
+
 def plan_text(df) -> str:
     out = io.StringIO()
     with redirect_stdout(out):
@@ -27,9 +37,9 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
+@pytest.mark.parametrize("name", [*BATCH_JOBS, "deletion"])
 def test_no_python_and_no_unplanned_product(spark, small_dir, name):
-    text = plan_text(getattr(jobs, name)(spark, small_dir))
+    text = plan_text((deletion if name == "deletion" else getattr(jobs, name))(spark, small_dir))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in text
     if name != "user_site_scope":
