@@ -40,7 +40,7 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document packed into windows of 2,048 token ids."""
-    return packing.pack_documents(read_documents(spark, data_dir, "doc_id", "text")).drop("ids")
+    return packing.pack_documents(read_documents(spark, data_dir, "doc_id", "text"), remember=True).drop("ids")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunfleet.llm.common import stored, text_slices
-from sunfleet.llm.tokens import TextEncoder, read_tokenizer
+from sunfleet.llm.tokens import TextEncoder, read_tokenizer, text_encoder
 
 WINDOW = 2048
 OPEN_WINDOWS = 16
@@ -87,7 +87,7 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW,
-                   open_windows: int = OPEN_WINDOWS) -> DataFrame:
+                   open_windows: int = OPEN_WINDOWS, remember: bool = False) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of at most ``window`` token ids.
 
     A document is its text's ids and one end-of-document id, so a null or
@@ -96,12 +96,13 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
     numbers) and their checksum, sequence and offset there.  Documents may be cut
     anywhere; only the last sequence of a merging task can stay short.
     Repeated rows are packed as often as they occur; other columns are
-    ignored.  Sequence ids are unique, with gaps.
+    ignored.  Sequence ids are unique, with gaps.  With ``remember``, Python
+    workers keep known words for their next tasks: faster, for some 230 MB each.
     """
     model = read_tokenizer(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(model)  # its memory ends with the task
+        encoder = (text_encoder if remember else TextEncoder)(model)
         packer = Packer(window, open_windows, TaskContext.get().partitionId() << 32)
         for batch in text_slices(batches):
             flat, counts = encoder.encode(batch.column("text"))
