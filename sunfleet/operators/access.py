@@ -10,7 +10,9 @@ and de-duplicated on ``(user_id, site_id)``; an OR across grant kinds is a
 union of two joins, never a users-by-sites product.  Staff see every card,
 so their pages and counts are computed once from the matching cards and then
 given to each staff user, instead of pairing every staff user with every
-site first.
+site first.  Searches and counts work the same way for members of a company:
+each company's matching sites are ranked and counted once, and its members
+merge the short lists or add up the counts.
 """
 
 from __future__ import annotations
@@ -25,19 +27,24 @@ from sunfleet.session import BUSINESS_UTC_OFFSET_HOURS
 CARD_COLS = ["site_id", "investment_company_id", "name", "report_total_device", "location_id",
              "bulk_sale_default_rate", "zip_code", "city_name", "area_name", "longitude",
              "latitude", "distinguish", "company"]
+INVESTS, MAINTAINS = "investment_company_id", "om_company_id"
 STAFF = 1
 MAINTENANCE = (4, 5)
 
 
 def site_cards(sites: DataFrame, location: DataFrame, company: DataFrame) -> DataFrame:
     """Each site with its location and investing company; sites missing either are absent."""
+    return _cards_with_maintainer(sites, location, company).select(*CARD_COLS)
+
+
+def _cards_with_maintainer(sites: DataFrame, location: DataFrame, company: DataFrame) -> DataFrame:
     loc = location.select(F.col("id").alias("location_id"), "zip_code", "city_name", "area_name",
                           "longitude", "latitude", "distinguish")
     comp = company.select(F.col("id").alias("investment_company_id"), F.col("name").alias("company"))
     cards = (sites.withColumnRenamed("id", "site_id")
              .join(loc, "location_id")
              .join(comp, "investment_company_id"))
-    return cards.select(*CARD_COLS)
+    return cards.select(*CARD_COLS, MAINTAINS)
 
 
 def _with_cards(pairs: DataFrame, cards: DataFrame) -> DataFrame:
@@ -49,9 +56,13 @@ def direct_pairs(access: DataFrame) -> DataFrame:
     return access.select("user_id", "site_id").distinct()
 
 
+def _memberships(members: DataFrame) -> DataFrame:
+    return members.select("user_id", "company_id").filter(F.col("company_id").isNotNull()).distinct()
+
+
 def company_pairs(members: DataFrame, sites: DataFrame, site_company_col: str) -> DataFrame:
     """(user, site) for every site whose ``site_company_col`` is a company of the user."""
-    m = members.select("user_id", "company_id").filter(F.col("company_id").isNotNull()).distinct()
+    m = _memberships(members)
     s = sites.select(F.col("id").alias("site_id"), F.col(site_company_col).alias("company_id"))
     return m.join(s, "company_id").select("user_id", "site_id")
 
@@ -87,6 +98,11 @@ def _not_maintenance() -> Column:
     return F.col("group_id").isNull() | ~F.col("group_id").isin(*MAINTENANCE)
 
 
+def _by_grants() -> Column:
+    """Roles that may search what they are granted: all but staff and maintenance."""
+    return F.col("group_id").isNull() | ~F.col("group_id").isin(STAFF, *MAINTENANCE)
+
+
 def visible_pairs(users: DataFrame, access: DataFrame, members: DataFrame,
                   sites: DataFrame) -> DataFrame:
     """Roles 4 and 5 see what their company maintains; every other role its grants."""
@@ -110,8 +126,7 @@ def scoped_pairs(users: DataFrame, access: DataFrame, members: DataFrame,
                  sites: DataFrame) -> DataFrame:
     """Search scope of users other than staff: maintained sites or granted sites."""
     maintained = _for_users(company_pairs(members, sites, "om_company_id"), users, _maintenance())
-    others = _for_users(granted_pairs(access, members, sites), users,
-                        F.col("group_id").isNull() | ~F.col("group_id").isin(STAFF, *MAINTENANCE))
+    others = _for_users(granted_pairs(access, members, sites), users, _by_grants())
     return maintained.unionByName(others)
 
 
@@ -165,60 +180,77 @@ def _zip_order() -> list[Column]:
     return [F.col("zip_code").asc_nulls_last(), F.col("site_id").asc()]
 
 
-def _scoped_matches(users: DataFrame, access: DataFrame, members: DataFrame, sites: DataFrame,
-                    location: DataFrame, company: DataFrame,
-                    predicate: Column) -> tuple[DataFrame, DataFrame]:
-    """The matching cards, and the (user, card) pairs of non-staff users that match."""
-    matching = site_cards(sites, location, company).filter(predicate)
-    return matching, _with_cards(scoped_pairs(users, access, members, sites), matching)
+def _company_sites(matching: DataFrame) -> DataFrame:
+    """Each matching card under the company that invests in it and the one that maintains it."""
+    companies = F.create_map(F.lit(INVESTS), F.col(INVESTS), F.lit(MAINTAINS), F.col(MAINTAINS))
+    return (matching.select(F.explode(companies).alias("link", "company_id"), "site_id", "zip_code")
+            .filter(F.col("company_id").isNotNull()))
 
 
-def _pages(users: DataFrame, matching: DataFrame, scoped: DataFrame, offset: int,
-           size: int) -> DataFrame:
-    pages = page_per_group(scoped, ["user_id"], _zip_order(), offset, size)
-    staff_page = paginate(matching, _zip_order(), offset, size)
-    staff = staff_users(users).crossJoin(staff_page)
-    return (pages.unionByName(staff.select(*pages.columns))
-            .withColumn("pos", F.col("pos").cast("int")))
+def _scope(users: DataFrame, access: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What users other than staff may search: (user, link, company) and single (user, site) grants."""
+    belongs = _memberships(members)
+    companies = (_for_users(belongs, users, _maintenance()).withColumn("link", F.lit(MAINTAINS)).unionByName(
+        _for_users(belongs, users, _by_grants()).withColumn("link", F.lit(INVESTS))))
+    return companies, _for_users(direct_pairs(access), users, _by_grants())
 
 
-def _counts(users: DataFrame, matching: DataFrame, scoped: DataFrame) -> DataFrame:
-    per_user = scoped.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    staff_total = matching.agg(F.count(F.lit(1)).alias("_staff_n"))
-    everyone = _roles(users).crossJoin(F.broadcast(staff_total))
-    out = everyone.join(per_user, "user_id", "left")
-    n = F.when(F.col("group_id") == STAFF, F.col("_staff_n")).otherwise(F.coalesce("_n", F.lit(0)))
-    return out.select("user_id", n.cast("bigint").alias("site_count"))
+def _pages_in_scope(companies: DataFrame, grants: DataFrame, matching: DataFrame, offset: int,
+                    size: int) -> DataFrame:
+    """One page of matching cards per user.
+
+    A site on a user's page is as high or higher in the list of the company it
+    comes from, so the first ``offset + size`` sites of each company suffice.
+    """
+    lists = page_per_group(_company_sites(matching), ["link", "company_id"], _zip_order(), 0, offset + size)
+    columns = ["user_id", "site_id", "zip_code"]
+    candidates = (companies.join(lists, ["link", "company_id"]).select(*columns)
+                  .unionByName(grants.join(matching, "site_id").select(*columns)).distinct())
+    page = page_per_group(candidates, ["user_id"], _zip_order(), offset, size)
+    return _with_cards(page.select("user_id", "site_id", F.col("pos").cast("int").alias("pos")), matching)
+
+
+def _counts_in_scope(companies: DataFrame, grants: DataFrame, matching: DataFrame) -> DataFrame:
+    """(user, number of matching cards): sums over companies, plus the grants that these don't cover."""
+    sizes = _company_sites(matching).groupBy("link", "company_id").agg(F.count(F.lit(1)).alias("_n"))
+    invested = companies.filter(F.col("link") == INVESTS)
+    others = (grants.join(matching.select("site_id", F.col(INVESTS).alias("company_id")), "site_id")
+              .join(invested, ["user_id", "company_id"], "left_anti"))
+    return (companies.join(sizes, ["link", "company_id"]).select("user_id", "_n")
+            .unionByName(others.select("user_id", F.lit(1).cast("bigint").alias("_n")))
+            .groupBy("user_id").agg(F.sum("_n").alias("_n")))
 
 
 def search_sites(users: DataFrame, access: DataFrame, members: DataFrame, sites: DataFrame,
                  location: DataFrame, company: DataFrame, predicate: Column,
                  offset: int = 0, size: int = 10) -> DataFrame:
     """One page per user of the matching cards in their scope, by zip code then site id."""
-    matching, scoped = _scoped_matches(users, access, members, sites, location, company, predicate)
-    return _pages(users, matching, scoped, offset, size)
+    matching = _cards_with_maintainer(sites, location, company).filter(predicate)
+    pages = _pages_in_scope(*_scope(users, access, members), matching, offset, size)
+    staff_page = paginate(matching, _zip_order(), offset, size).withColumn("pos", F.col("pos").cast("int"))
+    return pages.unionByName(staff_users(users).crossJoin(staff_page).select(*pages.columns))
 
 
 def count_sites(users: DataFrame, access: DataFrame, members: DataFrame, sites: DataFrame,
                 location: DataFrame, company: DataFrame, predicate: Column) -> DataFrame:
     """Per users row, the number of matching cards in scope; 0 when none."""
-    matching, scoped = _scoped_matches(users, access, members, sites, location, company, predicate)
-    return _counts(users, matching, scoped)
+    matching = _cards_with_maintainer(sites, location, company).filter(predicate)
+    staff_total = matching.agg(F.count(F.lit(1)).alias("_staff_n"))
+    out = (_roles(users).crossJoin(F.broadcast(staff_total))
+           .join(_counts_in_scope(*_scope(users, access, members), matching), "user_id", "left"))
+    n = F.when(F.col("group_id") == STAFF, F.col("_staff_n")).otherwise(F.coalesce("_n", F.lit(0)))
+    return out.select("user_id", n.cast("bigint").alias("site_count"))
 
 
 def search_sites_page(users: DataFrame, access: DataFrame, members: DataFrame, sites: DataFrame,
                       location: DataFrame, company: DataFrame, predicate: Column,
                       offset: int = 0, size: int = 10) -> DataFrame:
-    """A user's page of the search with the total matches and number of pages.
-
-    Pages and totals come from the same scoped matches, so they agree and
-    Spark can share the work behind them.
-    """
-    matching, scoped = _scoped_matches(users, access, members, sites, location, company, predicate)
-    totals = _counts(users, matching, scoped).select(
+    """A user's page of the search with the total matches and number of pages."""
+    tables = (users, access, members, sites, location, company, predicate)
+    totals = count_sites(*tables).select(
         "user_id", F.col("site_count").alias("total"),
         F.ceil(F.col("site_count") / F.lit(size)).cast("bigint").alias("page_total"))
-    return _pages(users, matching, scoped, offset, size).join(totals, "user_id")
+    return search_sites(*tables, offset, size).join(totals, "user_id")
 
 
 def sites_and_companies(users: DataFrame, access: DataFrame, members: DataFrame,
@@ -261,17 +293,36 @@ def search_sites_fallback(users: DataFrame, access: DataFrame, members: DataFram
     return sites_and_companies(users, access, members, sites, location, company, predicate)
 
 
-def search_sites_fallback_paged(fallback: DataFrame, offset: int = 0, size: int = 10) -> DataFrame:
-    """One page per user of the fallback search; the fallback is decided before paging."""
-    return (page_per_group(fallback, ["user_id"], _zip_order(), offset, size)
-            .withColumn("pos", F.col("pos").cast("int")))
+def _fallback_scope(users: DataFrame, access: DataFrame, members: DataFrame,
+                    matching: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As ``_scope``, for the fallback search: companies only for users without a matching grant."""
+    known = _roles(users).select("user_id")
+    grants = (direct_pairs(access).join(known, "user_id", "left_semi")
+              .join(matching.select("site_id"), "site_id", "left_semi").select("user_id", "site_id"))
+    companies = (_memberships(members).join(known, "user_id", "left_semi")
+                 .join(grants.select("user_id"), "user_id", "left_anti").withColumn("link", F.lit(INVESTS)))
+    return companies, grants
 
 
-def count_per_user(users: DataFrame, rows: DataFrame, name: str = "site_count") -> DataFrame:
-    """Rows per users row, 0 when none."""
-    counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+def search_sites_fallback_paged(users: DataFrame, access: DataFrame, members: DataFrame, sites: DataFrame,
+                                location: DataFrame, company: DataFrame, predicate: Column,
+                                offset: int = 0, size: int = 10) -> DataFrame:
+    """One page per user of the fallback search; the fallback is decided before paging."""
+    matching = _cards_with_maintainer(sites, location, company).filter(predicate)
+    companies, grants = _fallback_scope(users, access, members, matching)
+    pages = _pages_in_scope(companies, grants, matching, offset, size)
+    granted = grants.select("user_id", F.lit("direct").alias("_direct")).distinct()
+    return (pages.join(granted, "user_id", "left")
+            .select("user_id", *CARD_COLS, F.coalesce("_direct", F.lit("company")).alias("source"), "pos"))
+
+
+def search_sites_fallback_count(users: DataFrame, access: DataFrame, members: DataFrame, sites: DataFrame,
+                                location: DataFrame, company: DataFrame, predicate: Column) -> DataFrame:
+    """Per users row, the number of cards that the fallback search returns; 0 when none."""
+    matching = _cards_with_maintainer(sites, location, company).filter(predicate)
+    counts = _counts_in_scope(*_fallback_scope(users, access, members, matching), matching)
     return (_roles(users).select("user_id").join(counts, "user_id", "left")
-            .select("user_id", F.coalesce("_n", F.lit(0)).cast("bigint").alias(name)))
+            .select("user_id", F.coalesce("_n", F.lit(0)).cast("bigint").alias("site_count")))
 
 
 def role_permissions(group_permissions: DataFrame, permissions: DataFrame) -> DataFrame:

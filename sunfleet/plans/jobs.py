@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.operators import access, alerts, catalog, ingest, mutations, relational, reports
+from sunfleet.operators import access, alerts, catalog, incidents, ingest, mutations, relational, reports
 from sunfleet.sources.sql import run_statement
 from sunfleet.sources.tables import Tables, read_table
 
@@ -98,6 +98,12 @@ def missed_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.missed_recipients(t.notification, t.link_site, t.app_user)
 
 
+def incident_history(spark: SparkSession, data_dir: str, gap_minutes: int = 60) -> DataFrame:
+    """Each plant's warnings joined into incidents, and when somebody was first told."""
+    t = Tables(spark, data_dir)
+    return incidents.incident_history(t.warn, t.notification, dt.timedelta(minutes=gap_minutes))
+
+
 def capacity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equipment and installed capacity of each site, each company and the fleet."""
     t = Tables(spark, data_dir)
@@ -211,14 +217,14 @@ def search_sites_fallback_city_substring(spark: SparkSession, data_dir: str, **s
 def search_sites_fallback_paged(spark: SparkSession, data_dir: str, offset: int = 0,
                                 size: int = 10, **search) -> DataFrame:
     """One page per user of the fallback search."""
-    return access.search_sites_fallback_paged(
-        search_sites_fallback(spark, data_dir, **search), offset, size)
+    pred = access.site_search(**(search or DEFAULT_FALLBACK_SEARCH))
+    return access.search_sites_fallback_paged(*_site_tables(spark, data_dir), pred, offset, size)
 
 
 def search_sites_fallback_count(spark: SparkSession, data_dir: str, **search) -> DataFrame:
     """Per user, how many cards the fallback search returns."""
-    users = Tables(spark, data_dir).users
-    return access.count_per_user(users, search_sites_fallback(spark, data_dir, **search))
+    pred = access.site_search(**(search or DEFAULT_FALLBACK_SEARCH))
+    return access.search_sites_fallback_count(*_site_tables(spark, data_dir), pred)
 
 
 # Report catalog ------------------------------------------------------------
