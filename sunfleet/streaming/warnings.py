@@ -9,8 +9,6 @@ stream, whose output adds to what is stored.
 from __future__ import annotations
 
 import datetime as dt
-import json
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sunfleet import schemas
 from sunfleet.plans import cycles, ingest
 from sunfleet.sources.runs import read_runs, write_run
+from sunfleet.streaming.batches import start_batches
 
 FIRST_ALERT = T.StructType([
     T.StructField("plant_no", T.StringType()),
@@ -36,20 +35,6 @@ DAILY_COUNT = T.StructType([
 NEWEST = T.StructType([T.StructField("newest", T.DateType())])
 
 
-def _start(df: DataFrame, checkpoint: str, trigger: dict | None, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
-    """Call ``handle`` with every micro-batch and its name, which a replay has again."""
-    names: list[str] = []
-
-    def named(batch: DataFrame, number: int) -> None:
-        if not names:  # Spark keeps the stream's id with its checkpoint
-            text = df.sparkSession.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
-            names.append(json.loads(text)["id"])
-        handle(batch, f"{names[0]}-{number:09d}")
-
-    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(named)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
 def _path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}"
 
@@ -76,7 +61,7 @@ def start_first_alerts(warn_stream: DataFrame, store: str, checkpoint: str,
                           & (firsts["day"] == seen["day"]), "left_anti")
         write_run(new, path, run, "day")
 
-    return _start(warn_stream, checkpoint, trigger, handle)
+    return start_batches(warn_stream, checkpoint, trigger, handle)
 
 
 def first_alerts(spark: SparkSession, store: str) -> DataFrame:
@@ -111,7 +96,7 @@ def start_daily_counts(warn_stream: DataFrame, store: str, checkpoint: str, trig
         write_run(added, counts, run)
         write_run(dated.agg(F.max("day").alias("newest")), newest, run)
 
-    return _start(warn_stream, checkpoint, trigger, handle)
+    return start_batches(warn_stream, checkpoint, trigger, handle)
 
 
 def daily_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -130,8 +115,8 @@ def start_ingest(requests_stream: DataFrame, base_warn: DataFrame, store: str, c
     """
     spark = requests_stream.sparkSession
     ingest.open_warnings(base_warn, store)
-    return _start(requests_stream, checkpoint, trigger,
-                  lambda batch, run: ingest.take_in(spark, batch, store, run, wait=True))
+    return start_batches(requests_stream, checkpoint, trigger,
+                         lambda batch, run: ingest.take_in(spark, batch, store, run, wait=True))
 
 
 def start_alerts(warn_stream: DataFrame, links: DataFrame, users: DataFrame, store: str,
@@ -151,7 +136,7 @@ def start_alerts(warn_stream: DataFrame, links: DataFrame, users: DataFrame, sto
         stored = read_runs(spark, path, schemas.with_day(schemas.WARN)).drop("run")
         cycles.run_alert_cycle(spark, stored, links, users, store, day, when, run)
 
-    return _start(warn_stream, checkpoint, trigger, handle)
+    return start_batches(warn_stream, checkpoint, trigger, handle)
 
 
 def alerts_sent(spark: SparkSession, store: str) -> DataFrame:
