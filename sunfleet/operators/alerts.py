@@ -80,13 +80,14 @@ def plant_recipients(links: DataFrame, users: DataFrame) -> DataFrame:
     return matched.unionByName(dangling)
 
 
-def with_recipients(per_plant: DataFrame, recipients: DataFrame) -> DataFrame:
+def with_recipients(per_plant: DataFrame, links: DataFrame, users: DataFrame) -> DataFrame:
     """Pair one row per plant with each of its recipients; plants without any
     get one row with null recipient columns.
 
-    Written as an inner join plus an anti-join rather than a left join, so
+    Only links of these plants meet the users.  Written as an inner join plus an anti-join rather than a left join, so
     that Spark may split a plant with very many recipients across tasks.
     """
+    recipients = plant_recipients(links.join(per_plant.select("plant_no"), "plant_no", "left_semi"), users)
     paired = per_plant.join(recipients, "plant_no")
     alone = per_plant.join(recipients.select("plant_no").distinct(), "plant_no", "left_anti")
     for field in recipients.schema.fields:
@@ -107,7 +108,7 @@ def pending_alerts(warn: DataFrame, ledger: DataFrame, links: DataFrame, users:
     fresh = warn.filter(day_partitions_from(warn, day) & since_midnight(F.col("created_at"), day))
     unsent = fresh.join(plants_alerted_on(ledger, day), "plant_no", "left_anti")
     newest = newest_warning_per_plant(unsent)
-    joined = with_recipients(newest, plant_recipients(links, users))
+    joined = with_recipients(newest, links, users)
     return joined.select("warn_id", *WARNING_COLS, *RECIPIENT_COLS, "linked_user_id")
 
 
@@ -143,7 +144,7 @@ def daily_digest(warn: DataFrame, links: DataFrame, users: DataFrame,
                  day: dt.date | str) -> DataFrame:
     """The day's count and newest warning per plant, once per recipient.  Ignores the ledger."""
     summary = daily_plant_summary(warn, day)
-    joined = with_recipients(summary, plant_recipients(links, users).drop("linked_user_id"))
+    joined = with_recipients(summary, links, users)
     return joined.select("plant_no", "warn_id", *WARNING_COLS[1:], "warn_count", *RECIPIENT_COLS)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunfleet.functions.times import ntz, utc_to_business_text
-from sunfleet.operators.relational import assign_ids_after, paginate, with_total
+from sunfleet.operators.relational import paginate, with_total
 
 FILE_COLS = ["id", "filename", "file_path", "uploaded_at", "year", "month", "type"]
 MAX_UPLOAD_BYTES = 5 * 1024 * 1024
@@ -88,17 +88,15 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
         c for c in uploads.columns if c not in ("seq", "filename")])
 
 
-def catalog_rows_for_uploads(judged: DataFrame, files: DataFrame, uploaded_at: dt.datetime,
-                             folder: str = "uploads") -> DataFrame:
-    """New catalog rows for accepted uploads, ids after the catalog's highest, in ``seq`` order."""
-    accepted = judged.filter(F.col("status") == "accepted").select(
+def catalog_entries(judged: DataFrame, uploaded_at: dt.datetime, folder: str = "uploads") -> DataFrame:
+    """Catalog rows for accepted uploads, with their ``seq`` in place of an id."""
+    return judged.filter(F.col("status") == "accepted").select(
         "seq", "filename",
         F.concat(F.lit(folder.rstrip("/") + "/"), F.col("filename")).alias("file_path"),
         ntz(uploaded_at).alias("uploaded_at"),
         F.lit(None).cast("int").alias("year"),
         F.lit(None).cast("int").alias("month"),
         F.lit(None).cast("string").alias("type"))
-    return assign_ids_after(accepted, files, ["seq"]).select(*FILE_COLS)
 
 
 def delete_files(files: DataFrame, ids: DataFrame, id_col: str = "id") -> tuple[DataFrame, DataFrame]:

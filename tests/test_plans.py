@@ -20,7 +20,7 @@ BATCH_JOBS = [
     "granted_companies", "search_sites", "count_sites", "search_sites_page",
     "search_sites_fallback", "search_sites_fallback_paged", "list_files", "file_months",
     "file_years", "latest_per_key", "paginate", "paginate_with_total", "run_sql", "missed_recipients",
-    "capacity_report", "orphan_check",
+    "capacity_report", "orphan_check", "incident_history", "search_sites_fallback_count",
 ]
 
 
@@ -62,3 +62,9 @@ def test_hot_groups_are_reduced_before_the_shuffle(spark, small_dir):
     text = plan_text(jobs.latest_per_key(spark, small_dir))
     first_limit = text.index("WindowGroupLimit")
     assert text.count("WindowGroupLimit") >= 2 and first_limit < text.index("Exchange")
+
+
+@pytest.mark.parametrize("name", ["pending_alerts", "daily_digest", "push_targets"])
+def test_links_are_cut_to_the_plants_of_the_day(spark, small_dir, name):
+    plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi, (plant_no" in plan

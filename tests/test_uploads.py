@@ -40,3 +40,18 @@ def test_landing_folder_into_catalog(spark):
         "ok.pdf": "accepted", "PDF": "bad_type", "empty.PDF": "accepted"}
     blobs = uploads.stored_blobs(spark, store).collect()
     assert sorted((b.filename, bytes(b.content)) for b in blobs) == [("empty.PDF", b""), ("ok.pdf", b"y" * 7)]
+
+
+def test_repeated_batch_keeps_its_ids(spark):
+    store = tempfile.mkdtemp(prefix="sunfleet-upload-store-") + "/store"
+    files = spark.createDataFrame([(41, "old.pdf", "p/old.pdf", None, 2024, 1, "月報")], schemas.FILES)
+    batch = spark.createDataFrame([(1, "a.pdf", "application/pdf", 5), (2, "b.png", "image/png", 5), (3, "c.pdf", "application/pdf", 5)],
+                                  "seq long, filename string, mime_type string, size_bytes long")
+    when = dt.datetime(2025, 5, 1)
+    for run in ("first-batch", "first-batch", "second-batch"):
+        added, _ = uploads.upload_reports(spark, batch, files, store, when, run=run)
+    assert sorted(r.id for r in added.collect()) == [44, 45]
+    assert sorted((r.id, r.filename) for r in uploads.stored_catalog(spark, store).collect()) == [
+        (41, "old.pdf"), (42, "a.pdf"), (43, "c.pdf"), (44, "a.pdf"), (45, "c.pdf")]
+    assert sorted(r.catalog_id for r in uploads.stored_blobs(spark, store).collect()) == [44, 45]
+    assert spark.read.parquet(f"{store}/rejected").count() == 2
