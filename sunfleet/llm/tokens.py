@@ -44,6 +44,8 @@ class TextEncoder:
     """
 
     def __init__(self, model: str, limit: int = 800_000):
+        # Every core has a Spark task already, and each of the tokenizer's own threads would hold on to memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(model)
         self.limit = limit
         a, b, both, upper, stop, word = self._plain(["a", "b", " a b", "A", ".", "a."])
