@@ -2,8 +2,9 @@
 
 They are written so that a hot key cannot pin its whole group on one task:
 "first row per key" filters on ``row_number() == 1``, which Spark turns into
-a partial per-group limit before the shuffle, and paging keeps at most
-``offset + size`` rows per partition before the final merge.
+a partial per-group limit before the shuffle.  Early pages keep at most
+``offset + size`` rows per partition before the final merge, and deep ones sort
+only the range of the table that holds them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from sunfleet.session import checkpoint_root
 
+# The last position of pages that one task forms from the first rows of every partition.
+NEAR_ROWS = 10_000
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
@@ -46,20 +50,49 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 
 def paginate(df: DataFrame, order: Sequence[Column], offset: int, size: int,
-             pos_col: str = "pos") -> DataFrame:
+             pos_col: str = "pos", near_rows: int = NEAR_ROWS) -> DataFrame:
     """Rows at positions ``offset + 1`` to ``offset + size`` under a total order.
 
-    Each partition keeps its own first ``offset + size`` rows and one task
-    merges them, so the work does not depend on the table size beyond one
-    scan.  ``pos`` is the 1-based position in the whole ordered table.
+    For a page that ends within ``near_rows``, each partition keeps its own
+    first ``offset + size`` rows and one task merges them, so the work does not
+    depend on the table size beyond one scan.  Any deeper page is cut out of
+    the range partitions that hold it.  ``pos`` is the 1-based position in the
+    whole ordered table.
     """
     if offset < 0 or size < 0:
         raise ValueError("offset and size must not be negative")
+    if offset + size > near_rows:
+        return _deep_page(df, order, offset, size, pos_col)
     page = df.orderBy(*order).offset(offset).limit(size)
     return page.withColumn(pos_col, (F.row_number().over(Window.orderBy(*order)) + F.lit(offset))
                            .cast("bigint"))
 
 
+def _deep_page(df: DataFrame, order: Sequence[Column], offset: int, size: int,
+               pos_col: str) -> DataFrame:
+    """A page found by the row counts of range partitions.
+
+    The partitions are checkpointed, so that counts and rows agree.  Those
+    before and after the page are counted but never sorted, and no row outside
+    the page leaves the partition that sorts it.
+    """
+    checkpoint_root(df.sparkSession)
+    parts = (df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+               .checkpoint(eager=True))
+    # One row per partition, so the running sum and its broadcast stay small.
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    holding = (sizes.withColumn("_before", before)
+                    .filter((F.col("_before") < offset + size) & (F.col("_before") + F.col("_n") > offset))
+                    .drop("_n"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return (parts.join(F.broadcast(holding), "_part")
+                 .withColumn(pos_col, (F.col("_before") + place).cast("bigint"))
+                 .filter(F.col(pos_col).between(offset + 1, offset + size))
+                 .drop("_part", "_before")
+                 .orderBy(pos_col))
+
+
 def with_total(page: DataFrame, whole: DataFrame, size: int) -> DataFrame:
     """Add ``total`` (rows of ``whole``) and ``page_total`` to every page row.
 

@@ -26,6 +26,28 @@ def test_pages_partition_the_ordered_table(spark):
     assert seen == [(i + 1, r[0]) for i, r in enumerate(expected)]
 
 
+def test_deep_pages_equal_those_of_the_whole_sorted_table(spark):
+    data = [(i, k, None if i % 9 == 0 else v) for i, k, v in rows(500)]
+    df = spark.createDataFrame(data, "id bigint, k string, v int").repartition(7)
+    order = [F.col("v").desc_nulls_first(), F.col("id").asc()]
+    expected = sorted(data, key=lambda r: (r[2] is not None, -(r[2] or 0), r[0]))
+    for offset, size in ((0, 500), (0, 1), (137, 90), (499, 10), (500, 10), (20, 0)):
+        page = relational.paginate(df, order, offset, size, near_rows=-1)
+        assert page.columns == [*df.columns, "pos"]
+        assert [(r.pos, r.id, r.k, r.v) for r in page.collect()] == [
+            (offset + i + 1, *r) for i, r in enumerate(expected[offset:offset + size])]
+    assert relational.paginate(df.limit(0), order, 5, 5, near_rows=-1).count() == 0
+
+
+def test_a_deep_page_sends_only_its_own_rows_on(spark):
+    df = spark.range(60_000).withColumn("v", F.col("id") % 7)
+    page = relational.paginate_with_total(df, [F.col("v").asc(), F.col("id").asc()], 50_000, 20)
+    found = page.collect()
+    assert [r.pos for r in found] == list(range(50_001, 50_021)) and {r.total for r in found} == {60_000}
+    plan = page._jdf.queryExecution().executedPlan().toString()
+    assert "Limit" not in plan.replace("WindowGroupLimit", "") and "TakeOrdered" not in plan
+
+
 def test_latest_per_key_matches_brute_force(spark):
     data = rows()
     df = spark.createDataFrame(data, "id bigint, k string, v int").repartition(5)
