@@ -30,6 +30,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def set_apart(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all columns but ``used`` under plain numbers, so that none clashes with one an operator adds.
+
+    ``toDF(*docs.columns)`` gives them their names back.
+    """
+    return docs.toDF(*(c if c in used else f"other {k}" for k, c in enumerate(docs.columns)))
+
+
 def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet").select(*columns)
 

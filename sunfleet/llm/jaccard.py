@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunfleet.llm.common import key_runs, run_bounds, stored, text_slices
+from sunfleet.llm.common import key_runs, run_bounds, set_apart, stored, text_slices
 from sunfleet.llm.components import components
 
 WORDS = 5
@@ -334,6 +334,6 @@ def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) ->
     Copies go also where rows repeat or have no doc_id, and other texts under
     the doc_id of a copy stay.
     """
-    rows = _numbered(docs)
+    rows = _numbered(set_apart(docs, "doc_id", "text"))
     kept = _classes(rows, similarity, RECALL).filter(F.col("least._row") == F.col("_row")).select("_row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    return rows.join(kept, "_row", "left_semi").drop("_row").toDF(*docs.columns)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunfleet.llm.common import text_slices
+from sunfleet.llm.common import set_apart, text_slices
 from sunfleet.llm.letters import N_SCRIPTS, code_points, script_table
 
 BUCKETS = 1 << 16
@@ -188,5 +188,6 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The documents whose language is known with at least ``min_score``, their columns unchanged."""
-    found = predict(docs, model).filter((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score))
-    return found.select(*docs.columns)
+    rows = set_apart(docs, "text")
+    found = predict(rows, model).filter((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score))
+    return found.select(*rows.columns).toDF(*docs.columns)

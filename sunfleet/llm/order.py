@@ -139,9 +139,14 @@ def write_shards(ordered: DataFrame, path: str, shard_sequences: int = SHARD_SEQ
 
 
 def read_from(spark: SparkSession, path: str, slot: int = 0) -> DataFrame:
-    """The sequences from ``slot`` on, to resume training there."""
+    """The sequences from ``slot`` on, to resume training there; no earlier shard is opened."""
     schema = "slot long, position long, n_tokens int, doc_ids array<long>, starts array<long>, ids binary, shard long"
-    return spark.read.schema(schema).parquet(path).filter(F.col("slot") >= slot)
+    rows = spark.read.schema(schema).parquet(path)
+    if slot <= 0:
+        return rows
+    # Every full shard has the same number of slots, which any row of a later shard tells.
+    later = rows.filter("shard > 0").selectExpr("(slot - position) div shard").first()
+    return rows.filter((F.col("shard") >= (slot // later[0] if later else 0)) & (F.col("slot") >= slot))
 
 
 def materialise(docs: DataFrame, path: str, key: int = 0, tokenizer: str | None = None,

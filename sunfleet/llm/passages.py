@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunfleet.llm.common import key_runs, run_bounds, stored, text_slices
+from sunfleet.llm.common import key_runs, run_bounds, set_apart, stored, text_slices
 from sunfleet.llm.suffixes import suffix_array
 
 LENGTH = 200
@@ -294,9 +294,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             texts = [k.decode("utf-8", "ignore") for k in batch.column("kept").to_pylist()]
             yield batch.drop_columns(["kept"]).append_column("text", pa.array(texts, pa.string()))
 
-    left = remove_repeats(docs).drop("n_bytes", "n_removed", "n_spans")
+    rows = set_apart(docs, "doc_id", "text", "n_chars")
+    left = remove_repeats(rows).drop("n_bytes", "n_removed", "n_spans")
     schema = left.drop("kept").withColumn("text", F.lit("")).schema
     texts = left.mapInArrow(decode, schema).filter(F.length("text") > 0)
     if "n_chars" in docs.columns:
         texts = texts.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return texts.select(*docs.columns)
+    return texts.select(*rows.columns).toDF(*docs.columns)

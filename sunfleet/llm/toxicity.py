@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunfleet.llm.common import stored, text_slices
+from sunfleet.llm.common import set_apart, stored, text_slices
 from sunfleet.llm.letters import code_points
 
 LEXICON_ROWS = 20_000
@@ -181,8 +181,9 @@ def train(docs: DataFrame, labels: DataFrame, lexicon_rows: int = LEXICON_ROWS,
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     Three quarters of the labelled documents give the lexicon, the others the
-    trees and the calibration, each from a sample of about the given size.  A
-    document labelled twice counts as toxic if one label says so.  With one
+    trees and the calibration, each from a sample of about the given size.  The
+    calibration sees only a fifth that the trees were not fitted on, unless that
+    holds one class only.  A document labelled twice counts as toxic if one label says so.  With one
     class only, every score is its share.
     """
     known = labels.select("doc_id", F.col("toxic").cast("long").alias("toxic")).dropna()
@@ -202,8 +203,11 @@ def train(docs: DataFrame, labels: DataFrame, lexicon_rows: int = LEXICON_ROWS,
     trees = GBTClassifier(featuresCol="x", labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=1,
                           subsamplingRate=0.8).fit(vectors.filter(fifth > 0))
     margin = vector_to_array("probability")[1].alias("p")
+    unseen = vectors.filter(fifth == 0)
+    if unseen.select("toxic").distinct().count() < 2:
+        unseen = vectors
     calibration = IsotonicRegression(featuresCol="p", labelCol="toxic").fit(
-        trees.transform(vectors).select(margin, F.col("toxic").cast("double").alias("toxic")))
+        trees.transform(unseen).select(margin, F.col("toxic").cast("double").alias("toxic")))
     return ToxicityModel(lexicon, trees, calibration, prior)
 
 
@@ -211,13 +215,15 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace ``text`` by ``toxicity``, from 0 to 1; only ``text`` decides.
 
     Null and empty texts get the score of a text without words.  Other
-    columns stay, but ``features``, ``x``, ``p`` and the trees' own output columns must not be among them.
+    columns stay, except one named ``toxicity``.
     """
-    rows = with_features(docs, model.lexicon)
+    docs = docs.drop("toxicity")
+    names = [*(c for c in docs.columns if c != "text"), "toxicity"]
+    rows = with_features(set_apart(docs, "text"), model.lexicon)
     if model.trees is None or model.calibration is None:
-        return rows.drop("features").withColumn("toxicity", F.lit(float(model.prior)))
+        return rows.drop("features").withColumn("toxicity", F.lit(float(model.prior))).toDF(*names)
     kept = [c for c in rows.columns if c != "features"]
     scored = model.trees.transform(rows.withColumn("x", array_to_vector("features")))
     scored = scored.select(*kept, vector_to_array("probability")[1].alias("p"))
     value = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(1.0))
-    return model.calibration.transform(scored).select(*kept, value.alias("toxicity"))
+    return model.calibration.transform(scored).select(*(F.col(f"`{c}`") for c in kept), value).toDF(*names)

@@ -89,6 +89,21 @@ def test_each_text_outlives_its_copies_and_the_cut_of_passages(spark):
     assert Counter(map(tuple, left.collect())) == Counter([(1, a), (2, b), (None, c), (3, d), (4, e)])
 
 
+def test_columns_named_like_an_operators_own_stay_as_they_are(spark):
+    own = ["_row", "n_bytes", "kept", "lang_score", "features", "x", "p", "prediction", "probability", "found"]
+    rows = [(i, invented(40 + i, 60), *(f"{c} {i}" for c in own)) for i in range(4)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *own])
+    known = language.train(docs.select("text", F.lit("en").alias("lang")))
+    for kept in (language.keep_identified(docs, known, 0), jaccard.without_near_duplicates(docs), passages.without_repeats(docs)):
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int")
+    texts = labels.select("doc_id", F.when(F.col("toxic") == 1, "you grobbler").otherwise("a calm day").alias("text"))  # made up
+    for model in (toxicity.train(texts, labels), toxicity.train(texts, labels.limit(0))):
+        scored = toxicity.score(docs, model)
+        assert scored.columns == ["doc_id", *own, "toxicity"]
+        assert sorted(tuple(r)[:-1] for r in scored.collect()) == [(r[0], *r[2:]) for r in rows]
+
+
 def test_a_bucket_of_many_near_copies_gives_few_links(spark):
     text = invented(9, 200).split()
     rows = [(i, " ".join([*text[:i % 190], f"w{i}", *text[i % 190 + 1:]])) for i in range(1500)]
@@ -130,7 +145,11 @@ def test_training_order_is_a_permutation_and_round_trips(spark, docs, nothing, t
         got.update(np.frombuffer(bytes(r.ids), "<u2")[:r.n_tokens].tolist())
     want = Counter(i for r in docs.collect() for i in [*encoder.tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1])
     assert got == want
-    assert order.read_from(spark, str(tmp_path / "a"), 5).count() == len(rows) - 5
+    for slot in (0, 5, 7, 20, len(rows)):
+        assert order.read_from(spark, str(tmp_path / "a"), slot).count() == len(rows) - slot
+    resumed = order.read_from(spark, str(tmp_path / "a"), 20)
+    assert {r.shard for r in resumed.collect()} == set(range(2, 1 + (len(rows) - 1) // 7))
+    assert "(shard#" in (plan := resumed._jdf.queryExecution().executedPlan().toString()).split("PartitionFilters")[1] and ">= 2)" in plan
     assert order.materialise(nothing, str(tmp_path / "b")).count() == 0
 
 
