@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from sunfleet import schemas
 from sunfleet.operators import alerts
+from sunfleet.plans import jobs
+from sunfleet.sources.tables import Tables
 
 D = dt.date(2024, 1, 30)
 
@@ -161,3 +164,18 @@ def test_backfill_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [(str(r.first_slot), r.warn_id) for r in out] == [("2024-01-30 08:05:00", 2)]
+
+
+@pytest.mark.parametrize("name", ["daily_digest"])
+def test_recipients_are_found_when_only_the_users_are_broadcast(spark, small_dir, name):
+    """So many links and plants that both are shuffled, but users that still fit a broadcast."""
+    expected = sorted(map(str, getattr(jobs, name)(spark, small_dir).collect()))
+    t = Tables(spark, small_dir)
+    users = F.broadcast(t.app_user)
+    tables = (t.link_site, users) if name == "daily_digest" else (t.notification, t.link_site, users)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = getattr(alerts, name)(t.warn, *tables, jobs.DEFAULT_DAY).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(str, found)) == expected
