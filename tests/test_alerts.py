@@ -166,7 +166,7 @@ def test_backfill_ignores_the_session_time_zone(spark):
     assert [(str(r.first_slot), r.warn_id) for r in out] == [("2024-01-30 08:05:00", 2)]
 
 
-@pytest.mark.parametrize("name", ["daily_digest"])
+@pytest.mark.parametrize("name", ["daily_digest", "pending_alerts"])
 def test_recipients_are_found_when_only_the_users_are_broadcast(spark, small_dir, name):
     """So many links and plants that both are shuffled, but users that still fit a broadcast."""
     expected = sorted(map(str, getattr(jobs, name)(spark, small_dir).collect()))
