@@ -20,7 +20,7 @@ from sunfleet import schemas
 from sunfleet.operators import catalog
 from sunfleet.sources.runs import FIRST_RUN, append_numbered, create_numbered, has_run, read_runs, write_run
 from sunfleet.sources.tables import read_table
-from sunfleet.sources.uploads import read_contents, scan_uploads
+from sunfleet.sources.uploads import list_files, read_contents, scan_uploads
 
 
 BLOB = T.StructType([
@@ -91,6 +91,7 @@ def upload_landing(spark: SparkSession, data_dir: str, landing_dir: str, store:
     File names, declared types and sizes come from the folder itself; files too
     large to accept are never opened.  Returns the same as ``upload_reports``.
     """
-    contents = read_contents(spark, landing_dir, catalog.MAX_UPLOAD_BYTES)
-    return upload_reports(spark, scan_uploads(spark, landing_dir), read_table(spark, data_dir, "files"),
+    files = list_files(spark, landing_dir)
+    contents = read_contents(files, catalog.MAX_UPLOAD_BYTES)
+    return upload_reports(spark, scan_uploads(spark, landing_dir, files), read_table(spark, data_dir, "files"),
                           store, uploaded_at, folder, contents, run)

@@ -8,6 +8,7 @@ import tempfile
 
 from sunfleet import schemas
 from sunfleet.plans import uploads
+from sunfleet.sources import uploads as sources
 
 
 def test_landing_folder_into_catalog(spark):
@@ -55,3 +56,16 @@ def test_repeated_batch_keeps_its_ids(spark):
         (41, "old.pdf"), (42, "a.pdf"), (43, "c.pdf"), (44, "a.pdf"), (45, "c.pdf")]
     assert sorted(r.catalog_id for r in uploads.stored_blobs(spark, store).collect()) == [44, 45]
     assert spark.read.parquet(f"{store}/rejected").count() == 2
+
+
+def test_a_landing_folder_is_listed_once(spark, small_dir, monkeypatch):
+    """Made-up uploads, one of them empty, with signs in their names that URLs encode."""
+    folder, store = (tempfile.mkdtemp(prefix="sunfleet-landing-") for _ in range(2))
+    for name, content in (("a b%20+.pdf", b"x"), ("c+%d.pdf", b"")):
+        with open(f"{folder}/{name}", "wb") as out:
+            out.write(content)
+    calls, once = [], sources._empty_files
+    monkeypatch.setattr(sources, "_empty_files", lambda *args: calls.append(args) or once(*args))
+    _, report = uploads.upload_landing(spark, small_dir, folder, store, dt.datetime(2025, 5, 1))
+    assert {r.filename: r.size_bytes for r in report.collect()} == {"a b%20+.pdf": 1, "c+%d.pdf": 0}
+    assert len(calls) == 1
