@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunfleet.functions.text import contains
-from sunfleet.operators.relational import first_non_empty, page_per_group, paginate
+from sunfleet.operators.relational import page_per_group, paginate
 from sunfleet.session import BUSINESS_UTC_OFFSET_HOURS
 
 CARD_COLS = ["site_id", "investment_company_id", "name", "report_total_device", "location_id",
@@ -305,12 +305,13 @@ def sites_and_companies(users: DataFrame, access: DataFrame, members: DataFrame,
     if predicate is not None:
         cards = cards.filter(predicate)
     known = _roles(users).select("user_id")
-    direct = direct_pairs(access).join(known, "user_id", "left_semi").join(
-        cards.select("site_id"), "site_id", "left_semi")
-    via_company = company_pairs(members, sites, "investment_company_id").distinct().join(
-        known, "user_id", "left_semi").join(cards.select("site_id"), "site_id", "left_semi")
-    chosen = first_non_empty(direct, via_company, ["user_id"], "source", ("direct", "company"))
-    return _with_cards(chosen, cards)
+    direct = direct_pairs(access).join(known, "user_id", "left_semi").join(cards, "site_id")
+    others = (_memberships(members).join(known, "user_id", "left_semi")
+              .join(direct.select("user_id"), "user_id", "left_anti"))
+    through = _member_sites(others, _of_company(cards, INVESTS))
+    columns = ["user_id", *CARD_COLS]
+    return (direct.select(*columns, F.lit("direct").alias("source"))
+            .unionByName(through.select(*columns, F.lit("company").alias("source"))))
 
 
 def granted_companies(users: DataFrame, access: DataFrame, members: DataFrame,
