@@ -136,32 +136,33 @@ def _by_grants() -> Column:
     return F.col("group_id").isNull() | ~F.col("group_id").isin(STAFF, *MAINTENANCE)
 
 
-def granted_pairs(access: DataFrame, members: DataFrame, sites: DataFrame) -> DataFrame:
-    """(user, site) granted directly or through the investing company, once each."""
-    return (direct_pairs(access)
-            .unionByName(company_pairs(members, sites, "investment_company_id"))
-            .distinct())
-
-
-def visible_pairs(users: DataFrame, access: DataFrame, members: DataFrame,
-                  sites: DataFrame) -> DataFrame:
-    """Roles 4 and 5 see what their company maintains; every other role its grants."""
-    maintained = _for_users(company_pairs(members, sites, "om_company_id"), users, _maintenance())
-    granted = _for_users(granted_pairs(access, members, sites), users, _not_maintenance())
-    return maintained.unionByName(granted)
+def _by_role(users: DataFrame, access: DataFrame, members: DataFrame, cards: DataFrame,
+             by_grants: Column) -> DataFrame:
+    """Cards that roles 4 and 5 maintain, and the granted ones of the roles ``by_grants``."""
+    belongs = _memberships(members)
+    maintained = _member_sites(_for_users(belongs, users, _maintenance()), _of_company(cards, MAINTAINS))
+    granted = _granted(_for_users(access, users, by_grants), _for_users(belongs, users, by_grants), cards)
+    return maintained.drop("company_id").unionByName(granted)
 
 
 def visible_sites(users: DataFrame, access: DataFrame, members: DataFrame, sites: DataFrame,
                   location: DataFrame, company: DataFrame) -> DataFrame:
     """For every site-role user, the cards their role lets them see."""
-    cards = site_cards(sites, location, company)
-    return _with_cards(visible_pairs(users, access, members, sites), cards)
+    cards = _cards_with_maintainer(sites, location, company)
+    return _by_role(users, access, members, cards, _not_maintenance()).select("user_id", *CARD_COLS)
 
 
 def staff_users(users: DataFrame) -> DataFrame:
     return _roles(users).filter(F.col("group_id") == STAFF).select("user_id")
 
 
+def granted_pairs(access: DataFrame, members: DataFrame, sites: DataFrame) -> DataFrame:
+    """(user, site) granted directly or through the investing company, once each."""
+    return (direct_pairs(access)
+            .unionByName(company_pairs(members, sites, "investment_company_id"))
+            .distinct())
+
+
 def scoped_pairs(users: DataFrame, access: DataFrame, members: DataFrame,
                  sites: DataFrame) -> DataFrame:
     """Search scope of users other than staff: maintained sites or granted sites."""
