@@ -5,9 +5,9 @@ Access is granted directly (``user_site_access``) or through membership of
 the investing company (``company_users``); maintenance roles 4 and 5 see
 the sites their company maintains; staff (role 1) may search every site.
 
-Every operator answers for all users at once.  Pairs are built by equi-joins
-and de-duplicated on ``(user_id, site_id)``; an OR across grant kinds is a
-union of two joins, never a users-by-sites product.  Staff see every card,
+Every operator answers for all users at once.  Pairs are built by equi-joins,
+block by block for large companies; a site granted in both ways is left to the
+company, so pairs are never compared, and there is no users-by-sites product.  Staff see every card,
 so their pages and counts are computed once from the matching cards and then
 given to each staff user, instead of pairing every staff user with every
 site first.  Searches and counts work the same way for members of a company:
