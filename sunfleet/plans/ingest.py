@@ -4,12 +4,15 @@ The posts are parsed with a declared element schema (see
 ``sunfleet.operators.ingest``); rejected bodies and elements go to a quarantine
 table with their reason; valid elements are applied to the warnings as sparse
 upserts.  Warnings are stored by the local day of ``created_at``, so day-bounded
-queries read only the days they need and a run rewrites only the days it touches.
+queries read only the days they need.
 
-A store folder holds ``warn`` (by day), and by run: ``quarantine``, ``waiting``
-(updates of rows that don't exist yet), ``changes`` (the new content of touched
-days until it is in place), ``prepared`` and ``runs`` (each run's report before
-and after its changes are in place).
+A run stores only the rows it changes or adds.  Readers take the latest version
+of each row, and versions are merged into the days once there are many of them.
+
+A store folder holds ``warn`` (by day), and by run: ``versions`` (of changed
+and new rows, by day), ``quarantine``, ``waiting`` (updates of rows that don't exist
+yet), ``runs`` (a run's report, written last: without it the run's changes don't
+count) and ``merged`` (how far changes are part of ``warn``).
 """
 
 from __future__ import annotations
@@ -40,7 +43,13 @@ PATCH = T.StructType([
 ])
 REPORT_COUNTS = ["requests", "rejected", "inserted", "updated", "unmatched", "stored_rows"]
 REPORT = T.StructType([*[T.StructField(c, T.LongType()) for c in REPORT_COUNTS],
-                       T.StructField("top_id", T.LongType()), T.StructField("place", T.LongType())])
+                       *[T.StructField(c, T.LongType()) for c in ("top_id", "place", "changed")]])
+MERGED = T.StructType([T.StructField("place", T.LongType())])
+CHANGE = T.StructType([*schemas.with_day(schemas.WARN).fields, T.StructField("place", T.LongType())])
+# Changes are merged into the days when so many runs have left some, or when they are half as many as the stored rows.
+MERGE_RUNS = 500
+# Up to so many ids are sent to every task to find their rows; more are joined by a shuffle.
+SENT_IDS = 1 << 20
 
 
 def stored_day() -> dict[str, Column]:
@@ -65,8 +74,22 @@ def read_warnings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.with_day(schemas.WARN)).parquet(path).filter(F.col("id").isNotNull())
 
 
-def stored_warnings(spark: SparkSession, store: str) -> DataFrame:
-    return read_warnings(spark, f"{store}/warn")
+def _changes(spark: SparkSession, store: str) -> DataFrame:
+    """The versions of rows that are not merged yet, with the ``place`` of their run."""
+    merged = read_runs(spark, f"{store}/merged", MERGED).agg(F.coalesce(F.max("place"), F.lit(0))).first()[0]
+    finished = run_reports(spark, store).filter(F.col("place") > merged).select("run", "place")
+    # An attempt that stopped may have left rows under its run, but under another place.
+    return read_runs(spark, f"{store}/versions", CHANGE).join(F.broadcast(finished), ["run", "place"]).drop("run")
+
+
+def stored_warnings(spark: SparkSession, store: str, ids: DataFrame | None = None) -> DataFrame:
+    """The latest version of every stored warning, or of those with one of the distinct ``ids``."""
+    warn, changes = read_warnings(spark, f"{store}/warn"), _changes(spark, store)
+    if ids is not None:
+        warn, changes = warn.join(ids, "id", "left_semi"), changes.join(ids, "id", "left_semi")
+    latest = changes.groupBy("id").agg(F.max("place").alias("place"))
+    return (warn.join(latest, "id", "left_anti")
+            .unionByName(changes.join(latest, ["id", "place"], "left_semi").drop("place")))
 
 
 def quarantine(spark: SparkSession, store: str) -> DataFrame:
@@ -85,49 +108,46 @@ def open_warnings(warn: DataFrame, store: str) -> None:
         write_warnings(warn.select(*schemas.WARN.fieldNames()), f"{store}/warn", "overwrite")
 
 
-def _put_in_place(spark: SparkSession, store: str) -> None:
-    """Finish every run whose changes are prepared.  Doing it again changes nothing."""
-    prepared = read_runs(spark, f"{store}/prepared", REPORT)
-    for report in prepared.join(run_reports(spark, store).select("run"), "run", "left_anti").collect():
-        changes = read_runs(spark, f"{store}/changes", schemas.with_day(schemas.WARN)).filter(F.col("run") == report.run)
-        replace_partitions(changes.drop("run"), f"{store}/warn", "day")
-        write_run(prepared.filter(F.col("run") == report.run).drop("run"), f"{store}/runs", report.run)
-
+def _merge_changes(spark: SparkSession, store: str) -> None:
+    """Write the days that changed rows have left or reached anew, once there are many changes.
 
-def _day_name(day: Column) -> Column:
-    return F.coalesce(day.cast("string"), F.lit("none"))
-
-
-def _mark_emptied(spark: SparkSession, store: str, run: str, left: list[str]) -> None:
-    """Put a row without an id into each of the ``left`` days that the run leaves without warnings."""
-    changes = read_runs(spark, f"{store}/changes", schemas.with_day(schemas.WARN)).filter(F.col("run") == run)
-    filled = {r[0] for r in changes.select(_day_name(F.col("day"))).distinct().collect()}
-    names = T.StructType([*schemas.WARN.fields, T.StructField("day", T.StringType())])
-    if gone := [(None,) * len(schemas.WARN.fields) + (d,) for d in left if d not in filled]:
-        write_run(spark.createDataFrame(gone, names).withColumn("day", F.col("day").try_cast("date")),
-                  f"{store}/changes", run, "day")
+    Until the end is noted the changes still count, so a merge that stopped
+    halfway alters no result.  A day without warnings gets a row without an id.
+    """
+    merged = read_runs(spark, f"{store}/merged", MERGED).agg(F.coalesce(F.max("place"), F.lit(0))).first()[0]
+    place, run, rows, runs, changed = run_reports(spark, store).agg(
+        F.max("place"), F.max_by("run", "place"), F.max_by("stored_rows", "place"), F.count_if(F.col("place") > merged),
+        F.sum(F.when(F.col("place") > merged, F.col("changed")))).first()
+    if not changed or (runs < MERGE_RUNS and 2 * changed < rows):
+        return
+    changes = _changes(spark, store)
+    left = read_warnings(spark, f"{store}/warn").join(changes, "id", "left_semi").select("day")
+    days = left.union(changes.select("day")).distinct().checkpoint(eager=True)
+    touched = [r.day for r in days.collect()]
+    of_days = F.col("day").isin([d for d in touched if d]) | (F.col("day").isNull() if None in touched else F.lit(False))
+    whole = stored_warnings(spark, store).filter(of_days).checkpoint(eager=True)
+    empty = days.join(whole.select(F.col("day").alias("_day")).distinct(), F.col("day").eqNullSafe(F.col("_day")), "left_anti")
+    replace_partitions(whole.unionByName(empty, allowMissingColumns=True), f"{store}/warn", "day")
+    write_run(spark.createDataFrame([(place,)], MERGED), f"{store}/merged", run)
 
 
 def take_in(spark: SparkSession, requests: DataFrame, store: str, run: str, wait: bool = False) -> None:
     """Apply warning posts to the stored warnings as the run named ``run``.
 
-    Only the days are rewritten that hold an updated row, before or after its
-    update, or a new one.  A finished run is not applied again, and one that
-    stopped halfway is completed by repeating it or by the next run.  With
+    Only changed and new rows are written.  A finished run is not applied again,
+    and one that stopped halfway has changed nothing until it is repeated.  With
     ``wait``, updates whose row doesn't exist are kept and applied by the run
     that inserts it; without, they change nothing.  Runs of one store must
     follow each other.
     """
-    _put_in_place(spark, store)
     finished = run_reports(spark, store)
     last = finished.agg(F.max("place"), F.max("top_id"), F.max("stored_rows"), F.max_by("run", "place"),
                         F.count_if(F.col("run") == run)).first()
     if last[4]:
         return
-    stored = stored_warnings(spark, store)
     place, top, rows, before = last[:4]
     if place is None:
-        place, (top, rows) = 0, stored.agg(F.coalesce(F.max("id"), F.lit(0)), F.count("*")).first()
+        place, (top, rows) = 0, stored_warnings(spark, store).agg(F.coalesce(F.max("id"), F.lit(0)), F.count("*")).first()
 
     parsed = ingest.parse_posts(requests).checkpoint(eager=True)
     write_run(ingest.quarantine(parsed), f"{store}/quarantine", run)
@@ -137,37 +157,27 @@ def take_in(spark: SparkSession, requests: DataFrame, store: str, run: str, wait
         patches = patches.unionByName(held)
     patches = patches.checkpoint(eager=True)
     new = mutations.is_insert(F.col("id"))
-    low, high, inserted = patches.agg(F.min(F.when(~new, F.col("id"))), F.max("id"), F.count_if(new)).first()
-
-    # Ids follow the order of arrival, so bounds on them spare most of the stored files.
-    known = stored.filter(F.col("id").between(low, high)).select("id", "day") if low is not None else \
-        stored.select("id", "day").limit(0)
-    wanted = patches.select("id").distinct()
-    places = known.join(wanted, "id", "left_semi").withColumn("_stored", F.lit(True))
-    found = F.col("_stored").isNotNull() | F.col("id").between(top + 1, top + inserted)
-    placed = patches.join(places, "id", "left").withColumn("_found", F.coalesce(~new & found, F.lit(False)))
-    moves = F.array_contains("set_cols", "created_at")
-    updated, unmatched, touched, left, reached = placed.agg(
-        F.count_distinct(F.when(F.col("_found"), F.col("id"))), F.count_if(~new & ~F.col("_found")),
-        F.collect_set(F.when(F.col("_stored"), _day_name(F.col("day")))),
-        F.collect_set(F.when(F.col("_stored") & moves, _day_name(F.col("day")))),
-        F.collect_set(F.when(new | (F.col("_found") & moves),
-                             _day_name(F.when(moves, F.to_date("created_at")))))).first()
-
-    touched = sorted({*touched, *reached})
-    if touched:
-        days = F.col("day").isin([F.lit(d).cast("date") for d in touched if d != "none"])
-        part = stored.filter(days | F.col("day").isNull() if "none" in touched else days)
-        changed = mutations.upsert(part, patches, PATCH_ORDER, derived=stored_day(), top=top)
-        write_run(changed, f"{store}/changes", run, "day")
-        if left:
-            _mark_emptied(spark, store, run, left)
+    wanted = patches.filter(~new).select("id").distinct().checkpoint(eager=True)
+    inserted = patches.filter(new).count()
+    # Ids follow the order of arrival, so bounds on them may spare most of the stored files.
+    low, high, named = wanted.agg(F.min("id"), F.max("id"), F.count("*")).first()
+
+    part = stored_warnings(spark, store, F.broadcast(wanted) if named <= SENT_IDS else wanted)
+    part = part.filter(F.col("id").between(F.lit(low).cast("long"), F.lit(high).cast("long")))
+    changes = mutations.upsert(part, patches, PATCH_ORDER, derived=stored_day(), top=top)
+    write_run(changes.withColumn("place", F.lit(place + 1)), f"{store}/versions", run, "place", "day")
+    written = (read_runs(spark, f"{store}/versions", CHANGE)
+               .filter((F.col("run") == run) & (F.col("place") == place + 1)).select("id"))
+    changed = written.count()
+    placed = patches.join(written.distinct().withColumn("_found", F.lit(True)), "id", "left")
+    updated, unmatched = placed.agg(F.count_distinct(F.when(~new & F.col("_found"), F.col("id"))),
+                                    F.count_if(~new & F.col("_found").isNull())).first()
     if wait:
-        write_run(placed.filter(~new & ~F.col("_found")).select(*PATCH.fieldNames()), f"{store}/waiting", run)
+        write_run(placed.filter(~new & F.col("_found").isNull()).select(*PATCH.fieldNames()), f"{store}/waiting", run)
     counts = [requests.count(), parsed.filter(F.col("reason").isNotNull()).count(), inserted, updated, unmatched,
-              rows + inserted, top + inserted, place + 1]
-    write_run(spark.createDataFrame([tuple(counts)], REPORT), f"{store}/prepared", run)
-    _put_in_place(spark, store)
+              rows + inserted, top + inserted, place + 1, changed]
+    write_run(spark.createDataFrame([tuple(counts)], REPORT), f"{store}/runs", run)
+    _merge_changes(spark, store)
 
 
 def ingest_warnings(spark: SparkSession, data_dir: str, store: str | None = None, run: str = "posts") -> DataFrame:

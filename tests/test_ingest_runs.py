@@ -61,6 +61,22 @@ def test_runs_touch_only_their_days(spark, warn, requests):
     assert [r.reason for r in ingest.quarantine(spark, store).collect()] == ["bad_body"]
 
 
+def test_a_run_writes_only_changed_rows(spark):
+    store = tempfile.mkdtemp(prefix="sunfleet-ingest-")
+    warn = spark.createDataFrame([(k, "p", "s", "m", T, None) for k in range(1, 41)] + [(7, "twin", "s", "m", T, None)],
+                                 schemas.WARN)
+    ingest.open_warnings(warn, store)
+    for run, msg in (("a", "one"), ("b", "two")):
+        # Made-up warning post: an id that two rows share.
+        body = json.dumps([{"id": 7, "msg": msg}])
+        ingest.take_in(spark, spark.createDataFrame([(1, "/warnings", T, body)], schemas.WARN_REQUESTS), store, run)
+    written = sum(spark.read.parquet(f).count() for f in glob.glob(f"{store}/*/run=*/**/*.parquet", recursive=True)
+                  if "/day=" in f)
+    assert written == 4
+    found = ingest.stored_warnings(spark, store).groupBy("msg").count().collect()
+    assert {tuple(r) for r in found} == {("m", 39), ("two", 2)}
+
+
 @pytest.mark.parametrize("write", range(6))
 def test_a_crash_at_any_write_loses_and_doubles_nothing(spark, warn, requests, write, monkeypatch):
     """With waiting updates, as streams take posts in."""
