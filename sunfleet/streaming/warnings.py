@@ -109,8 +109,8 @@ def start_ingest(requests_stream: DataFrame, base_warn: DataFrame, store: str, c
                  trigger: dict | None = None) -> StreamingQuery:
     """Apply warning posts as they arrive to the store, which begins with ``base_warn``.
 
-    Each micro-batch is a run of ``ingest.take_in``: it rewrites only the days it
-    touches.  An update for an id that no row has yet waits for the insert that
+    Each micro-batch is a run of ``ingest.take_in``: it writes only the rows it
+    changes.  An update for an id that no row has yet waits for the insert that
     creates the row, as a single batch over all posts would apply it.
     """
     spark = requests_stream.sparkSession
