@@ -73,9 +73,11 @@ def _member_sites(members: DataFrame, sites: DataFrame) -> DataFrame:
     placed = (sites.join(counts, "company_id")
               .withColumn("_s", F.pmod(F.hash("site_id"), "_sites")).withColumn("_u", each("_users")))
     # The blocks are small but not their pairs, so the number of tasks must not follow their size.
+    # Spark may send either side to every task, so both are spread.
     keys = ["company_id", "_u", "_s"]
-    spread = placed.repartition(4 * sites.sparkSession.sparkContext.defaultParallelism, *keys)
-    return spread.join(users.select("user_id", *keys), keys).drop("_u", "_s", "_users", "_sites")
+    tasks = 4 * sites.sparkSession.sparkContext.defaultParallelism
+    spread = placed.repartition(tasks, *keys)
+    return spread.join(users.select("user_id", *keys).repartition(tasks, *keys), keys).drop("_u", "_s", "_users", "_sites")
 
 
 def _of_company(cards: DataFrame, link: str) -> DataFrame:

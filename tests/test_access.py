@@ -93,3 +93,17 @@ def test_a_large_company_is_paired_by_several_tasks(spark):
     sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2_500 ** 2
     assert max(sizes) < sum(sizes) * 0.7
+
+
+def test_companies_with_few_sites_are_paired_by_several_tasks(spark):
+    members = spark.range(40_000).select(F.col("id").alias("user_id"), (F.col("id") % 20).alias("company_id"))
+    sites = spark.range(100).select("id", (F.col("id") % 20).alias("investment_company_id"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "100k")  # only the sites are small enough to be sent to every task
+    try:
+        found = access.company_pairs(members, sites, "investment_company_id")
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset(threshold)
+    assert sum(sizes) == 200_000
+    assert max(sizes) < 50_000
